@@ -38,19 +38,23 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def accident_merge_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the merged accident table (replacing an earlier version) and
-    return it as stored."""
-    out_path = out_path or f"{shared_dir(spark)}/tables/accidents_merged"
-    save_table(merged_accidents(spark, data_dir), out_path, "overwrite")
-    return spark.read.parquet(out_path)
+    """Write the merged accident table to ``out_path`` (default: the shared
+    work folder), replacing an earlier version, and return its rows.
+
+    The returned frame is the job's own plan, not a scan of the written
+    files, so a later run that replaces the table cannot pull files from
+    under it."""
+    merged = merged_accidents(spark, data_dir)
+    save_table(merged, out_path or f"{shared_dir(spark)}/tables/accidents_merged", "overwrite")
+    return merged
 
 
 def accident_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the cleaned accident table (replacing an earlier version) and
-    return it as stored."""
-    out_path = out_path or f"{shared_dir(spark)}/tables/accidents_clean"
-    save_table(clean_table(spark, data_dir), out_path, "overwrite")
-    return spark.read.parquet(out_path)
+    """Write the cleaned accident table to ``out_path`` (default: the shared
+    work folder), replacing an earlier version, and return its rows."""
+    clean = clean_table(spark, data_dir)
+    save_table(clean, out_path or f"{shared_dir(spark)}/tables/accidents_clean", "overwrite")
+    return clean
 
 
 def text_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:

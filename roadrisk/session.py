@@ -4,6 +4,7 @@ work folder that jobs use for checkpoints and intermediate tables."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -41,15 +43,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep stream checkpoints, per-sensor state and intermediate tables
-    there, so a lost executor or a restarted driver finds them again.
+    there, so a lost executor or a restarted driver finds them again.  A
+    local-mode session without the setting gets a fresh temporary folder (one
+    machine, so a local folder is shared by every task); on a cluster the
+    setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that keep state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that keep state")
+        base = tempfile.mkdtemp(prefix="roadrisk-work-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 

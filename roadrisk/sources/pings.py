@@ -48,12 +48,16 @@ def decode_pings(records: DataFrame) -> DataFrame:
     an invalid record was rejected (NULL for valid ones).
     """
     is_object = F.ltrim(F.col("payload")).startswith("{")
-    parsed = records.withColumn(
-        "_j", F.when(is_object, F.from_json(F.col("payload"), PAYLOAD_SCHEMA)))
-    decoded = (parsed
-               .withColumn("sensor_id", _json_string(F.col("_j.sensorId")))
-               .withColumn("latitude", _json_number(F.col("_j.latitude")))
-               .withColumn("longitude", _json_number(F.col("_j.longitude")))
+    parsed = F.when(is_object, F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
+    # ``inline`` of a one-element array is a barrier for filter push-down:
+    # without it a later filter on ``valid`` would have the optimizer copy the
+    # JSON parse into every place the decoded fields are used.
+    decoded = (records
+               .select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
+               .select("*", F.inline(F.array(F.struct(
+                   _json_string(F.col("_j.sensorId")).alias("sensor_id"),
+                   _json_number(F.col("_j.latitude")).alias("latitude"),
+                   _json_number(F.col("_j.longitude")).alias("longitude")))))
                .drop("_j"))
     position_ok = valid_position(F.col("latitude"), F.col("longitude"))
     reason = (F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), "empty payload")
