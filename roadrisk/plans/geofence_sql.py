@@ -73,7 +73,8 @@ events AS (
   FROM hist WHERE zone IS NOT NULL AND zone IS DISTINCT FROM prev_zone)
 """
 
-_WITH = "WITH " + DECODED_PINGS_CTE + "," + ZONES_CTE + "," + HISTORY_CTE
+WITH_EVENTS = "WITH " + DECODED_PINGS_CTE + "," + ZONES_CTE + "," + HISTORY_CTE
+_WITH = WITH_EVENTS
 
 ZONE_TABLE_SQL = "WITH " + ZONES_CTE + "SELECT cell, cluster_id FROM zones"
 
@@ -179,3 +180,13 @@ TRAFFIC_RATES_SQL = _WITH + r"""
 SELECT stage, time_bucket(INTERVAL 60 SECOND, ts) AS window_start, count(*) AS n,
        count(*) / 60.0 AS per_second
 FROM s GROUP BY ALL"""
+
+ZONE_HOURLY_ENTRIES_SQL = _WITH + r"""
+SELECT zone_id, time_bucket(INTERVAL 1 HOUR, event_ts) AS hour_start, count(*) AS entries,
+       count(DISTINCT sensor_id) AS sensors
+FROM events WHERE type = 'ENTER' GROUP BY ALL"""
+
+ACTIVE_SENSORS_PER_MINUTE_EXACT_SQL = "WITH " + DECODED_PINGS_CTE + r"""
+SELECT time_bucket(INTERVAL 1 MINUTE, created_ts) AS minute_start, count(DISTINCT sensor_id) AS sensors,
+       count(*) AS pings
+FROM valid GROUP BY ALL"""

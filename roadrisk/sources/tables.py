@@ -25,3 +25,28 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily read one stored table of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one stored table as a file stream with a declared schema.
+
+    A table stored as a folder of files streams from that folder (new files
+    become new micro-batches); a table stored as one file streams from its
+    folder, filtered to that file name."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+
+
+def read_stream_folder(spark: SparkSession, folder: str, schema: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of Parquet files as a stream, oldest files first."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
