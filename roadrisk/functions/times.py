@@ -25,3 +25,10 @@ def parse_datetime(c: Column, date_sep: str = ":") -> Column:
 def half_hour_label(ts: Column) -> Column:
     """'HH:00:00' or 'HH:30:00' for the half-hour slot of the day of ``ts``."""
     return F.format_string("%02d:%02d:00", F.hour(ts), F.floor(F.minute(ts) / 30) * 30)
+
+
+def ntz_epoch_seconds(ts: Column) -> Column:
+    """Seconds since the epoch of a TIMESTAMP_NTZ read as UTC wall-clock time,
+    whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(1e6)
