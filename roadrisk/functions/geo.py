@@ -37,3 +37,22 @@ def valid_position(lat: Column, lon: Column) -> Column:
     """Both coordinates finite, latitude in [-90, 90], longitude in [-180, 180]."""
     return (is_finite(lat) & is_finite(lon)
             & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0))
+
+
+def h3_cell(lat: Column, lon: Column, resolution: int = 12) -> Column:
+    """H3 cell address at ``resolution`` through the ``h3`` package, as an
+    Arrow-batched pandas UDF.  Zone files written on the H3 grid need this
+    indexer instead of ``grid_cell``; it raises when ``h3`` is not installed."""
+    try:
+        import h3
+    except ImportError as err:
+        raise RuntimeError("the h3 package is needed for H3 cells") from err
+    import pandas as pd
+
+    to_cell = getattr(h3, "latlng_to_cell", None) or getattr(h3, "geo_to_h3")
+
+    @F.pandas_udf("string")
+    def cells(la: pd.Series, lo: pd.Series) -> pd.Series:
+        return pd.Series([to_cell(a, b, resolution) for a, b in zip(la, lo)])
+
+    return cells(lat, lon)

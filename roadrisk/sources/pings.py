@@ -95,3 +95,26 @@ def distinct_records(records: DataFrame) -> DataFrame:
     identical rows, so any copy stands for the record.  The shuffle is keyed
     on a near-unique key, so no single task receives a hot group."""
     return records.dropDuplicates(["topic_partition", "log_offset"])
+
+
+def read_ping_topic(spark, bootstrap_servers: str, topic: str = "sensor-location-events",
+                    starting_offsets: str = "latest", options: dict | None = None):
+    """The ping topic as a record stream (Kafka source).
+
+    Maps Kafka's ``partition, offset, timestamp, key, value`` to the record
+    columns the jobs read.  The Kafka connector must be on the classpath."""
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("partition").alias("topic_partition"), F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("created_ts"), F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias("payload"))
+
+
+def event_topic_options(bootstrap_servers: str, topic: str = "geofencing-events",
+                        options: dict | None = None) -> dict:
+    """Kafka sink options for the geofence job's event records."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **(options or {})}

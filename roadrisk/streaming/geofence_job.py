@@ -136,6 +136,9 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     """
     trigger = trigger or {"availableNow": True}
     handle = GeofenceStream(out_dir)
+    # Records read per micro-batch, reported in the query progress
+    # (``lastProgress['observedMetrics']``) like the source counter of a dashboard.
+    records = records.observe(f"{query_name}_records", F.count(F.lit(1)).alias("pings_read"))
     events = geofence_events_stream(records, zones, by)
     q = (events.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
