@@ -33,8 +33,9 @@ BROADCAST_LIMIT = 100_000
 
 def with_chunks(df: DataFrame, key: str, chunk_by: str,
                 rows_per_chunk: int = ROWS_PER_CHUNK,
-                broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Add ``chunk`` (int) and ``hot`` (bool).
+                broadcast_limit: int = BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
+    """Add ``chunk`` (int) and ``hot`` (bool); also say whether the per-chunk
+    tables of the hot keys are small enough to broadcast.
 
     ``chunk`` is 0 for ordinary keys; for hot keys it buckets the range of
     ``chunk_by`` into about ``rows / rows_per_chunk`` equal spans, so it never
@@ -46,14 +47,24 @@ def with_chunks(df: DataFrame, key: str, chunk_by: str,
            .where(F.col("_n") > F.lit(rows_per_chunk))
            .select(key, F.ceil(F.col("_n") / F.lit(rows_per_chunk)).alias("_k"),
                    "_lo", "_hi"))
-    if hot.count() <= broadcast_limit:
+    n_hot, n_chunks = hot.agg(F.count(F.lit(1)), F.coalesce(F.sum("_k"), F.lit(0))).first()
+    small = n_hot <= broadcast_limit and n_chunks <= broadcast_limit
+    if small:
         hot = F.broadcast(hot)
     span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
     chunk = F.floor((F.col(chunk_by) - F.col("_lo")).cast("double") / span * F.col("_k"))
-    return (df.join(hot, key, "left")
-            .withColumn("chunk", F.coalesce(chunk, F.lit(0)).cast("int"))
-            .withColumn("hot", F.col("_k").isNotNull())
-            .drop("_k", "_lo", "_hi"))
+    out = (df.join(hot, key, "left")
+           .withColumn("chunk", F.coalesce(chunk, F.lit(0)).cast("int"))
+           .withColumn("hot", F.col("_k").isNotNull())
+           .drop("_k", "_lo", "_hi"))
+    return out, small
+
+
+def _carry_join(x: DataFrame, carry: DataFrame, key: str, small: bool) -> DataFrame:
+    """Attach the per-chunk carry to every row.  ``x`` is already partitioned
+    by ``(key, chunk)`` by its window, so a non-broadcast join only moves the
+    carry table."""
+    return x.join(F.broadcast(carry) if small else carry, [key, "chunk"], "left")
 
 
 def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
@@ -71,7 +82,7 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
     if direction not in (-1, 1):
         raise ValueError("direction is -1 (previous row) or +1 (next row)")
     prefix = prefix or ("prev_" if direction < 0 else "next_")
-    chunked = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit)
+    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit)
     w = Window.partitionBy(key, "chunk").orderBy(*order)
     shift = F.lag if direction < 0 else F.lead
     packed = F.struct(*[F.col(v).alias(v) for v in values])
@@ -85,13 +96,8 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
             .agg(edge(packed, F.struct(*order)).alias("_end")))
     carry = ends.select(key, "chunk", shift("_end", 1).over(
         Window.partitionBy(key).orderBy("chunk")).alias("_carry"))
-
-    inside = x.where(F.col("_nb").isNotNull())
-    border = (x.where(F.col("_nb").isNull() & F.col("hot"))
-              .join(carry, [key, "chunk"], "left")
-              .withColumn("_nb", F.col("_carry")).drop("_carry"))
-    plain = x.where(F.col("_nb").isNull() & ~F.col("hot"))
-    out = inside.unionByName(border).unionByName(plain)
+    out = _carry_join(x, carry, key, small).withColumn(
+        "_nb", F.coalesce(F.col("_nb"), F.col("_carry")))
     cols = [F.col(c) for c in df.columns]
     cols += [F.col("_nb")[v].alias(prefix + v) for v in values]
     cols.append(F.col("_nb").isNotNull().alias(prefix + "exists"))
@@ -104,7 +110,7 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
                        broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Add ``alias``: the largest ``value`` among earlier rows of the same key
     in ``order`` (NULL for the first row)."""
-    chunked = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit)
+    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit)
     w = (Window.partitionBy(key, "chunk").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, -1))
     x = chunked.withColumn("_in", F.max(value).over(w))
@@ -113,8 +119,6 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
     carry = chunk_max.select(key, "chunk", F.max("_m").over(
         Window.partitionBy(key).orderBy("chunk")
         .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    hot_rows = (x.where(F.col("hot")).join(carry, [key, "chunk"], "left")
-                .withColumn("_in", F.greatest(F.col("_in"), F.col("_carry"))))
-    out = hot_rows.drop("_carry").unionByName(x.where(~F.col("hot")))
+    out = _carry_join(x, carry, key, small).withColumn(
+        "_in", F.greatest(F.col("_in"), F.col("_carry")))
     return out.select(*[F.col(c) for c in df.columns], F.col("_in").alias(alias))
-

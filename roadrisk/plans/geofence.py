@@ -17,7 +17,7 @@ from ..operators.sequences import (BROADCAST_LIMIT, ROWS_PER_CHUNK, neighbour,
 from ..operators.transitions import events_from_history, with_previous_zone
 from ..sources.pings import decode_pings, valid_pings
 from ..sources.sinks import event_json, event_line
-from ..sources.tables import read_table
+from ..sources.tables import read_records, read_table
 from ..sources.zones import BROADCAST_ZONE_ROWS, invalid_zone_lines, zone_keys
 from ..sources.zones import zone_table as build_zone_table
 from .staging import stage_table
@@ -48,7 +48,7 @@ def tag_zones(pings: DataFrame, zones: DataFrame, by: str = "cell") -> DataFrame
 def tagged_pings(spark: SparkSession, data_dir: str, by: str = "cell",
                  stage: bool = True) -> DataFrame:
     """Distinct valid pings with cell and zone, staged as a narrow table."""
-    records = read_table(spark, data_dir, "sensor_pings")
+    records = read_records(spark, data_dir)
     pings = valid_pings(records).dropDuplicates(["part", "seq"])
     tagged = tag_zones(pings, load_zone_table(spark, data_dir), by).select(*TAGGED_COLUMNS)
     return stage_table(spark, tagged, "tagged-pings") if stage else tagged
@@ -76,7 +76,7 @@ def zone_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct record: the decoded position and a validity flag."""
-    decoded = decode_pings(read_table(spark, data_dir, "sensor_pings"))
+    decoded = decode_pings(read_records(spark, data_dir))
     return (decoded.select("topic_partition", "log_offset", "created_ts", "sensor_id",
                            "latitude", "longitude", "valid")
             .dropDuplicates(["topic_partition", "log_offset"]))
@@ -84,7 +84,7 @@ def ping_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records that are not valid pings, with the reason."""
-    decoded = decode_pings(read_table(spark, data_dir, "sensor_pings"))
+    decoded = decode_pings(read_records(spark, data_dir))
     return (decoded.where(~F.col("valid"))
             .select("topic_partition", "log_offset", "created_ts", "record_key",
                     "payload", "reason")
@@ -93,7 +93,7 @@ def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct valid ping with its grid cell."""
-    pings = valid_pings(read_table(spark, data_dir, "sensor_pings"))
+    pings = valid_pings(read_records(spark, data_dir))
     return (pings.dropDuplicates(["part", "seq"])
             .select(F.col("part").alias("topic_partition"), F.col("seq").alias("log_offset"),
                     "sensor_id", "latitude", "longitude", "cell"))
@@ -226,7 +226,7 @@ def busiest_cells_approx(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     aggregation, which is well within the accuracy this report asks for and
     ships at most one row per cell and task through the shuffle.
     """
-    pings = valid_pings(read_table(spark, data_dir, "sensor_pings")).dropDuplicates(["part", "seq"])
+    pings = valid_pings(read_records(spark, data_dir)).dropDuplicates(["part", "seq"])
     counts = pings.groupBy("cell").agg(F.count(F.lit(1)).alias("pings"))
     return counts.orderBy(F.desc("pings"), F.asc("cell")).limit(k)
 
@@ -237,9 +237,8 @@ def ping_intake_audit(spark: SparkSession, data_dir: str,
                       rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per topic partition: records, distinct records, redeliveries, invalid
     payloads and late records (created before something already received)."""
-    records = read_table(spark, data_dir, "sensor_pings")
-    totals = records.groupBy("topic_partition").agg(F.count(F.lit(1)).alias("records"))
-    distinct = stage_table(spark, decode_pings(records)
+    totals = read_table(spark, data_dir, "sensor_pings").groupBy("topic_partition").agg(F.count(F.lit(1)).alias("records"))
+    distinct = stage_table(spark, decode_pings(read_records(spark, data_dir))
                            .select("topic_partition", "log_offset", "created_ts", "valid")
                            .dropDuplicates(["topic_partition", "log_offset"]), "distinct-records")
     seen = running_before(distinct, rows_per_chunk)
