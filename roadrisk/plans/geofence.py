@@ -46,10 +46,16 @@ def tag_zones(pings: DataFrame, zones: DataFrame, by: str = "cell") -> DataFrame
 
 
 def tagged_pings(spark: SparkSession, data_dir: str, by: str = "cell",
-                 stage: bool = True) -> DataFrame:
-    """Distinct valid pings with cell and zone, staged as a narrow table."""
+                 stage: bool = True, dedupe: bool = True) -> DataFrame:
+    """Valid pings with cell and zone, staged as a narrow table.
+
+    With ``dedupe`` the redelivered copies are removed here (a shuffle on
+    ``(part, seq)``); without it they stay, for steps that order each
+    sensor's pings anyway and mark the copies there for free."""
     records = read_records(spark, data_dir)
-    pings = valid_pings(records).dropDuplicates(["part", "seq"])
+    pings = valid_pings(records)
+    if dedupe:
+        pings = pings.dropDuplicates(["part", "seq"])
     tagged = tag_zones(pings, load_zone_table(spark, data_dir), by).select(*TAGGED_COLUMNS)
     return stage_table(spark, tagged, "tagged-pings") if stage else tagged
 
@@ -57,8 +63,11 @@ def tagged_pings(spark: SparkSession, data_dir: str, by: str = "cell",
 def ping_history(spark: SparkSession, data_dir: str, by: str = "cell",
                  rows_per_chunk: int = ROWS_PER_CHUNK,
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Every distinct valid ping with the zone of the sensor's previous ping."""
-    return with_previous_zone(tagged_pings(spark, data_dir, by), "sensor_id",
+    """Every valid ping with the zone of the sensor's previous ping and
+    ``is_copy`` marking redelivered copies (identical rows, which the
+    per-sensor order puts next to each other).  Copies never emit events;
+    counts of pings skip them."""
+    return with_previous_zone(tagged_pings(spark, data_dir, by, dedupe=False), "sensor_id",
                               rows_per_chunk, broadcast_limit)
 
 
@@ -167,7 +176,7 @@ def sensors_inside_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: valid pings, first and last time, pings in zones, entries."""
-    h = ping_history(spark, data_dir)
+    h = ping_history(spark, data_dir).where(~F.col("is_copy"))
     entry = F.col("zone").isNotNull() & ~F.col("zone").eqNullSafe(F.col("prev_zone"))
     return h.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("pings"),
@@ -265,10 +274,10 @@ def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records read, distinct valid pings, and events written."""
     records = read_table(spark, data_dir, "sensor_pings")
     read = records.agg(F.count(F.lit(1)).alias("n")).select(F.lit("pings_read").alias("stage"), "n")
-    t = tagged_pings(spark, data_dir)
-    valid = t.agg(F.count(F.lit(1)).alias("n")).select(F.lit("pings_valid").alias("stage"), "n")
-    written = (events_from_history(with_previous_zone(t))
-               .agg(F.count(F.lit(1)).alias("n"))
+    h = ping_history(spark, data_dir)
+    valid = (h.where(~F.col("is_copy")).agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit("pings_valid").alias("stage"), "n"))
+    written = (events_from_history(h).agg(F.count(F.lit(1)).alias("n"))
                .select(F.lit("events_written").alias("stage"), "n"))
     return read.unionByName(valid).unionByName(written)
 
@@ -284,10 +293,10 @@ def traffic_rates(spark: SparkSession, data_dir: str, width_seconds: int = 60) -
     """Records per second at the source, the geofence step and the sink."""
     records = read_table(spark, data_dir, "sensor_pings")
     src = records.select(F.lit("source").alias("stage"), F.col("created_ts").alias("ts"))
-    t = tagged_pings(spark, data_dir)
-    geo = t.select(F.lit("geofence").alias("stage"), F.col("event_ts").alias("ts"))
-    sink = (events_from_history(with_previous_zone(t))
-            .select(F.lit("sink").alias("stage"), F.col("event_ts").alias("ts")))
+    h = ping_history(spark, data_dir)
+    geo = h.where(~F.col("is_copy")).select(F.lit("geofence").alias("stage"),
+                                            F.col("event_ts").alias("ts"))
+    sink = events_from_history(h).select(F.lit("sink").alias("stage"), F.col("event_ts").alias("ts"))
     return (src.unionByName(geo).unionByName(sink)
             .groupBy("stage", window_start(F.col("ts"), width_seconds).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n"))
