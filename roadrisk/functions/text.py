@@ -16,16 +16,22 @@ STREET_ABBREVIATIONS = (("Prof.", "Professor"), ("Eng.º", "Engenheiro"))
 _EDGE_SPACE = r"^[\s\p{Zs}]+|[\s\p{Zs}]+$"
 
 
-def repair_latin1_utf8(c: Column) -> Column:
+def repair_latin1_utf8(c: Column, on_error: str = "null") -> Column:
     """Undo UTF-8 text that was read as Latin-1 ('SÃ£o' -> 'São').
 
     The characters are taken as Latin-1 bytes and decoded as UTF-8.  A value
     with a character beyond U+00FF, or whose bytes are not valid UTF-8, gives
-    NULL -- so text that was already correct and carries an accent is lost,
-    as in the source data's own repair.  NULL stays NULL; ASCII is unchanged.
+    NULL (``on_error='null'``, the default) -- so text that was already
+    correct and carries an accent is lost -- or is kept as it was
+    (``on_error='keep'``).  NULL stays NULL; ASCII is unchanged.
     """
     fits_latin1 = ~c.rlike(r"[^\x00-\xFF]")
-    return F.when(fits_latin1, F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string")))
+    repaired = F.when(fits_latin1, F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string")))
+    if on_error == "keep":
+        return F.coalesce(repaired, c)
+    if on_error != "null":
+        raise ValueError("on_error is 'null' or 'keep'")
+    return repaired
 
 
 def trim_spaces(c: Column) -> Column:

@@ -73,12 +73,25 @@ class GeofenceStream:
             q.stop()
 
 
-def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell") -> DataFrame:
-    """Valid pings of a record stream with their zone (stream-static join)."""
+def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
+               on_invalid: str = "quarantine") -> DataFrame:
+    """Valid pings of a record stream with their zone (stream-static join).
+
+    ``on_invalid='fail'`` stops the job at the first record that is not a
+    valid ping; ``'quarantine'`` leaves such records to the quarantine sink."""
     keyed = zone_keys(zones, by).cache()
     if keyed.count() <= BROADCAST_ZONE_ROWS:
         keyed = F.broadcast(keyed)
-    valid = (decode_pings(records).where(F.col("valid"))
+    decoded = decode_pings(records)
+    if on_invalid == "fail":
+        decoded = decoded.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("invalid ping record at partition "),
+                                   F.col("topic_partition").cast("string"), F.lit(" offset "),
+                                   F.col("log_offset").cast("string"), F.lit(": "),
+                                   F.col("reason")))))
+    elif on_invalid != "quarantine":
+        raise ValueError("on_invalid is 'quarantine' or 'fail'")
+    valid = (decoded.where(F.col("valid"))
              .select("sensor_id", F.col("log_offset").alias("seq"),
                      F.col("topic_partition").alias("part"),
                      F.col("created_ts").alias("event_ts"),
@@ -86,17 +99,20 @@ def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell") -> DataFr
     return valid.join(keyed, "cell", "left").select("sensor_id", "seq", "part", "event_ts", "zone")
 
 
-def geofence_events_stream(records: DataFrame, zones: DataFrame, by: str = "cell") -> DataFrame:
+def geofence_events_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
+                           on_invalid: str = "quarantine") -> DataFrame:
     """The event stream: per-sensor state over the tagged ping stream."""
-    return (tag_stream(records, zones, by)
+    return (tag_stream(records, zones, by, on_invalid)
             .groupBy("sensor_id")
             .applyInPandasWithState(geofence_step, EVENT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 
 
 def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
-                console_rows: int):
+                console_rows: int, clock: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if clock == "processing":
+            batch = batch.withColumn("event_ts", F.current_timestamp())
         batch.persist()
         try:
             part = f"batch_id={batch_id}"
@@ -125,26 +141,34 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None,
                           by: str = "cell", topic_options: dict | None = None,
                           key_by_sensor: bool = True, console_rows: int = 20,
-                          query_name: str = "geofence") -> GeofenceStream:
+                          query_name: str = "geofence", clock: str = "ping",
+                          on_invalid: str = "quarantine") -> GeofenceStream:
     """Start the geofence job on a record stream.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword set, such as
     ``{"availableNow": True}`` to drain what has arrived and stop, or
     ``{"processingTime": "5 seconds"}`` for a live job.  ``topic_options``
     are Kafka sink options (``kafka.bootstrap.servers``, ``topic``); without
-    them events go to a folder of JSON lines.
+    them events go to a folder of JSON lines.  ``clock='ping'`` stamps an
+    event with its ping's creation time (reproducible); ``'processing'``
+    with the time its micro-batch is written.  ``on_invalid`` is
+    ``'quarantine'`` (set invalid records aside) or ``'fail'``.
     """
+    if clock not in ("ping", "processing"):
+        raise ValueError("clock is 'ping' or 'processing'")
     trigger = trigger or {"availableNow": True}
     handle = GeofenceStream(out_dir)
     # Records read per micro-batch, reported in the query progress
     # (``lastProgress['observedMetrics']``) like the source counter of a dashboard.
     records = records.observe(f"{query_name}_records", F.count(F.lit(1)).alias("pings_read"))
-    events = geofence_events_stream(records, zones, by)
+    events = geofence_events_stream(records, zones, by, on_invalid)
     q = (events.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
-         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows))
+         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock))
          .trigger(**trigger).start())
     handle.queries.append(q)
+    if on_invalid == "fail":
+        return handle
     bad = (decode_pings(records).where(~F.col("valid"))
            .select("topic_partition", "log_offset", "created_ts", "record_key", "payload",
                    "reason"))

@@ -81,3 +81,8 @@ def test_zone_lines(spark):
     assert sorted(map(tuple, zone_table(df).collect())) == [("A", 2), ("B", -1), ("G", 7)]
     bad = {r.line_no for r in parse_zone_lines(df).where(F.col("reason").isNotNull()).collect()}
     assert bad == {5, 6, 7, 8, 9, 10, 11, 12}
+
+
+def test_repair_can_keep_text_it_cannot_repair(spark):
+    got = _one(spark, [a for a, _ in REPAIR], lambda c: repair_latin1_utf8(c, "keep"))
+    assert got == [b if b is not None else a for a, b in REPAIR]

@@ -15,7 +15,7 @@ from roadrisk.plans import geofence as g
 from roadrisk.plans import geofence_sql as q
 from roadrisk.plans import streams
 from roadrisk.sources.pings import RECORD_SCHEMA
-from roadrisk.sources.tables import read_stream_folder, read_table
+from roadrisk.sources.tables import read_stream_folder, read_table, read_table_stream
 from roadrisk.sources.zones import zone_table
 from roadrisk.streaming.dashboards import read_active_sensors
 from roadrisk.streaming.geofence_job import (read_events, read_hourly_entries, read_quarantine,
@@ -107,3 +107,25 @@ def test_zone_line_errors_are_reported(spark, request, folder):
     lines = read_table(spark, data_dir, "zone_lines").count()
     valid = duck(data_dir).sql("WITH " + q.ZONES_CTE + "SELECT count(*) FROM zv").fetchall()[0][0]
     assert g.zone_line_errors(spark, data_dir).count() == lines - valid
+
+
+def test_stream_can_fail_on_invalid_records(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-fail-")
+    zones = zone_table(read_table(spark, sf0001, "zone_lines"))
+    records = read_table_stream(spark, sf0001, "sensor_pings", RECORD_SCHEMA)
+    handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/ckpt", console_rows=0,
+                                   on_invalid="fail")
+    with pytest.raises(Exception):
+        handle.await_termination()
+
+
+def test_processing_clock_stamps_write_time(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-clock-")
+    records = read_table_stream(spark, sf0001, "sensor_pings", RECORD_SCHEMA)
+    zones = zone_table(read_table(spark, sf0001, "zone_lines"))
+    started = time.time()
+    handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/ckpt", console_rows=0,
+                                   clock="processing")
+    handle.await_termination()
+    stamps = read_events(spark, handle).agg(F.min("event_ts")).first()[0]
+    assert stamps.timestamp() >= started - 1
