@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 MAX_ROUNDS = 100
 
 
@@ -21,6 +23,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``vertices(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``,
     ``component`` being the smallest id in the vertex's component."""
+    shared_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
@@ -47,6 +50,7 @@ def dense_index(df: DataFrame, column: str, alias: str = "index") -> DataFrame:
     """Number the distinct values of ``column`` 0, 1, 2, ... without sending
     them to one task: each partition numbers its own rows, and a table of one
     row per partition gives each partition its starting offset."""
+    shared_dir(df.sparkSession)
     distinct = df.select(column).distinct().checkpoint()
     tagged = distinct.select(column, F.spark_partition_id().alias("_p"),
                              F.monotonically_increasing_id().alias("_m")).checkpoint()

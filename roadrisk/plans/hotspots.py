@@ -6,8 +6,8 @@
 * ``accident_density_hotspots``: density clustering of accident positions
   on a coarser grid (a grid form of DBSCAN): cells with at least
   ``min_points`` records are core cells, touching core cells (8-neighbour)
-  form a hotspot, and records in a non-core cell next to a core cell join
-  that hotspot; the rest is noise.
+  form a hotspot, and records in a non-core cell next to core cells join
+  the hotspot of the densest of them; the rest is noise.
 * ``accidents_in_zones`` / ``zone_risk_profile``: national records that lie
   in geofence zone cells, with their harm and the vehicle traffic entering.
 """
@@ -86,17 +86,20 @@ def accident_density_hotspots(spark: SparkSession, data_dir: str, cell_degrees:
                            EIGHT_NEIGHBOURS)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx, dy in ((0, 0),) + EIGHT_NEIGHBOURS])
-    # A cell's hotspot: its own when core, else the smallest among core neighbours.
+    core_cells = core.join(per_cell, ["x", "y"]).select(
+        F.col("x").alias("cx"), F.col("y").alias("cy"), "cluster_id", F.col("n").alias("cn"))
+    # A cell's hotspot: its own when it is a core cell; otherwise that of its
+    # densest core neighbour (ties to the smallest neighbour cell).
+    rank = F.struct((F.col("cx") == F.col("x")) & (F.col("cy") == F.col("y")), F.col("cn"),
+                    -F.col("cx"), -F.col("cy"))
     reach = (per_cell.select("x", "y", F.explode(offsets).alias("o"))
              .select("x", "y", (F.col("x") + F.col("o.dx")).alias("cx"),
-                     (F.col("y") + F.col("o.dy")).alias("cy"),
-                     ((F.col("o.dx") == 0) & (F.col("o.dy") == 0)).alias("own"))
-             .join(core.select(F.col("x").alias("cx"), F.col("y").alias("cy"), "cluster_id"),
-                   ["cx", "cy"])
+                     (F.col("y") + F.col("o.dy")).alias("cy"))
+             .join(core_cells, ["cx", "cy"])
              .groupBy("x", "y")
-             .agg(F.coalesce(F.max(F.when(F.col("own"), F.col("cluster_id"))),
-                             F.min("cluster_id")).alias("cluster_id"),
-                  F.max(F.col("own").cast("int")).alias("core")))
+             .agg(F.max_by("cluster_id", rank).alias("cluster_id"),
+                  F.max(((F.col("cx") == F.col("x")) & (F.col("cy") == F.col("y")))
+                        .cast("int")).alias("core")))
     members = r.join(reach, ["x", "y"])
     return members.groupBy("cluster_id").agg(
         F.count_distinct(F.when(F.col("core") == 1, F.struct("x", "y"))).alias("core_cells"),

@@ -77,25 +77,31 @@ def test_hotspot_cells_law(spark, request, folder):
     assert _groups_of(rows) == _bfs_groups([c for c, _ in rows], h.FOUR_NEIGHBOURS)
 
 
-def test_density_hotspots_match_a_direct_reading(spark, sf001):
-    pts = [(r.latitude, r.longitude) for r in h.located_reports(spark, sf001).collect()]
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_density_hotspots_match_a_direct_reading(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     size, min_points = 0.001, 10
-    import math
     counts = {}
-    for lat, lon in pts:
-        key = (math.floor(lat / size), math.floor(lon / size))
-        counts[key] = counts.get(key, 0) + 1
+    for r in h.located_reports(spark, data_dir).select(
+            F.floor(F.col("latitude") / size).alias("x"),
+            F.floor(F.col("longitude") / size).alias("y")).collect():
+        counts[(r.x, r.y)] = counts.get((r.x, r.y), 0) + 1
     core = {c for c, n in counts.items() if n >= min_points}
     groups = _bfs_groups(core, h.EIGHT_NEIGHBOURS)
-    expected = set()
-    for g in groups:
-        members = sum(n for c, n in counts.items() if c in g)
-        border = {(c[0] + dx, c[1] + dy) for c in g for dx, dy in h.EIGHT_NEIGHBOURS} - core
-        expected.add((len(g), members, frozenset(g), frozenset(border)))
-    got = h.accident_density_hotspots(spark, sf001, size, min_points).collect()
-    assert len(got) == len(groups)
-    assert sorted(r.core_cells for r in got) == sorted(len(g) for g in groups)
-    assert sum(r.accidents for r in got) >= sum(n for c, n in counts.items() if c in core)
+    group_of = {c: g for g in groups for c in g}
+    members = {g: 0 for g in groups}
+    for cell, n in counts.items():
+        if cell in core:
+            members[group_of[cell]] += n
+            continue
+        near = [(counts[(cell[0] + dx, cell[1] + dy)], -(cell[0] + dx), -(cell[1] + dy))
+                for dx, dy in h.EIGHT_NEIGHBOURS if (cell[0] + dx, cell[1] + dy) in core]
+        if near:
+            best = max(near)
+            members[group_of[(-best[1], -best[2])]] += n
+    want = sorted((len(g), members[g]) for g in groups)
+    got = h.accident_density_hotspots(spark, data_dir, size, min_points).collect()
+    assert sorted((r.core_cells, r.accidents) for r in got) == want
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
