@@ -64,6 +64,10 @@ class GeofenceStream:
     def quarantine_path(self) -> str:
         return f"{self.out_dir}/quarantine"
 
+    @property
+    def traffic_path(self) -> str:
+        return f"{self.out_dir}/traffic"
+
     def await_termination(self) -> None:
         for q in self.queries:
             q.awaitTermination()
@@ -108,8 +112,32 @@ def geofence_events_stream(records: DataFrame, zones: DataFrame, by: str = "cell
                                     GroupStateTimeout.NoTimeout))
 
 
+TRAFFIC_SCHEMA = "stage string, window_start timestamp, n bigint, batch_id bigint"
+
+
+def _stage_counts(df: DataFrame, stage: str, ts: str, width_seconds: int) -> DataFrame:
+    return (df.groupBy(window_start(F.col(ts), width_seconds).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(stage).alias("stage"), "window_start", "n"))
+
+
+def _traffic_batch(out: GeofenceStream, width_seconds: int):
+    """Per micro-batch of records: source and geofence-step counts per window."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            valid = (decode_pings(batch).where(F.col("valid"))
+                     .dropDuplicates(["topic_partition", "log_offset"]))
+            (_stage_counts(batch, "source", "created_ts", width_seconds)
+             .unionByName(_stage_counts(valid, "geofence", "created_ts", width_seconds))
+             .write.mode("overwrite").parquet(f"{out.traffic_path}/src/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+    return sink
+
+
 def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
-                console_rows: int, clock: str):
+                console_rows: int, clock: str, width_seconds: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
         if clock == "processing":
             batch = batch.withColumn("event_ts", F.current_timestamp())
@@ -132,6 +160,8 @@ def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor:
                       "sensor_id")
              .agg(F.count(F.lit(1)).alias("entries"))
              .write.mode("overwrite").parquet(f"{out.hourly_path}/{part}"))
+            (_stage_counts(batch, "sink", "event_ts", width_seconds)
+             .write.mode("overwrite").parquet(f"{out.traffic_path}/sink/{part}"))
         finally:
             batch.unpersist()
     return sink
@@ -142,7 +172,8 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           by: str = "cell", topic_options: dict | None = None,
                           key_by_sensor: bool = True, console_rows: int = 20,
                           query_name: str = "geofence", clock: str = "ping",
-                          on_invalid: str = "quarantine") -> GeofenceStream:
+                          on_invalid: str = "quarantine",
+                          traffic_width_seconds: int = 60) -> GeofenceStream:
     """Start the geofence job on a record stream.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword set, such as
@@ -164,9 +195,15 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     events = geofence_events_stream(records, zones, by, on_invalid)
     q = (events.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
-         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock))
+         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock,
+                                   traffic_width_seconds))
          .trigger(**trigger).start())
     handle.queries.append(q)
+    tq = (records.writeStream.queryName(f"{query_name}_traffic")
+          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}_traffic")
+          .foreachBatch(_traffic_batch(handle, traffic_width_seconds))
+          .trigger(**trigger).start())
+    handle.queries.append(tq)
     if on_invalid == "fail":
         return handle
     bad = (decode_pings(records).where(~F.col("valid"))
@@ -196,6 +233,18 @@ def read_hourly_entries(spark: SparkSession, handle: GeofenceStream) -> DataFram
         F.sum("entries").alias("entries"), F.count_distinct("sensor_id").alias("sensors"))
 
 
+def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,
+                       width_seconds: int = 60) -> DataFrame:
+    """Records per second at the source, the geofence step and the sink, per
+    window, merged from the per-batch counts (every record counts, however
+    late it arrived)."""
+    parts = [spark.read.schema(TRAFFIC_SCHEMA).option("basePath", f"{handle.traffic_path}/{k}")
+             .parquet(f"{handle.traffic_path}/{k}") for k in ("src", "sink")]
+    return (parts[0].unionByName(parts[1]).groupBy("stage", "window_start")
+            .agg(F.sum("n").alias("n"))
+            .withColumn("per_second", F.col("n") / F.lit(float(width_seconds))))
+
+
 def read_quarantine(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
     return spark.read.parquet(handle.quarantine_path).dropDuplicates(
         ["topic_partition", "log_offset"])

@@ -19,7 +19,7 @@ from roadrisk.sources.tables import read_stream_folder, read_table, read_table_s
 from roadrisk.sources.zones import zone_table
 from roadrisk.streaming.dashboards import read_active_sensors
 from roadrisk.streaming.geofence_job import (read_events, read_hourly_entries, read_quarantine,
-                                             start_geofence_stream)
+                                             read_traffic_rates, start_geofence_stream)
 
 from .compare import assert_same_rows, spark_rows
 from .conftest import duck
@@ -71,6 +71,7 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf0001):
     assert stream_events.exceptAll(batch_events).count() == 0
     con = duck(sf0001)
     assert_same_rows(read_hourly_entries(spark, handle), con.sql(q.ZONE_HOURLY_ENTRIES_SQL))
+    assert_same_rows(read_traffic_rates(spark, handle), con.sql(q.TRAFFIC_RATES_SQL))
     quarantined = read_quarantine(spark, handle).select("topic_partition", "log_offset")
     assert_same_rows(quarantined, con.sql(q.PING_QUARANTINE_KEYS_SQL),
                      ["topic_partition", "log_offset"])
