@@ -39,22 +39,20 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_merge_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the merged accident table to ``out_path`` (default: the shared
-    work folder), replacing an earlier version, and return its rows.
-
-    The returned frame is the job's own plan, not a scan of the written
-    files, so a later run that replaces the table cannot pull files from
-    under it."""
+    work folder) as a new version that replaces the earlier ones for
+    readers (``sinks.read_latest``), and return its rows as written."""
     merged = merged_accidents(spark, data_dir)
-    save_table(merged, out_path or f"{shared_dir(spark)}/tables/accidents_merged", "overwrite")
-    return merged
+    path = save_table(merged, out_path or f"{shared_dir(spark)}/tables/accidents_merged")
+    return spark.read.parquet(path)
 
 
 def accident_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the cleaned accident table to ``out_path`` (default: the shared
-    work folder), replacing an earlier version, and return its rows."""
+    work folder) as a new version replacing the earlier ones for readers,
+    and return its rows as written."""
     clean = clean_table(spark, data_dir)
-    save_table(clean, out_path or f"{shared_dir(spark)}/tables/accidents_clean", "overwrite")
-    return clean
+    path = save_table(clean, out_path or f"{shared_dir(spark)}/tables/accidents_clean")
+    return spark.read.parquet(path)
 
 
 def text_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:

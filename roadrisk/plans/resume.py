@@ -4,21 +4,25 @@ A run reads only records past the last offset committed for their topic
 partition, seeds each sensor with the zone of its last ping from the saved
 state, emits the events of the new pings, and saves the next state version:
 
-    <state_dir>/v=<n>/sensors   sensor_id, zone, seq, part   (last ping)
-    <state_dir>/v=<n>/offsets   topic_partition, log_offset  (last read)
+    <state_dir>/v=<n>-<run>/sensors   sensor_id, zone, seq, part   (last ping)
+    <state_dir>/v=<n>-<run>/offsets   topic_partition, log_offset  (last read)
 
-Versions are never rewritten, so a failed run leaves the previous state
+A version counts once its offsets are committed (written last).  Versions
+are never rewritten or deleted, so a failed run leaves the previous state
 intact and can simply be repeated.  The first run's events plus the
 second's equal one run over all records.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.transitions import events_from_history, with_previous_zone
 from ..sources.pings import valid_pings
+from ..sources.sinks import list_names, path_exists
 from .geofence import tag_zones
 from .staging import stage_table
 
@@ -29,30 +33,25 @@ OFFSET_SCHEMA = "topic_partition int, log_offset bigint"
 BROADCAST_PARTITIONS = 100_000
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
+def _complete_versions(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
+    """(version, folder name) of every state version whose offsets were
+    committed; folders are ``v=<n>-<run id>``."""
     out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "offsets/_SUCCESS")):
-            out.append(int(name[2:]))
+    for name in list_names(spark, state_dir):
+        if name.startswith("v=") and path_exists(spark, f"{state_dir}/{name}/offsets/_SUCCESS"):
+            out.append((int(name[2:].split("-", 1)[0]), name))
     return sorted(out)
 
 
 def load_state(spark: SparkSession, state_dir: str):
     """(version, sensors, offsets) of the latest complete state, or empty."""
-    versions = _versions(spark, state_dir)
+    versions = _complete_versions(spark, state_dir)
     if not versions:
         return 0, (spark.createDataFrame([], SENSOR_STATE_SCHEMA),
                    spark.createDataFrame([], OFFSET_SCHEMA))
-    v = versions[-1]
-    return v, (spark.read.schema(SENSOR_STATE_SCHEMA).parquet(f"{state_dir}/v={v}/sensors"),
-               spark.read.schema(OFFSET_SCHEMA).parquet(f"{state_dir}/v={v}/offsets"))
+    v, name = versions[-1]
+    return v, (spark.read.schema(SENSOR_STATE_SCHEMA).parquet(f"{state_dir}/{name}/sensors"),
+               spark.read.schema(OFFSET_SCHEMA).parquet(f"{state_dir}/{name}/offsets"))
 
 
 def unread_records(records: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -79,15 +78,15 @@ def resume_geofence(spark: SparkSession, records: DataFrame, zones: DataFrame,
     history = with_previous_zone(tagged.withColumn("seed", F.lit(False)).unionByName(seeds))
     events = events_from_history(history.where(~F.col("seed")))
 
-    nxt = version + 1
+    nxt = f"{state_dir}/v={version + 1}-{uuid.uuid4().hex[:12]}"
     last = (tagged.select("sensor_id", "zone", "seq", "part")
             .unionByName(sensors)
             .groupBy("sensor_id")
             .agg(F.max_by(F.struct("zone", "seq", "part"), F.struct("seq", "part")).alias("s"))
             .select("sensor_id", "s.zone", "s.seq", "s.part"))
-    last.write.mode("overwrite").parquet(f"{state_dir}/v={nxt}/sensors")
+    last.write.mode("errorifexists").parquet(f"{nxt}/sensors")
     read_to = (fresh.groupBy("topic_partition").agg(F.max("log_offset").alias("log_offset"))
                .unionByName(offsets).groupBy("topic_partition")
                .agg(F.max("log_offset").alias("log_offset")))
-    read_to.write.mode("overwrite").parquet(f"{state_dir}/v={nxt}/offsets")
+    read_to.write.mode("errorifexists").parquet(f"{nxt}/offsets")
     return events

@@ -16,5 +16,5 @@ from ..session import run_dir
 def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a fresh folder of the shared work folder, read it back."""
     path = run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -6,7 +6,7 @@ readable lines for a console; derived tables are written as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,11 +33,64 @@ def event_line(sensor_id: str = "sensor_id", event_ts: str = "event_ts",
                            F.col(type_), F.col(zone_id))
 
 
-def save_table(df: DataFrame, path: str, mode: str = "overwrite",
-               partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet.  ``mode='ignore'`` creates the table only when
-    it is missing; ``'overwrite'`` replaces an earlier version."""
-    writer = df.write.mode(mode)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when missing)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def save_table(df: DataFrame, path: str, mode: str = "version",
+               partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a Parquet table at ``path``; return the folder written.
+
+    ``mode='version'`` adds a new version ``path/version=<n>`` that replaces
+    the earlier ones for readers (``read_latest``) without deleting them;
+    ``mode='ignore'`` creates the table only when it is missing.
+    """
+    spark = df.sparkSession
+    if mode == "ignore":
+        target = path
+        writer = df.write.mode("ignore")
+    elif mode == "version":
+        done = [int(n.split("=", 1)[1]) for n in list_names(spark, path)
+                if n.startswith("version=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+        started = [n for n in list_names(spark, path) if n.startswith("version=")]
+        target = f"{path}/version={max(done + [len(started) - 1, -1]) + 1}"
+        while path_exists(spark, target):
+            target = f"{path}/version={int(target.rsplit('=', 1)[1]) + 1}"
+        writer = df.write.mode("errorifexists")
+    else:
+        raise ValueError("mode is 'version' or 'ignore'")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``save_table``."""
+    done = [int(n.split("=", 1)[1]) for n in list_names(spark, path)
+            if n.startswith("version=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(f"{path}/version={max(done)}")
+
+
+def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one micro-batch's output to ``path`` unless a committed copy is
+    already there: a batch replayed after a failure then adds nothing, and no
+    earlier output is ever deleted."""
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").format(fmt).save(path)

@@ -3,7 +3,7 @@
 Each micro-batch of valid pings is reduced, inside ``foreachBatch``, to one
 row per minute: the exact count of distinct records and a mergeable HLL
 sketch of the sensor ids.  Those partial rows are written under the batch id
-(a replayed batch overwrites its own rows), and the report merges them with
+(a replayed batch finds its rows already committed and adds nothing), and the report merges them with
 ``hll_union_agg``.  The state kept is one small row per minute and batch,
 not one per record, and records that arrive hours late still land in their
 minute.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..plans.geofence import window_start
 from ..sources.pings import decode_pings
+from ..sources.sinks import write_batch_once
 
 MINUTE = 60
 PARTIAL_SCHEMA = "minute_start timestamp, pings bigint, sketch binary, batch_id bigint"
@@ -33,7 +34,7 @@ def minute_partials(records: DataFrame, lg_config_k: int = 12) -> DataFrame:
 def start_active_sensors_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
                                 trigger: dict | None = None, query_name: str = "active_sensors"):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        minute_partials(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch_once(minute_partials(batch), f"{out_dir}/batch_id={batch_id}")
 
     return (records.writeStream.queryName(query_name)
             .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")

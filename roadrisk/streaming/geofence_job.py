@@ -9,9 +9,10 @@ Two streaming queries share the source definition:
 * ``geofence``: valid pings through the state step; its ``foreachBatch`` fans
   each micro-batch of events out to the stored event table, the event topic
   (Kafka when options are given, else a folder of JSON lines), a console
-  printout, and the hourly zone-entry partial counts.  Every write is keyed
-  by the batch id and overwrites that batch's folder, so a batch replayed
-  after a failure replaces its own output instead of repeating it.
+  printout, and the hourly zone-entry and traffic partial counts.  Every
+  write goes to a folder named by the batch id and is skipped when that
+  folder already holds a committed copy, so a batch replayed after a failure
+  adds nothing.
 * ``quarantine``: invalid records with their partition, offset and reason, to
   a Parquet file sink (exactly-once through its own checkpoint).
 
@@ -32,7 +33,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.geo import grid_cell
 from ..plans.geofence import window_start
 from ..sources.pings import decode_pings
-from ..sources.sinks import event_json, event_line
+from ..sources.sinks import event_json, event_line, write_batch_once
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
 from .state import EVENT_SCHEMA, STATE_SCHEMA, geofence_step
 
@@ -128,9 +129,10 @@ def _traffic_batch(out: GeofenceStream, width_seconds: int):
         try:
             valid = (decode_pings(batch).where(F.col("valid"))
                      .dropDuplicates(["topic_partition", "log_offset"]))
-            (_stage_counts(batch, "source", "created_ts", width_seconds)
-             .unionByName(_stage_counts(valid, "geofence", "created_ts", width_seconds))
-             .write.mode("overwrite").parquet(f"{out.traffic_path}/src/batch_id={batch_id}"))
+            write_batch_once(_stage_counts(batch, "source", "created_ts", width_seconds)
+                             .unionByName(_stage_counts(valid, "geofence", "created_ts",
+                                                        width_seconds)),
+                             f"{out.traffic_path}/src/batch_id={batch_id}")
         finally:
             batch.unpersist()
     return sink
@@ -144,24 +146,24 @@ def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor:
         batch.persist()
         try:
             part = f"batch_id={batch_id}"
-            batch.write.mode("overwrite").parquet(f"{out.events_path}/{part}")
+            write_batch_once(batch, f"{out.events_path}/{part}")
             record = batch.select(
                 (F.col("sensor_id") if key_by_sensor else F.lit(None).cast("string")).alias("key"),
                 event_json().alias("value"))
             if topic_options:
                 record.write.format("kafka").options(**topic_options).save()
             else:
-                record.select("value").write.mode("overwrite").text(f"{out.topic_path}/{part}")
+                write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
             if console_rows:
                 for row in batch.select(event_line().alias("line")).limit(console_rows).collect():
                     print(row["line"])
-            (batch.where(F.col("type") == "ENTER")
-             .groupBy("zone_id", window_start(F.col("event_ts"), HOUR).alias("hour_start"),
-                      "sensor_id")
-             .agg(F.count(F.lit(1)).alias("entries"))
-             .write.mode("overwrite").parquet(f"{out.hourly_path}/{part}"))
-            (_stage_counts(batch, "sink", "event_ts", width_seconds)
-             .write.mode("overwrite").parquet(f"{out.traffic_path}/sink/{part}"))
+            write_batch_once(batch.where(F.col("type") == "ENTER")
+                             .groupBy("zone_id", window_start(F.col("event_ts"), HOUR)
+                                      .alias("hour_start"), "sensor_id")
+                             .agg(F.count(F.lit(1)).alias("entries")),
+                             f"{out.hourly_path}/{part}")
+            write_batch_once(_stage_counts(batch, "sink", "event_ts", width_seconds),
+                             f"{out.traffic_path}/sink/{part}")
         finally:
             batch.unpersist()
     return sink
