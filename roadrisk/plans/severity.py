@@ -56,6 +56,8 @@ def street_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the street severity table and keep it for the session's rankings
     (cached, and registered as the ``street_severity`` view)."""
+    if spark.catalog.tableExists(SEVERITY_VIEW) and spark.catalog.isCached(SEVERITY_VIEW):
+        spark.catalog.uncacheTable(SEVERITY_VIEW)
     table = street_severity(spark, data_dir).cache()
     table.createOrReplaceTempView(SEVERITY_VIEW)
     return table
