@@ -98,14 +98,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def read_ping_topic(spark, bootstrap_servers: str, topic: str = "sensor-location-events",
-                    starting_offsets: str = "latest", options: dict | None = None):
+                    starting_offsets: str = "latest", max_offsets_per_trigger: int = 5_000_000,
+                    options: dict | None = None):
     """The ping topic as a record stream (Kafka source).
 
     Maps Kafka's ``partition, offset, timestamp, key, value`` to the record
-    columns the jobs read.  The Kafka connector must be on the classpath."""
+    columns the jobs read.  ``max_offsets_per_trigger`` bounds a micro-batch,
+    and with it the pings of one sensor that the state step holds at once.
+    The Kafka connector must be on the classpath."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(
