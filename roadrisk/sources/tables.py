@@ -52,18 +52,21 @@ def read_stream_folder(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
-def spread(df: DataFrame, min_fraction: float = 0.5) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than half the cluster's
+def spread(df: DataFrame, keys: tuple[str, ...] = (), min_fraction: float = 0.5) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than half the cluster's
     cores, so the costly per-row work after it (JSON parsing) uses them all.
 
-    A large table arrives in many splits and is returned untouched; only a
-    small table stored as one unsplittable file pays the small shuffle."""
+    With ``keys`` (a near-unique record key) the rows are hash-partitioned on
+    them, which needs no sort and lets a later de-duplication on the same key
+    reuse the partitioning.  A large table arrives in many splits and is
+    returned untouched; only a small table stored as one unsplittable file
+    pays the small shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores * min_fraction:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str = "sensor_pings") -> DataFrame:
     """The ping records, spread over the cores when stored in too few splits."""
-    return spread(read_table(spark, data_dir, name))
+    return spread(read_table(spark, data_dir, name), ("topic_partition", "log_offset"))

@@ -112,3 +112,14 @@ def test_event_laws(spark, sf001):
             assert inside.pop(e.sensor_id) == e.zone_id
     state = g.sensors_inside_by_zone(spark, sf001).agg(F.sum("sensors")).first()[0]
     assert state == len(inside)
+
+
+def test_chunked_audit_and_visits_match_sql(spark, odd):
+    from roadrisk.plans import geofence_sql as q
+
+    from .compare import assert_same_rows
+    from .conftest import duck
+    con = duck(odd)
+    assert_same_rows(g.ping_intake_audit(spark, odd, rows_per_chunk=40), con.sql(q.PING_INTAKE_AUDIT_SQL))
+    assert_same_rows(g.zone_visits(spark, odd, rows_per_chunk=40), con.sql(q.ZONE_VISITS_SQL))
+    assert_same_rows(g.geofence_events(spark, odd, rows_per_chunk=40), con.sql(q.GEOFENCE_EVENTS_SQL))
