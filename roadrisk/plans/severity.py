@@ -23,6 +23,8 @@ SOFT_SEVERITY_WEIGHTS = (30, 10, 3)
 
 STREET_KEYS = ["parish", "street"]
 SEVERITY_VIEW = "street_severity"
+# Session setting naming the folder the kept severity table was built from.
+SEVERITY_SOURCE_CONF = "roadrisk.street_severity.source"
 
 
 def accident_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,40 +62,51 @@ def street_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.catalog.uncacheTable(SEVERITY_VIEW)
     table = street_severity(spark, data_dir).cache()
     table.createOrReplaceTempView(SEVERITY_VIEW)
+    spark.conf.set(SEVERITY_SOURCE_CONF, data_dir)
     return table
 
 
+def kept_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The street severity table of ``data_dir``: the session's kept table
+    when ``street_severity_job`` built it from the same folder, else a fresh
+    plan."""
+    if (spark.conf.get(SEVERITY_SOURCE_CONF, None) == data_dir
+            and spark.catalog.tableExists(SEVERITY_VIEW)):
+        return spark.table(SEVERITY_VIEW)
+    return street_severity(spark, data_dir)
+
+
 def fatal_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Streets with a death, showing deaths, ranked by the severity index."""
-    s = street_severity(spark, data_dir).where(F.col("fatal") > 0)
+    s = kept_severity(spark, data_dir).where(F.col("fatal") > 0)
     return top_k(s, "severity", STREET_KEYS, k).select("parish", "street", "fatal")
 
 
 def top_casualty_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    s = street_severity(spark, data_dir)
+    s = kept_severity(spark, data_dir)
     return top_k(s, "casualties", STREET_KEYS, k).select("parish", "street", "casualties")
 
 
 def top_severity_streets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    s = street_severity(spark, data_dir)
+    s = kept_severity(spark, data_dir)
     return top_k(s, "severity", STREET_KEYS, k).select("parish", "street", "severity")
 
 
 def top_soft_severity_streets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    s = street_severity(spark, data_dir)
+    s = kept_severity(spark, data_dir)
     return top_k(s, "severity_soft", STREET_KEYS, k).select("parish", "street", "severity_soft")
 
 
 def severity_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten streets by the soft index, showing injuries and the main index."""
-    s = street_severity(spark, data_dir)
+    s = kept_severity(spark, data_dir)
     return top_k(s, "severity_soft", STREET_KEYS, k).select(
         "parish", "street", "slight", "serious", "fatal", "casualties", "severity")
 
 
 def parish_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street severity table rolled up to parishes."""
-    s = street_severity(spark, data_dir)
+    s = kept_severity(spark, data_dir)
     sums = [F.sum(c).alias(c) for c in ("unhurt", "slight", "serious", "fatal",
                                         "casualties", "severity", "severity_soft")]
     out = s.groupBy("parish").agg(F.count(F.lit(1)).alias("streets"), *sums)

@@ -116,6 +116,13 @@ def geofence_events_stream(records: DataFrame, zones: DataFrame, by: str = "cell
 TRAFFIC_SCHEMA = "stage string, window_start timestamp, n bigint, batch_id bigint"
 
 
+def _print_lines(rows) -> None:
+    # Console sink: each task prints its own events, so no batch is gathered
+    # in one place just to be printed.
+    for row in rows:
+        print(row["line"], flush=True)
+
+
 def _stage_counts(df: DataFrame, stage: str, ts: str, width_seconds: int) -> DataFrame:
     return (df.groupBy(window_start(F.col(ts), width_seconds).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n"))
@@ -154,9 +161,11 @@ def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor:
                 record.write.format("kafka").options(**topic_options).save()
             else:
                 write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
-            if console_rows:
-                for row in batch.select(event_line().alias("line")).limit(console_rows).collect():
-                    print(row["line"])
+            if console_rows != 0:
+                lines = batch.select(event_line().alias("line"))
+                if console_rows is not None:
+                    lines = lines.limit(console_rows)
+                lines.foreachPartition(_print_lines)
             write_batch_once(batch.where(F.col("type") == "ENTER")
                              .groupBy("zone_id", window_start(F.col("event_ts"), HOUR)
                                       .alias("hour_start"), "sensor_id")
@@ -172,7 +181,7 @@ def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor:
 def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None,
                           by: str = "cell", topic_options: dict | None = None,
-                          key_by_sensor: bool = True, console_rows: int = 20,
+                          key_by_sensor: bool = True, console_rows: int | None = None,
                           query_name: str = "geofence", clock: str = "ping",
                           on_invalid: str = "quarantine",
                           traffic_width_seconds: int = 60) -> GeofenceStream:
@@ -182,7 +191,9 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     ``{"availableNow": True}`` to drain what has arrived and stop, or
     ``{"processingTime": "5 seconds"}`` for a live job.  ``topic_options``
     are Kafka sink options (``kafka.bootstrap.servers``, ``topic``); without
-    them events go to a folder of JSON lines.  ``clock='ping'`` stamps an
+    them events go to a folder of JSON lines.  ``console_rows`` limits the
+    lines printed per micro-batch (``None`` prints every event, 0 none).
+    ``clock='ping'`` stamps an
     event with its ping's creation time (reproducible); ``'processing'``
     with the time its micro-batch is written.  ``on_invalid`` is
     ``'quarantine'`` (set invalid records aside) or ``'fail'``.

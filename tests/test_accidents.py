@@ -63,3 +63,10 @@ def test_matches_sql(spark, request, folder, job, sql):
 def test_matches_sql_in_order(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir).sql(sql), ordered=True)
+
+
+def test_rankings_read_the_kept_table(spark, sf001):
+    s.street_severity_job(spark, sf001)
+    plan = s.severity_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "InMemoryRelation" in plan
+    assert_same_rows(s.severity_report(spark, sf001), duck(sf001).sql(qs.SEVERITY_REPORT_SQL), ordered=True)
