@@ -4,11 +4,11 @@ A record carries ``topic_partition``, ``log_offset``, ``created_ts``,
 ``record_key`` and a JSON ``payload``
 ``{"sensorId": "<id>", "latitude": <number>, "longitude": <number>}``.
 
-The payload is parsed once with ``from_json`` into VARIANT fields, which keeps
-the JSON type of each field: ``sensorId`` must be a JSON string, the
-coordinates JSON numbers or strings holding a decimal number.  NaN tokens are
-accepted by the parser and then rejected as non-finite.  Unknown fields are
-ignored.  Everything runs in the JVM as one projection, before any shuffle.
+The payload is parsed with ``from_json``: ``sensorId`` must be a JSON string
+(read as VARIANT to check its type), the coordinates JSON numbers or strings
+holding a decimal number.  NaN tokens are accepted by the parser and then
+rejected as non-finite.  Unknown fields are ignored.  Everything runs in the
+JVM as projections, before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import grid_cell, valid_position
+from ..functions.geo import grid_cell, is_finite, valid_position
 
-# The fields a ping payload declares; each is read as VARIANT to keep its type.
-PAYLOAD_SCHEMA = "sensorId variant, latitude variant, longitude variant"
+# The fields a ping payload declares.  The fast parse reads the coordinates as
+# doubles (a finite double can only come from a JSON number); ``sensorId`` is
+# a VARIANT so its JSON type can be checked.  The few records whose
+# coordinates are not plain finite numbers are parsed again with VARIANT
+# coordinates to tell quoted numbers from other values.
+PAYLOAD_SCHEMA = "sensorId variant, latitude double, longitude double"
+COORDINATES_SCHEMA = "latitude variant, longitude variant"
 
 RECORD_SCHEMA = ("topic_partition int, log_offset bigint, created_ts timestamp, "
                  "record_key string, payload string")
@@ -49,6 +54,12 @@ def decode_pings(records: DataFrame) -> DataFrame:
     """
     is_object = F.ltrim(F.col("payload")).startswith("{")
     parsed = F.when(is_object, F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
+
+    def coordinate(name: str):
+        fast = F.col(f"_j.{name}")
+        slow = _json_number(F.from_json(F.col("payload"), COORDINATES_SCHEMA)[name])
+        return F.when(is_finite(fast), fast).when(is_object, slow)
+
     # ``inline`` of a one-element array is a barrier for filter push-down:
     # without it a later filter on ``valid`` would have the optimizer copy the
     # JSON parse into every place the decoded fields are used.
@@ -56,8 +67,8 @@ def decode_pings(records: DataFrame) -> DataFrame:
                .select("*", F.inline(F.array(F.struct(parsed.alias("_j")))))
                .select("*", F.inline(F.array(F.struct(
                    _json_string(F.col("_j.sensorId")).alias("sensor_id"),
-                   _json_number(F.col("_j.latitude")).alias("latitude"),
-                   _json_number(F.col("_j.longitude")).alias("longitude")))))
+                   coordinate("latitude").alias("latitude"),
+                   coordinate("longitude").alias("longitude")))))
                .drop("_j"))
     position_ok = valid_position(F.col("latitude"), F.col("longitude"))
     reason = (F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == ""), "empty payload")
