@@ -33,14 +33,19 @@ BROADCAST_LIMIT = 100_000
 
 def with_chunks(df: DataFrame, key: str, chunk_by: str,
                 rows_per_chunk: int = ROWS_PER_CHUNK,
-                broadcast_limit: int = BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
+                broadcast_limit: int = BROADCAST_LIMIT,
+                known_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``chunk`` (int) and ``hot`` (bool); also say whether the per-chunk
     tables of the hot keys are small enough to broadcast.
 
     ``chunk`` is 0 for ordinary keys; for hot keys it buckets the range of
     ``chunk_by`` into about ``rows / rows_per_chunk`` equal spans, so it never
-    decreases as ``chunk_by`` grows.
+    decreases as ``chunk_by`` grows.  When ``known_rows`` (the row count of
+    ``df``) is at most ``rows_per_chunk`` no key can be hot and the counting
+    job is skipped.
     """
+    if known_rows is not None and known_rows <= rows_per_chunk:
+        return df.withColumn("chunk", F.lit(0)).withColumn("hot", F.lit(False)), True
     hot = (df.groupBy(key)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(chunk_by).alias("_lo"),
                 F.max(chunk_by).alias("_hi"))
@@ -71,7 +76,8 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
               direction: int = -1, prefix: str | None = None,
               chunk_by: str | None = None,
               rows_per_chunk: int = ROWS_PER_CHUNK,
-              broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+              broadcast_limit: int = BROADCAST_LIMIT,
+              known_rows: int | None = None) -> DataFrame:
     """Add ``<prefix><value>`` columns holding the values of the previous
     (``direction=-1``) or next (``direction=+1``) row of the same key in
     ``order``; NULL where there is none.  Also adds ``<prefix>exists``.
@@ -82,7 +88,8 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
     if direction not in (-1, 1):
         raise ValueError("direction is -1 (previous row) or +1 (next row)")
     prefix = prefix or ("prev_" if direction < 0 else "next_")
-    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit)
+    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit,
+                                 known_rows)
     w = Window.partitionBy(key, "chunk").orderBy(*order)
     shift = F.lag if direction < 0 else F.lead
     packed = F.struct(*[F.col(v).alias(v) for v in values])
@@ -107,10 +114,12 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
 def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str,
                        alias: str, chunk_by: str | None = None,
                        rows_per_chunk: int = ROWS_PER_CHUNK,
-                       broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+                       broadcast_limit: int = BROADCAST_LIMIT,
+                       known_rows: int | None = None) -> DataFrame:
     """Add ``alias``: the largest ``value`` among earlier rows of the same key
     in ``order`` (NULL for the first row)."""
-    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit)
+    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit,
+                                 known_rows)
     w = (Window.partitionBy(key, "chunk").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, -1))
     x = chunked.withColumn("_in", F.max(value).over(w))

@@ -20,12 +20,14 @@ EVENT_COLUMNS = ("sensor_id", "seq", "ordinal", "event_ts", "type", "zone_id")
 
 def with_previous_zone(tagged: DataFrame, key: str = "sensor_id",
                        rows_per_chunk: int = ROWS_PER_CHUNK,
-                       broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+                       broadcast_limit: int = BROADCAST_LIMIT,
+                       known_rows: int | None = None) -> DataFrame:
     """Add ``prev_zone`` (the zone of the key's previous ping, NULL before the
     first) and ``is_copy`` (the row repeats the previous record's
     ``(seq, part)``, as a redelivered record does)."""
     x = neighbour(tagged, key, ["seq", "part"], ["zone", "seq", "part"], -1,
-                  rows_per_chunk=rows_per_chunk, broadcast_limit=broadcast_limit)
+                  rows_per_chunk=rows_per_chunk, broadcast_limit=broadcast_limit,
+                  known_rows=known_rows)
     is_copy = F.coalesce((F.col("prev_seq") == F.col("seq"))
                          & (F.col("prev_part") == F.col("part")), F.lit(False))
     return x.withColumn("is_copy", is_copy).drop("prev_seq", "prev_part", "prev_exists")

@@ -20,7 +20,7 @@ from ..sources.sinks import event_json, event_line
 from ..sources.tables import read_records, read_table
 from ..sources.zones import BROADCAST_ZONE_ROWS, invalid_zone_lines, zone_keys
 from ..sources.zones import zone_table as build_zone_table
-from .staging import stage_table
+from .staging import stage_table, stage_table_counted
 
 TAGGED_COLUMNS = ("sensor_id", "seq", "part", "event_ts", "latitude", "longitude",
                   "cell", "cluster_id", "in_zone", "zone")
@@ -47,6 +47,11 @@ def tag_zones(pings: DataFrame, zones: DataFrame, by: str = "cell") -> DataFrame
 
 def tagged_pings(spark: SparkSession, data_dir: str, by: str = "cell",
                  stage: bool = True, dedupe: bool = True) -> DataFrame:
+    return _tagged(spark, data_dir, by, stage, dedupe)[0]
+
+
+def _tagged(spark: SparkSession, data_dir: str, by: str = "cell",
+            stage: bool = True, dedupe: bool = True) -> tuple[DataFrame, int | None]:
     """Valid pings with cell and zone, staged as a narrow table.
 
     With ``dedupe`` the redelivered copies are removed here (a shuffle on
@@ -57,7 +62,7 @@ def tagged_pings(spark: SparkSession, data_dir: str, by: str = "cell",
     if dedupe:
         pings = pings.dropDuplicates(["part", "seq"])
     tagged = tag_zones(pings, load_zone_table(spark, data_dir), by).select(*TAGGED_COLUMNS)
-    return stage_table(spark, tagged, "tagged-pings") if stage else tagged
+    return stage_table_counted(spark, tagged, "tagged-pings") if stage else (tagged, None)
 
 
 def ping_history(spark: SparkSession, data_dir: str, by: str = "cell",
@@ -67,8 +72,8 @@ def ping_history(spark: SparkSession, data_dir: str, by: str = "cell",
     ``is_copy`` marking redelivered copies (identical rows, which the
     per-sensor order puts next to each other).  Copies never emit events;
     counts of pings skip them."""
-    return with_previous_zone(tagged_pings(spark, data_dir, by, dedupe=False), "sensor_id",
-                              rows_per_chunk, broadcast_limit)
+    tagged, rows = _tagged(spark, data_dir, by, dedupe=False)
+    return with_previous_zone(tagged, "sensor_id", rows_per_chunk, broadcast_limit, rows)
 
 
 # ---------------------------------------------------------------- decoding
@@ -207,10 +212,10 @@ def zone_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_visits(spark: SparkSession, data_dir: str,
                 rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Each ENTER paired with the sensor's next event (the LEFT of that zone)."""
-    ev = stage_table(spark, geofence_events(spark, data_dir, rows_per_chunk=rows_per_chunk),
-                     "events")
+    ev, rows = stage_table_counted(
+        spark, geofence_events(spark, data_dir, rows_per_chunk=rows_per_chunk), "events")
     nxt = neighbour(ev, "sensor_id", ["seq", "ordinal"], ["seq", "event_ts"], +1,
-                    rows_per_chunk=rows_per_chunk)
+                    rows_per_chunk=rows_per_chunk, known_rows=rows)
     enters = nxt.where(F.col("type") == "ENTER")
     dwell = (F.unix_micros(F.col("next_event_ts")) - F.unix_micros(F.col("event_ts"))) / 1e6
     return enters.select(
@@ -247,10 +252,11 @@ def ping_intake_audit(spark: SparkSession, data_dir: str,
     """Per topic partition: records, distinct records, redeliveries, invalid
     payloads and late records (created before something already received)."""
     totals = read_table(spark, data_dir, "sensor_pings").groupBy("topic_partition").agg(F.count(F.lit(1)).alias("records"))
-    distinct = stage_table(spark, decode_pings(read_records(spark, data_dir))
-                           .select("topic_partition", "log_offset", "created_ts", "valid")
-                           .dropDuplicates(["topic_partition", "log_offset"]), "distinct-records")
-    seen = running_before(distinct, rows_per_chunk)
+    distinct, rows = stage_table_counted(
+        spark, decode_pings(read_records(spark, data_dir))
+        .select("topic_partition", "log_offset", "created_ts", "valid")
+        .dropDuplicates(["topic_partition", "log_offset"]), "distinct-records")
+    seen = running_before(distinct, rows_per_chunk, rows)
     per_part = seen.groupBy("topic_partition").agg(
         F.count(F.lit(1)).alias("distinct_records"),
         F.count_if(~F.col("valid")).alias("invalid"),
@@ -261,11 +267,12 @@ def ping_intake_audit(spark: SparkSession, data_dir: str,
                     "invalid", "late"))
 
 
-def running_before(distinct: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def running_before(distinct: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK,
+                   known_rows: int | None = None) -> DataFrame:
     """Add ``max_before``: the latest creation time among the partition's
     records with a lower offset."""
     return running_max_before(distinct, "topic_partition", ["log_offset"], "created_ts",
-                              "max_before", rows_per_chunk=rows_per_chunk)
+                              "max_before", rows_per_chunk=rows_per_chunk, known_rows=known_rows)
 
 
 # ---------------------------------------------------------------- traffic
