@@ -30,6 +30,7 @@ def cell_parts(cell: Column) -> tuple[Column, Column]:
 
 
 def is_finite(c: Column) -> Column:
+    """Not NULL, not NaN and not infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def count_by(df: DataFrame, keys: Sequence[str], alias: str = "n") -> DataFrame:
+    """Rows per group of ``keys`` (a partial aggregate)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
@@ -24,6 +25,7 @@ def ranking(measure: str, keys: Sequence[str]) -> list[Column]:
 
 
 def top_k(df: DataFrame, measure: str, keys: Sequence[str], k: int | None) -> DataFrame:
+    """Rows ranked by ``measure`` descending then ``keys``; the first ``k`` (all when ``k`` is None)."""
     ordered = df.orderBy(*ranking(measure, keys))
     return ordered.limit(k) if k is not None else ordered
 

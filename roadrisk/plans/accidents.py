@@ -26,12 +26,14 @@ DRILLDOWN_STREET = "Rua do Moinho Alto"
 
 
 def merged_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the three accident feeds in the shared columns (lazy plan)."""
     return merge_accidents(read_table(spark, data_dir, "accident_reports"),
                            read_table(spark, data_dir, "serious_crashes"),
                            read_table(spark, data_dir, "rescue_callouts"))
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged feeds with cleaned street names and without ``nature`` (lazy plan)."""
     return clean_accidents(merged_accidents(spark, data_dir))
 
 
@@ -96,10 +98,12 @@ def merged_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- register reports
 
 def accident_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of national accident records, repeated rows counted each time."""
     return read_table(spark, data_dir, "accident_reports").agg(F.count(F.lit(1)).alias("n"))
 
 
 def accidents_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National records per kind of accident (NULL is its own group)."""
     return count_by(read_table(spark, data_dir, "accident_reports"), ["nature"])
 
 
@@ -123,11 +127,13 @@ def top_street_share(spark: SparkSession, data_dir: str, k: int = 23,
 
 
 def road_layout_single(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National records per first road-layout attribute, most common first."""
     counts = count_by(read_table(spark, data_dir, "accident_reports"), ["layout_1"])
     return top_k(counts, "n", ["layout_1"], None)
 
 
 def road_layout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National records per pair of the first two layout attributes, most common first."""
     counts = count_by(read_table(spark, data_dir, "accident_reports"), ["layout_1", "layout_2"])
     return top_k(counts, "n", ["layout_1", "layout_2"], None)
 
@@ -143,6 +149,7 @@ def shoulder_layouts(spark: SparkSession, data_dir: str, shoulders=SHOULDERS,
 
 
 def passenger_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per injury state thirty days on, orphans and repeats included."""
     return count_by(read_table(spark, data_dir, "accident_passengers"), ["injury"])
 
 
@@ -155,6 +162,7 @@ def driver_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers per vehicle category, most common first."""
     counts = count_by(read_table(spark, data_dir, "accident_drivers"), ["vehicle_category"])
     return top_k(counts, "n", ["vehicle_category"], None)
 
@@ -173,15 +181,18 @@ def driver_age_quantiles_approx(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- cleaned-table reports
 
 def top_parishes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` parishes with the most rows in the cleaned, merged table."""
     return top_k(count_by(clean_table(spark, data_dir), ["parish"]), "n", ["parish"], k)
 
 
 def top_streets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` cleaned street names with the most accidents, across parishes."""
     c = clean_table(spark, data_dir).where(F.col("street").isNotNull())
     return top_k(count_by(c, ["street"]), "n", ["street"], k)
 
 
 def top_parish_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` parish and cleaned-street pairs with the most accidents."""
     c = clean_table(spark, data_dir).where(F.col("street").isNotNull())
     return top_k(count_by(c, ["parish", "street"]), "n", ["parish", "street"], k)
 
@@ -194,12 +205,14 @@ def street_drilldown(spark: SparkSession, data_dir: str,
 
 
 def accidents_by_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per half-hour slot of the day ('HH:00:00' / 'HH:30:00'), all dates."""
     c = clean_table(spark, data_dir).where(F.col("occurred_at").isNotNull())
     return (c.groupBy(half_hour_label(F.col("occurred_at")).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("total")).orderBy("bucket"))
 
 
 def accidents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per hour of the day (0-23), all dates."""
     c = clean_table(spark, data_dir).where(F.col("occurred_at").isNotNull())
     return (c.groupBy(F.hour("occurred_at").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("total")).orderBy("bucket"))

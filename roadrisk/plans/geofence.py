@@ -29,6 +29,7 @@ TAGGED_COLUMNS = ("sensor_id", "seq", "part", "event_ts", "latitude", "longitude
 # ---------------------------------------------------------------- building blocks
 
 def load_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone table (``cell, cluster_id``) of the folder's zone file."""
     return build_zone_table(read_table(spark, data_dir, "zone_lines"))
 
 
@@ -47,16 +48,17 @@ def tag_zones(pings: DataFrame, zones: DataFrame, by: str = "cell") -> DataFrame
 
 def tagged_pings(spark: SparkSession, data_dir: str, by: str = "cell",
                  stage: bool = True, dedupe: bool = True) -> DataFrame:
-    return _tagged(spark, data_dir, by, stage, dedupe)[0]
-
-
-def _tagged(spark: SparkSession, data_dir: str, by: str = "cell",
-            stage: bool = True, dedupe: bool = True) -> tuple[DataFrame, int | None]:
     """Valid pings with cell and zone, staged as a narrow table.
 
     With ``dedupe`` the redelivered copies are removed here (a shuffle on
     ``(part, seq)``); without it they stay, for steps that order each
     sensor's pings anyway and mark the copies there for free."""
+    return _tagged(spark, data_dir, by, stage, dedupe)[0]
+
+
+def _tagged(spark: SparkSession, data_dir: str, by: str = "cell",
+            stage: bool = True, dedupe: bool = True) -> tuple[DataFrame, int | None]:
+    """``tagged_pings`` and, when staged, its row count."""
     records = read_records(spark, data_dir)
     pings = valid_pings(records)
     if dedupe:

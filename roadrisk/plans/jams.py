@@ -32,6 +32,7 @@ LINE_SCHEMA = "array<struct<x: double, y: double>>"
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in metres between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
@@ -78,6 +79,7 @@ def accident_points(reports: DataFrame) -> DataFrame:
 
 def match_accidents_to_jams(accidents: DataFrame, points: DataFrame, radius_m: float = 300.0,
                             window_minutes: float = 60.0) -> DataFrame:
+    """Accident and jam pairs within ``radius_m`` and ``window_minutes``, one row per accident record and jam."""
     window_s = window_minutes * 60.0
     pts = points.select(
         "*", F.unix_micros("pub_ts").alias("_t"),

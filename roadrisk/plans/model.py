@@ -44,6 +44,7 @@ def accident_examples(reports: DataFrame, drivers: DataFrame, passengers: DataFr
 
 
 def factor_pipeline(reg_param: float = 0.01) -> Pipeline:
+    """Indexing, one-hot encoding, assembly and logistic regression, as one pipeline."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     hot = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")

@@ -37,11 +37,13 @@ def accident_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_index(fatal, serious, slight, weights=SEVERITY_WEIGHTS):
+    """Weighted index ``wf*fatal + ws*serious + wl*slight`` as a long."""
     wf, ws, wl = weights
     return (F.lit(wf) * fatal + F.lit(ws) * serious + F.lit(wl) * slight).cast("long")
 
 
 def street_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casualties per parish and raw street with the two severity indexes (lazy plan)."""
     per_accident = accident_casualties(spark, data_dir)
     s = per_accident.groupBy(*STREET_KEYS).agg(
         F.sum("driver_unhurt").alias("unhurt"),
@@ -83,16 +85,19 @@ def fatal_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_casualty_streets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` parish and street groups with the most casualties."""
     s = kept_severity(spark, data_dir)
     return top_k(s, "casualties", STREET_KEYS, k).select("parish", "street", "casualties")
 
 
 def top_severity_streets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` parish and street groups with the highest severity index."""
     s = kept_severity(spark, data_dir)
     return top_k(s, "severity", STREET_KEYS, k).select("parish", "street", "severity")
 
 
 def top_soft_severity_streets(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` groups with the highest soft index, which weighs deaths less."""
     s = kept_severity(spark, data_dir)
     return top_k(s, "severity_soft", STREET_KEYS, k).select("parish", "street", "severity_soft")
 

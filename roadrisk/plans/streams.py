@@ -20,6 +20,7 @@ from ..streaming.geofence_job import (read_events, read_hourly_entries,
 
 
 def run_geofence_stream(spark: SparkSession, data_dir: str, console_rows: int | None = None):
+    """Stream the folder's ping table through the geofence job until drained; return its handle."""
     work = run_dir(spark, "geofence-stream")
     records = read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA)
     zones = zone_table(read_table(spark, data_dir, "zone_lines"))

@@ -31,6 +31,7 @@ def callout_position(position: F.Column, lon_index: int = 0, lat_index: int = 1)
 
 
 def conform_reports(reports: DataFrame) -> DataFrame:
+    """The national register in the shared columns; colon-separated dates."""
     return reports.select(
         F.lit("accident_reports").alias("source"),
         parse_datetime(F.col("occurred_raw"), ":").alias("occurred_at"),
@@ -38,6 +39,7 @@ def conform_reports(reports: DataFrame) -> DataFrame:
 
 
 def conform_serious(serious: DataFrame) -> DataFrame:
+    """The serious-crash list in the shared columns, text repaired; no coordinates."""
     return serious.select(
         F.lit("serious_crashes").alias("source"),
         parse_datetime(F.col("occurred_raw"), ":").alias("occurred_at"),
@@ -49,6 +51,7 @@ def conform_serious(serious: DataFrame) -> DataFrame:
 
 
 def conform_callouts(callouts: DataFrame) -> DataFrame:
+    """Fire-brigade callouts in the shared columns; dashed dates, position from the JSON point."""
     lon, lat = callout_position(F.col("position"))
     return callouts.select(
         F.lit("rescue_callouts").alias("source"),

@@ -56,6 +56,7 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def table_of(path: str, tables=tuple(SOURCE_SCHEMAS)) -> str | None:
+    """The known table a file belongs to: the longest table name its file name starts with."""
     name = os.path.basename(path).lower()
     matches = [t for t in tables if name.startswith(t)]
     return max(matches, key=len) if matches else None
@@ -108,6 +109,7 @@ CSV_NULL_MARKER = "\u0000"
 
 
 def read_csvs(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """CSV files with a header, read in one scan with the declared schema."""
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
             .schema(schema).csv(paths))

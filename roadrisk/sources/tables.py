@@ -19,6 +19,7 @@ TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` is stored in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

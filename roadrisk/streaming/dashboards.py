@@ -33,6 +33,7 @@ def minute_partials(records: DataFrame, lg_config_k: int = 12) -> DataFrame:
 
 def start_active_sensors_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
                                 trigger: dict | None = None, query_name: str = "active_sensors"):
+    """Start the per-minute dashboard stream; each batch writes its partial rows once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(minute_partials(batch), f"{out_dir}/batch_id={batch_id}")
 
@@ -42,6 +43,7 @@ def start_active_sensors_stream(records: DataFrame, out_dir: str, checkpoint_dir
 
 
 def read_active_sensors(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Estimated distinct sensors and exact valid pings per minute, merged from the partials."""
     parts = spark.read.schema(PARTIAL_SCHEMA).option("basePath", out_dir).parquet(out_dir)
     return parts.groupBy("minute_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"),

@@ -259,5 +259,6 @@ def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,
 
 
 def read_quarantine(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
+    """The quarantined records, each record once."""
     return spark.read.parquet(handle.quarantine_path).dropDuplicates(
         ["topic_partition", "log_offset"])
