@@ -14,7 +14,7 @@ rec AS (
          any_value(record_key) AS record_key, any_value(payload) AS payload
   FROM sensor_pings GROUP BY topic_partition, log_offset),
 pj AS (
-  SELECT *, CASE WHEN ltrim(payload) LIKE '{%'
+  SELECT *, CASE WHEN regexp_matches(payload, '^\s*\{')
                  THEN try_cast(regexp_replace(payload, ':(\s*)NaN', ':\1"~NaN~"', 'g') AS JSON) END AS j
   FROM rec),
 pf AS (

@@ -52,7 +52,7 @@ def decode_pings(records: DataFrame) -> DataFrame:
     ``sensorId`` string and finite coordinates in range.  ``reason`` says why
     an invalid record was rejected (NULL for valid ones).
     """
-    is_object = F.ltrim(F.col("payload")).startswith("{")
+    is_object = F.col("payload").rlike(r"^\s*\{")
     parsed = F.when(is_object, F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
 
     def coordinate(name: str):

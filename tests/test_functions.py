@@ -86,3 +86,22 @@ def test_zone_lines(spark):
 def test_repair_can_keep_text_it_cannot_repair(spark):
     got = _one(spark, [a for a, _ in REPAIR], lambda c: repair_latin1_utf8(c, "keep"))
     assert got == [b if b is not None else a for a, b in REPAIR]
+
+
+def test_ping_payload_shapes(spark):
+    from roadrisk.sources.pings import decode_pings
+    # Made-up payloads: leading white space, quoted numbers, wrong types, junk.
+    payloads = ['\n {"sensorId": "7", "latitude": 40.1, "longitude": -8.4}',
+                '{"sensorId":"7","latitude":"40.1","longitude":"-8.4"}',
+                '{"sensorId":7,"latitude":40.1,"longitude":-8.4}',
+                '{"sensorId":"","latitude":40.1,"longitude":-8.4}',
+                '{"sensorId":"7","latitude":true,"longitude":-8.4}',
+                '{"sensorId":"7","latitude":91,"longitude":-8.4}',
+                '{"sensorId":"7","latitude":0,"longitude":0,"extra":{"a":[1,2]}}',
+                '{"sensorId":"7","latitude":40.1', '', '[1,2]', None]
+    df = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    got = [(r.sensor_id, r.latitude, r.longitude, r.valid) for r in decode_pings(df).collect()]
+    assert got == [("7", 40.1, -8.4, True), ("7", 40.1, -8.4, True), (None, 40.1, -8.4, False),
+                   ("", 40.1, -8.4, False), ("7", None, -8.4, False), ("7", 91.0, -8.4, False),
+                   ("7", 0.0, 0.0, True), (None, None, None, False), (None, None, None, False),
+                   (None, None, None, False), (None, None, None, False)]
