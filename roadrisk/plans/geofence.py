@@ -226,6 +226,25 @@ def zone_visits(spark: SparkSession, data_dir: str,
         F.col("next_event_ts").alias("leave_ts"), dwell.alias("dwell_seconds"))
 
 
+def zone_dwell_by_cluster(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per zone cluster: closed visits (an ENTER with its LEFT), visits still
+    open, and the approximate quartiles and median of dwell time in seconds,
+    for sizing how long vehicles stay in each zone area."""
+    visits = zone_visits(spark, data_dir)
+    zones = load_zone_table(spark, data_dir)
+    if zones.count() <= BROADCAST_ZONE_ROWS:
+        zones = F.broadcast(zones)
+    rows = visits.join(zones.withColumnRenamed("cell", "zone_id"), "zone_id")
+    q = F.percentile_approx("dwell_seconds", [0.25, 0.5, 0.75], accuracy)
+    out = rows.groupBy("cluster_id").agg(
+        F.count("dwell_seconds").alias("visits"),
+        F.count_if(F.col("dwell_seconds").isNull()).alias("open_visits"),
+        q.alias("q"))
+    return out.select("cluster_id", "visits", "open_visits",
+                      F.col("q")[0].alias("dwell_q25"), F.col("q")[1].alias("dwell_median"),
+                      F.col("q")[2].alias("dwell_q75"))
+
+
 def distinct_zone_visitors_approx(spark: SparkSession, data_dir: str,
                                   lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct sensors entering each zone, from mergeable HLL

@@ -43,3 +43,25 @@ def test_busiest_cells(spark, request, folder):
     twentieth = exact[min(20, len(exact)) - 1][1]
     must = {c for c, n in exact if n > twentieth + 0.002 * total}
     assert must <= {c for c, _ in got}
+
+
+def test_zone_dwell_quartiles(spark, sf001):
+    con = duck(sf001)
+    rows = con.sql(q.ZONE_VISITS_SQL).fetchall()
+    zones = dict(con.sql(q.ZONE_TABLE_SQL).fetchall())
+    by = {}
+    for r in rows:
+        by.setdefault(zones[r[2]], []).append(r[6])
+    got = {r.cluster_id: r for r in g.zone_dwell_by_cluster(spark, sf001).collect()}
+    assert got.keys() == by.keys()
+    for cluster, dwell in by.items():
+        closed = sorted(d for d in dwell if d is not None)
+        r = got[cluster]
+        assert (r.visits, r.open_visits) == (len(closed), len(dwell) - len(closed))
+        for p, value in ((0.25, r.dwell_q25), (0.5, r.dwell_median), (0.75, r.dwell_q75)):
+            if not closed:
+                assert value is None
+                continue
+            target = math.ceil(p * len(closed))
+            ranks = [i + 1 for i, d in enumerate(closed) if abs(d - value) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(closed) + 1
