@@ -8,19 +8,18 @@ executor re-reads the table instead of re-parsing the raw records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_dir
 
 
 def stage_table_counted(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Write ``df`` under a fresh folder of the shared work folder and read it
-    back; also return its row count, observed while writing (no extra job)."""
+    back; also return its row count (a scan that reads no columns)."""
     path = run_dir(spark, name)
-    seen = Observation(f"{name}-rows")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), int(seen.get["rows"])
+    df.write.mode("errorifexists").parquet(path)
+    staged = spark.read.parquet(path)
+    return staged, staged.count()
 
 
 def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
