@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import is_finite
+from ..functions.text import clean_street
 from ..functions.times import ntz_epoch_seconds, parse_datetime
 from ..sources.tables import read_table
 
@@ -116,3 +117,52 @@ def accident_jam_match(spark: SparkSession, data_dir: str, radius_m: float = 300
     return match_accidents_to_jams(accident_points(read_table(spark, data_dir, "accident_reports")),
                                    jam_points(read_table(spark, data_dir, "traffic_jams")),
                                    radius_m, window_minutes)
+
+
+def street_key(c: Column) -> Column:
+    """Street names compared across sources: cleaned, trimmed, lower case."""
+    return F.lower(clean_street(c))
+
+
+def jam_delay_around_accidents(spark: SparkSession, data_dir: str,
+                               window_minutes: float = 60.0) -> DataFrame:
+    """Per timed national record with a street, the jam snapshots on the same
+    street in the ``window_minutes`` before and after it: how many, their
+    mean known delay (``delay_s`` of -1 is unknown) and their longest length.
+
+    Snapshots and accidents meet on ``(street, time slot)`` with each accident
+    probing its slot and the two next to it, so a busy street never pairs all
+    of its accidents with all of its snapshots."""
+    window_us = int(window_minutes * 60e6)
+    reports = read_table(spark, data_dir, "accident_reports")
+    acc = (reports.select("accident_id", "street",
+                          parse_datetime(F.col("occurred_raw"), ":").alias("occurred_at"))
+           .where(F.col("occurred_at").isNotNull() & F.col("street").isNotNull())
+           .withColumn("skey", street_key(F.col("street")))
+           .withColumn("_ta", (ntz_epoch_seconds(F.col("occurred_at")) * 1e6).cast("long"))
+           .distinct())
+    jams = (read_table(spark, data_dir, "traffic_jams").dropDuplicates(["jam_uuid", "pub_ts"])
+            .where(F.col("street").isNotNull())
+            .select(street_key(F.col("street")).alias("skey"), F.unix_micros("pub_ts").alias("_t"),
+                    "delay_s", "length_m")
+            .withColumn("slot", F.floor(F.col("_t") / F.lit(window_us))))
+    probes = (acc.withColumn("_s0", F.floor(F.col("_ta") / F.lit(window_us)))
+              .select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_d"))
+              .withColumn("slot", F.col("_s0") + F.col("_d")))
+    near = (probes.join(jams, ["skey", "slot"])
+            .where(F.abs(F.col("_t") - F.col("_ta")) <= F.lit(window_us)))
+    before = F.col("_t") < F.col("_ta")
+    known = F.col("delay_s") >= 0
+    keys = ["accident_id", "occurred_at", "street"]
+    stats = near.groupBy(*keys).agg(
+        F.count_if(before).alias("jams_before"),
+        F.avg(F.when(before & known, F.col("delay_s"))).alias("mean_delay_before_s"),
+        F.max(F.when(before, F.col("length_m"))).alias("max_length_before_m"),
+        F.count_if(~before).alias("jams_after"),
+        F.avg(F.when(~before & known, F.col("delay_s"))).alias("mean_delay_after_s"),
+        F.max(F.when(~before, F.col("length_m"))).alias("max_length_after_m"))
+    out = acc.select(*keys).join(stats, keys, "left")
+    return out.select(*keys, F.coalesce("jams_before", F.lit(0)).alias("jams_before"),
+                      "mean_delay_before_s", "max_length_before_m",
+                      F.coalesce("jams_after", F.lit(0)).alias("jams_after"),
+                      "mean_delay_after_s", "max_length_after_m")
