@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..plans.geofence import window_start
 from ..sources.pings import decode_pings
-from ..sources.sinks import write_batch_once
+from ..sources.sinks import path_exists, write_batch_once
 
 MINUTE = 60
 PARTIAL_SCHEMA = "minute_start timestamp, pings bigint, sketch binary, batch_id bigint"
@@ -44,7 +44,10 @@ def start_active_sensors_stream(records: DataFrame, out_dir: str, checkpoint_dir
 
 def read_active_sensors(spark: SparkSession, out_dir: str) -> DataFrame:
     """Estimated distinct sensors and exact valid pings per minute, merged from the partials."""
-    parts = spark.read.schema(PARTIAL_SCHEMA).option("basePath", out_dir).parquet(out_dir)
+    if path_exists(spark, out_dir):
+        parts = spark.read.schema(PARTIAL_SCHEMA).option("basePath", out_dir).parquet(out_dir)
+    else:
+        parts = spark.createDataFrame([], PARTIAL_SCHEMA)
     return parts.groupBy("minute_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"),
         F.sum("pings").alias("pings"))

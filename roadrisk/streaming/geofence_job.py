@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.geo import grid_cell
 from ..plans.geofence import window_start
 from ..sources.pings import decode_pings
-from ..sources.sinks import event_json, event_line, write_batch_once
+from ..sources.sinks import event_json, event_line, path_exists, write_batch_once
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
 from .state import EVENT_SCHEMA, STATE_SCHEMA, geofence_step
 
@@ -230,18 +230,22 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     return handle
 
 
+def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Per-batch output folders under ``path`` (none yet gives no rows)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def read_events(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
     """The events written so far (each batch once)."""
-    return (spark.read.schema(EVENT_SCHEMA + ", batch_id bigint")
-            .option("basePath", handle.events_path).parquet(handle.events_path)
-            .drop("batch_id"))
+    return _read_parts(spark, handle.events_path, EVENT_SCHEMA + ", batch_id bigint").drop("batch_id")
 
 
 def read_hourly_entries(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
     """Zone entries per zone and hour, merged from the per-batch partial counts."""
-    parts = (spark.read.schema("zone_id string, hour_start timestamp, sensor_id string, "
-                               "entries bigint, batch_id bigint")
-             .option("basePath", handle.hourly_path).parquet(handle.hourly_path))
+    parts = _read_parts(spark, handle.hourly_path, "zone_id string, hour_start timestamp, "
+                        "sensor_id string, entries bigint, batch_id bigint")
     return parts.groupBy("zone_id", "hour_start").agg(
         F.sum("entries").alias("entries"), F.count_distinct("sensor_id").alias("sensors"))
 
@@ -251,8 +255,7 @@ def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,
     """Records per second at the source, the geofence step and the sink, per
     window, merged from the per-batch counts (every record counts, however
     late it arrived)."""
-    parts = [spark.read.schema(TRAFFIC_SCHEMA).option("basePath", f"{handle.traffic_path}/{k}")
-             .parquet(f"{handle.traffic_path}/{k}") for k in ("src", "sink")]
+    parts = [_read_parts(spark, f"{handle.traffic_path}/{k}", TRAFFIC_SCHEMA) for k in ("src", "sink")]
     return (parts[0].unionByName(parts[1]).groupBy("stage", "window_start")
             .agg(F.sum("n").alias("n"))
             .withColumn("per_second", F.col("n") / F.lit(float(width_seconds))))
@@ -260,5 +263,9 @@ def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,
 
 def read_quarantine(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
     """The quarantined records, each record once."""
-    return spark.read.parquet(handle.quarantine_path).dropDuplicates(
+    schema = ("topic_partition int, log_offset bigint, created_ts timestamp, record_key string, "
+              "payload string, reason string")
+    if not path_exists(spark, handle.quarantine_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(handle.quarantine_path).dropDuplicates(
         ["topic_partition", "log_offset"])

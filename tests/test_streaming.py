@@ -3,10 +3,12 @@ into micro-batches and across a stop and restart."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +132,21 @@ def test_processing_clock_stamps_write_time(spark, sf0001):
     handle.await_termination()
     stamps = read_events(spark, handle).agg(F.min("event_ts")).first()[0]
     assert stamps.timestamp() >= started - 1
+
+
+def test_stream_with_no_valid_pings_reads_empty(spark):
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    # Made-up records whose payloads are all broken.
+    table = pa.table({"topic_partition": pa.array([0, 0], pa.int32()), "log_offset": pa.array([1, 2], pa.int64()),
+                      "created_ts": pa.array([dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 1)], pa.timestamp("us", "UTC")),
+                      "record_key": ["s1", "s1"], "payload": ["", '{"sensorId":"1"']})
+    pq.write_table(table, os.path.join(inbox, "part-0.parquet"))
+    zones = spark.createDataFrame([("1:1", 1)], "cell string, cluster_id int")
+    handle = start_geofence_stream(read_stream_folder(spark, inbox, RECORD_SCHEMA), zones,
+                                   f"{work}/out", f"{work}/ckpt", console_rows=0)
+    handle.await_termination()
+    assert read_events(spark, handle).count() == 0
+    assert read_hourly_entries(spark, handle).count() == 0
+    assert read_quarantine(spark, handle).count() == 2
