@@ -1,5 +1,5 @@
 """DuckDB statements for the weather reports: a correlated lookup of the
-latest observation per accident."""
+latest observation per accident (ties to the greatest station code)."""
 
 _TIMED = r"""
 timed AS (
@@ -8,13 +8,14 @@ timed AS (
   FROM accident_reports),
 matched AS (
   SELECT t.accident_id, t.occurred_at,
-         (SELECT struct_pack(observed_at := o.observed_at, station_code := o.station_code,
-                             temperature_c := o.temperature_c, precipitation_mm := o.precipitation_mm,
-                             wind_kmh := o.wind_kmh, humidity_pct := o.humidity_pct)
+         (SELECT arg_max(struct_pack(observed_at := o.observed_at, station_code := o.station_code,
+                                     temperature_c := o.temperature_c,
+                                     precipitation_mm := o.precipitation_mm,
+                                     wind_kmh := o.wind_kmh, humidity_pct := o.humidity_pct),
+                         (epoch_us(o.observed_at), o.station_code))
           FROM weather_obs o
           WHERE epoch_us(o.observed_at) <= epoch_us(t.occurred_at::TIMESTAMPTZ)
-            AND epoch_us(o.observed_at) >= epoch_us(t.occurred_at::TIMESTAMPTZ) - 3600000000
-          ORDER BY o.observed_at DESC, o.station_code DESC LIMIT 1) AS w
+            AND epoch_us(o.observed_at) >= epoch_us(t.occurred_at::TIMESTAMPTZ) - 3600000000) AS w
   FROM timed t WHERE t.occurred_at IS NOT NULL)
 """
 
