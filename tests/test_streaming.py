@@ -150,3 +150,21 @@ def test_stream_with_no_valid_pings_reads_empty(spark):
     assert read_events(spark, handle).count() == 0
     assert read_hourly_entries(spark, handle).count() == 0
     assert read_quarantine(spark, handle).count() == 2
+
+
+def test_stream_with_rocksdb_state(spark, sf0001):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        work = tempfile.mkdtemp(prefix="stream-rocksdb-")
+        records = read_table_stream(spark, sf0001, "sensor_pings", RECORD_SCHEMA)
+        zones = zone_table(read_table(spark, sf0001, "zone_lines"))
+        handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/ckpt", console_rows=0)
+        handle.await_termination()
+        assert_same_rows(read_events(spark, handle), duck(sf0001).sql(q.GEOFENCE_EVENTS_SQL))
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
