@@ -69,6 +69,17 @@ class GeofenceStream:
     def traffic_path(self) -> str:
         return f"{self.out_dir}/traffic"
 
+    def records_read(self) -> int:
+        """Records the geofence query has read, summed over its micro-batches
+        (from the ``observe`` metric each batch reports in its progress)."""
+        total = 0
+        for q in self.queries[:1]:
+            for progress in q.recentProgress:
+                metrics = progress.get("observedMetrics") or {}
+                for row in metrics.values():
+                    total += int(row["pings_read"]) if "pings_read" in row else 0
+        return total
+
     def await_termination(self) -> None:
         for q in self.queries:
             q.awaitTermination()

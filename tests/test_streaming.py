@@ -168,3 +168,12 @@ def test_stream_with_rocksdb_state(spark, sf0001):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_observed_record_counts(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-observe-")
+    records = read_table_stream(spark, sf0001, "sensor_pings", RECORD_SCHEMA)
+    zones = zone_table(read_table(spark, sf0001, "zone_lines"))
+    handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/ckpt", console_rows=0)
+    handle.await_termination()
+    assert handle.records_read() == read_table(spark, sf0001, "sensor_pings").count()
