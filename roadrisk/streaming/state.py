@@ -36,14 +36,15 @@ def transitions_frame(sensor_id: str, pdf: pd.DataFrame, zone0, seq0, part0):
         pdf = pdf[newer]
     if pdf.empty:
         return None, None
-    zone = pdf["zone"].astype(object).where(pdf["zone"].notna(), None).to_numpy()
-    prev = np.empty(len(zone), dtype=object)
-    prev[0] = zone0
-    prev[1:] = zone[:-1]
-    same = np.array([a == b for a, b in zip(zone, prev)], dtype=bool)
-    changed = ~same
-    has_prev = np.array([p is not None for p in prev], dtype=bool)
-    has_zone = np.array([z is not None for z in zone], dtype=bool)
+    zone = pdf["zone"].astype(object).where(pdf["zone"].notna(), None).reset_index(drop=True)
+    prev = zone.shift(1).astype(object)
+    prev.iloc[0] = zone0
+    prev = prev.where(prev.notna(), None)
+    has_zone = zone.notna().to_numpy()
+    has_prev = prev.notna().to_numpy()
+    same = ((zone == prev) & has_zone & has_prev) | (~has_zone & ~has_prev)
+    changed = ~np.asarray(same, dtype=bool)
+    zone, prev = zone.to_numpy(), prev.to_numpy()
     seq = pdf["seq"].to_numpy()
     ts = pdf["event_ts"].to_numpy()
     left = changed & has_prev
