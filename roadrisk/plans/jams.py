@@ -108,7 +108,7 @@ def match_accidents_to_jams(accidents: DataFrame, points: DataFrame, radius_m: f
         F.count_distinct("pub_ts").alias("snapshots"),
         F.min("pub_ts").alias("first_pub_ts"), F.max("pub_ts").alias("last_pub_ts"),
         F.min("distance_m").alias("min_distance_m"), F.max("level").alias("max_level"),
-        F.max("delay_s").alias("max_delay_s"), F.first("street", True).alias("jam_street"))
+        F.max("delay_s").alias("max_delay_s"), F.max("street").alias("jam_street"))
 
 
 def accident_jam_match(spark: SparkSession, data_dir: str, radius_m: float = 300.0,
