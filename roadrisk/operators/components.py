@@ -47,11 +47,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
 
 
 def dense_index(df: DataFrame, column: str, alias: str = "index") -> DataFrame:
-    """Number the distinct values of ``column`` 0, 1, 2, ... without sending
-    them to one task: each partition numbers its own rows, and a table of one
-    row per partition gives each partition its starting offset."""
+    """Number the distinct values of ``column`` 0, 1, 2, ... in ascending
+    order, without sending them to one task: a range-partitioned sort spreads
+    them over partitions in order, each partition numbers its own rows, and a
+    table of one row per partition gives each partition its starting offset."""
     shared_dir(df.sparkSession)
-    distinct = df.select(column).distinct().checkpoint()
+    distinct = df.select(column).distinct().orderBy(column).checkpoint()
     tagged = distinct.select(column, F.spark_partition_id().alias("_p"),
                              F.monotonically_increasing_id().alias("_m")).checkpoint()
     starts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))

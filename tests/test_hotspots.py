@@ -66,6 +66,7 @@ def test_dense_index_is_dense(spark):
     df = spark.range(0, 500).select((F.col("id") % 37 * 1000).alias("k")).repartition(7)
     got = dense_index(df, "k", "i").select("k", "i").distinct().collect()
     assert sorted(r.i for r in got) == list(range(37))
+    assert sorted((r.k, r.i) for r in got) == [(k * 1000, k) for k in range(37)]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
