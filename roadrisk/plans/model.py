@@ -45,13 +45,15 @@ def accident_examples(reports: DataFrame, drivers: DataFrame, passengers: DataFr
 
 def factor_pipeline(reg_param: float = 0.01) -> Pipeline:
     """Indexing, one-hot encoding, assembly and logistic regression, as one pipeline."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all factors: the label counts of every column in one pass.
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL],
+                        handleInvalid="keep")
     hot = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                             maxIter=50)
-    return Pipeline(stages=[*idx, hot, vec, lr])
+    return Pipeline(stages=[idx, hot, vec, lr])
 
 
 def fit_factor_model(examples: DataFrame, train_fraction: float = 0.8, seed: int = 7):
@@ -73,8 +75,8 @@ def factor_weights(model: PipelineModel) -> list[tuple[str, str, float]]:
     lr = model.stages[-1]
     coefs = lr.coefficients.toArray()
     out, pos = [], 0
-    for stage, name in zip(model.stages[:len(CATEGORICAL)], CATEGORICAL):
-        for label in list(stage.labels) + ["<other>"]:
+    for name, labels in zip(CATEGORICAL, model.stages[0].labelsArray):
+        for label in list(labels) + ["<other>"]:
             out.append((name, label, float(coefs[pos])))
             pos += 1
     return out
