@@ -1,12 +1,14 @@
 """Connected components and dense numbering, as distributed DataFrame loops.
 
 ``connected_components`` labels every vertex with the smallest vertex id of
-its component.  Each round takes the minimum label over a vertex's edges
-(one join and one aggregate), then jumps each label to its own label
-(``L(v) <- L(L(v))``), which halves the distance labels still have to
-travel; the loop stops when a round changes nothing.  Every round is
-checkpointed to the shared checkpoint folder, which cuts the lineage and lets
-a lost executor resume from the last round instead of the first.
+its component by alternating two rewrites of the edge list (the "large star"
+and "small star" steps of Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014).  Both connect a vertex's neighbours to the smallest of
+them, which keeps the components and shortens every path, so the number of
+rounds grows with the logarithm of the longest path and there is no round
+limit.  Every round is checkpointed to the shared checkpoint folder, which
+cuts the lineage and lets a lost executor resume from the last round instead
+of the first.
 """
 
 from __future__ import annotations
@@ -16,34 +18,40 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
-MAX_ROUNDS = 100
 
+def _star(arcs: DataFrame, keep_larger: bool) -> DataFrame:
+    """Link each vertex's neighbours to the smallest of the vertex and its
+    neighbours.  ``arcs(u, v)`` lists neighbours ``v`` of ``u``; the large
+    star (``keep_larger``) relinks only the neighbours above ``u``."""
+    least = arcs.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    moved = arcs.where(F.col("v") > F.col("u")) if keep_larger else arcs
+    linked = moved.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    if not keep_larger:
+        linked = linked.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
+    return linked.where(F.col("a") != F.col("b")).distinct()
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``,
-    ``component`` being the smallest id in the vertex's component."""
+    ``component`` being the smallest id in the vertex's component.  Ids can be
+    of any type that sorts."""
     shared_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
-                   .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("offer")))
-        step = (labels.join(offered, "id", "left")
-                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (step.alias("a")
-                  .join(step.select(F.col("id").alias("lid"), F.col("label").alias("ll")),
-                        F.col("a.label") == F.col("lid"), "left")
-                  .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            links.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        large = _star(both, keep_larger=True)
+        links = _star(large.select(F.col("a").alias("u"), F.col("b").alias("v")),
+                      keep_larger=False).checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long")),
+                        F.sum(F.hash("b", "a").cast("long"))).first()
+        if now == state:
+            return vertices.join(links.select(F.col("a").alias("id"), "b"), "id", "left").select(
+                "id", F.coalesce("b", "id").alias("component"))
+        state = now
 
 
 def dense_index(df: DataFrame, column: str, alias: str = "index") -> DataFrame:

@@ -2,34 +2,49 @@
 
 Many jobs need, for each row, something about the rows before or after it
 within the same key (a sensor, a topic partition): the previous zone, the
-next event, the largest timestamp so far.  A window over ``partitionBy(key)``
-puts all rows of one key in one task; when one key holds a third of all rows
-that task becomes the whole job.
+next event, the largest timestamp or the sum so far.  A window over
+``partitionBy(key)`` puts all rows of one key in one task; when one key holds
+a third of all rows that task becomes the whole job.
 
-Here a hot key (more than ``rows_per_chunk`` rows) is cut into chunks of its
-ordering column.  The window runs per ``(key, chunk)``; a small per-chunk
-summary, ordered by chunk, carries values across chunk borders.  The hot-key
-list has at most ``rows / rows_per_chunk`` rows; it is counted, and broadcast
-only when under ``broadcast_limit``, otherwise joined with a shuffle that
-adaptive execution can split.  Results do not depend on the chunking.
+Here a hot key (more than ``rows_per_chunk`` rows) is cut into chunks at
+approximate quantiles of its ordering column, so every chunk holds about the
+same number of rows however the values are spread.  The window runs per
+``(key, chunk)``; a small per-chunk summary, ordered by chunk, carries values
+across chunk borders.  Results do not depend on the chunking.
+
+The hot-key list has at most ``rows / rows_per_chunk`` rows and the per-chunk
+table at most that many again; each is broadcast only when its own size is
+under ``broadcast_limit`` and otherwise joined with a shuffle that adaptive
+execution can split.
 
 Counting the hot list is a job of its own, so callers pass inputs that are
-cheap to scan twice (stored tables or staged intermediates).
+cheap to scan more than once (stored tables or staged intermediates).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Target rows per window group for hot keys; bounds the slowest task.
 ROWS_PER_CHUNK = 2_000_000
 
-# Hot-key lists with at most this many rows are broadcast.
+# Hot-key lists and per-chunk tables with at most this many rows are broadcast.
 BROADCAST_LIMIT = 100_000
 
+# Most chunks that one key is cut into; beyond it the chunks grow.
+MAX_CHUNKS = 100_000
+
+
+def chunk_of(edges: Column, value: Column) -> Column:
+    """How many of the ascending ``edges`` are at most ``value`` (binary
+    search); 0 for a NULL value, which also sorts first."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(MAX_CHUNKS.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(edges, at + step - F.lit(1)) <= value, at + step).otherwise(at))
+
 
 def with_chunks(df: DataFrame, key: str, chunk_by: str,
                 rows_per_chunk: int = ROWS_PER_CHUNK,
@@ -38,31 +53,35 @@ def with_chunks(df: DataFrame, key: str, chunk_by: str,
     """Add ``chunk`` (int) and ``hot`` (bool); also say whether the per-chunk
     tables of the hot keys are small enough to broadcast.
 
-    ``chunk`` is 0 for ordinary keys; for hot keys it buckets the range of
-    ``chunk_by`` into about ``rows / rows_per_chunk`` equal spans, so it never
-    decreases as ``chunk_by`` grows.  When ``known_rows`` (the row count of
+    ``chunk`` is 0 for ordinary keys; a hot key is cut at quantiles of
+    ``chunk_by`` into chunks of about ``rows_per_chunk`` rows or fewer, and
+    ``chunk`` never decreases as ``chunk_by`` grows.  Rows with equal
+    ``chunk_by`` share a chunk.  When ``known_rows`` (the row count of
     ``df``) is at most ``rows_per_chunk`` no key can be hot and the counting
     job is skipped.
     """
+    plain = df.withColumn("chunk", F.lit(0)).withColumn("hot", F.lit(False))
     if known_rows is not None and known_rows <= rows_per_chunk:
-        return df.withColumn("chunk", F.lit(0)).withColumn("hot", F.lit(False)), True
-    hot = (df.groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min(chunk_by).alias("_lo"),
-                F.max(chunk_by).alias("_hi"))
-           .where(F.col("_n") > F.lit(rows_per_chunk))
-           .select(key, F.ceil(F.col("_n") / F.lit(rows_per_chunk)).alias("_k"),
-                   "_lo", "_hi"))
-    n_hot, n_chunks = hot.agg(F.count(F.lit(1)), F.coalesce(F.sum("_k"), F.lit(0))).first()
-    small = n_hot <= broadcast_limit and n_chunks <= broadcast_limit
-    if small:
-        hot = F.broadcast(hot)
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    chunk = F.floor((F.col(chunk_by) - F.col("_lo")).cast("double") / span * F.col("_k"))
-    out = (df.join(hot, key, "left")
-           .withColumn("chunk", F.coalesce(chunk, F.lit(0)).cast("int"))
-           .withColumn("hot", F.col("_k").isNotNull())
-           .drop("_k", "_lo", "_hi"))
-    return out, small
+        return plain, True
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(rows_per_chunk)))
+    n_hot, most = hot.agg(F.count(F.lit(1)), F.max("_n")).first()
+    if not n_hot:
+        return plain, True
+    n_chunks = min(-(-most // rows_per_chunk), MAX_CHUNKS)
+    keys = hot.select(key)
+    rows = df.join(F.broadcast(keys) if n_hot <= broadcast_limit else keys, key, "left_semi")
+    edges = rows.groupBy(key).agg(F.percentile_approx(
+        chunk_by, [i / n_chunks for i in range(1, n_chunks)],
+        max(10_000, 10 * n_chunks)).alias("_edges"))
+    if n_hot * n_chunks <= broadcast_limit:
+        edges = F.broadcast(edges)
+    out = (df.join(edges, key, "left")
+           .withColumn("hot", F.col("_edges").isNotNull())
+           .withColumn("chunk", F.when(F.col("hot"), chunk_of(F.col("_edges"), F.col(chunk_by)))
+                       .otherwise(F.lit(0)))
+           .drop("_edges"))
+    return out, n_hot * n_chunks <= broadcast_limit
 
 
 def _carry_join(x: DataFrame, carry: DataFrame, key: str, small: bool) -> DataFrame:
@@ -111,6 +130,25 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
     return out.select(*cols)
 
 
+def _running_before(df: DataFrame, key: str, order: Sequence[str], value: str, alias: str,
+                    fold: Callable, merge: Callable[[Column, Column], Column],
+                    chunk_by: str | None, rows_per_chunk: int, broadcast_limit: int,
+                    known_rows: int | None) -> DataFrame:
+    """``fold`` of ``value`` over the earlier rows of the key, from a fold
+    inside the chunk and one over the chunks before it."""
+    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit,
+                                 known_rows)
+    before = Window.unboundedPreceding, -1
+    x = chunked.withColumn("_in", fold(value).over(
+        Window.partitionBy(key, "chunk").orderBy(*order).rowsBetween(*before)))
+    chunk_fold = chunked.where(F.col("hot")).groupBy(key, "chunk").agg(fold(value).alias("_m"))
+    carry = chunk_fold.select(key, "chunk", fold("_m").over(
+        Window.partitionBy(key).orderBy("chunk").rowsBetween(*before)).alias("_carry"))
+    out = _carry_join(x, carry, key, small).withColumn(
+        "_in", merge(F.col("_in"), F.col("_carry")))
+    return out.select(*[F.col(c) for c in df.columns], F.col("_in").alias(alias))
+
+
 def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str,
                        alias: str, chunk_by: str | None = None,
                        rows_per_chunk: int = ROWS_PER_CHUNK,
@@ -118,16 +156,18 @@ def running_max_before(df: DataFrame, key: str, order: Sequence[str], value: str
                        known_rows: int | None = None) -> DataFrame:
     """Add ``alias``: the largest ``value`` among earlier rows of the same key
     in ``order`` (NULL for the first row)."""
-    chunked, small = with_chunks(df, key, chunk_by or order[0], rows_per_chunk, broadcast_limit,
-                                 known_rows)
-    w = (Window.partitionBy(key, "chunk").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    x = chunked.withColumn("_in", F.max(value).over(w))
-    chunk_max = (chunked.where(F.col("hot")).groupBy(key, "chunk")
-                 .agg(F.max(value).alias("_m")))
-    carry = chunk_max.select(key, "chunk", F.max("_m").over(
-        Window.partitionBy(key).orderBy("chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    out = _carry_join(x, carry, key, small).withColumn(
-        "_in", F.greatest(F.col("_in"), F.col("_carry")))
-    return out.select(*[F.col(c) for c in df.columns], F.col("_in").alias(alias))
+    return _running_before(df, key, order, value, alias, F.max, F.greatest, chunk_by,
+                           rows_per_chunk, broadcast_limit, known_rows)
+
+
+def running_sum_before(df: DataFrame, key: str, order: Sequence[str], value: str,
+                       alias: str, chunk_by: str | None = None,
+                       rows_per_chunk: int = ROWS_PER_CHUNK,
+                       broadcast_limit: int = BROADCAST_LIMIT,
+                       known_rows: int | None = None) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over earlier rows of the same key in
+    ``order`` (0 for the first row)."""
+    def merge(inside: Column, earlier: Column) -> Column:
+        return F.coalesce(inside, F.lit(0)) + F.coalesce(earlier, F.lit(0))
+    return _running_before(df, key, order, value, alias, F.sum, merge, chunk_by,
+                           rows_per_chunk, broadcast_limit, known_rows)
