@@ -43,7 +43,7 @@ N_SYMBOLS = CHUNKS * SYMBOLS_PER_CHUNK
 MAX_DIFFERENT = 2 * CHUNKS - 1
 
 # Words whose hashes a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 SYMBOL = 0xFFFF
 

@@ -38,7 +38,7 @@ HEADER = struct.Struct("<4sIII")
 FOOTER = struct.Struct("<II4s")
 
 # Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 DOC_FIELDS = "doc_id long, file int, start_in_file long, n_tokens long, ids_crc32 long"
 

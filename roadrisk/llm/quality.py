@@ -37,7 +37,7 @@ RATE = 2.0
 FOLDS = 5
 
 # Words whose contribution a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def word_features(word: bytes) -> list[int]:
