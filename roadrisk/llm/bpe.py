@@ -19,6 +19,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from ..session import ship_package
 # How texts are cut before merging; rank files are made for one pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens whose ids a worker remembers; about 150 bytes each.
-REMEMBERED = 1_000_000
+# Pre-tokens in each of the two generations that a worker remembers; about 250
+# bytes each.
+REMEMBERED = 250_000
 
 WORD_BITS = 256
 
@@ -86,64 +88,72 @@ class BytePairCodec:
         self.longest = max(map(len, ranks))
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(len(self.tokens))
-        self.seen: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token."""
-        ranks, queue, longest, n = self.ranks, self.queue, self.longest, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
+        rank_of, n = self.ranks.get, len(piece)
+        whole = rank_of(piece)
+        if whole is not None:
+            return [whole]
+        queue, longest = self.queue, self.longest
         # The list of parts: part i is piece[i:end[i]], and before[i] starts the one before it.
-        end = list(range(1, n + 1))
-        before = list(range(-1, n - 1))
-        pair_rank: list[int | None] = [None] * n
-
-        def offer(left: int) -> None:
-            """Queue the pair that starts with the part at ``left``."""
-            right = end[left]
-            rank = None
-            if right < n and end[right] - left <= longest:
-                rank = ranks.get(piece[left:end[right]])
-                if rank is not None:
-                    queue.push(rank, left)
-            pair_rank[left] = rank
-
-        for i in range(n - 1):
-            offer(i)
-        while queue:
+        end = list(range(1, n + 2))
+        before = list(range(-1, n))
+        # The rank of the pair that starts with part i, as last queued.
+        pair_rank = [rank_of(piece[i:i + 2]) for i in range(n - 1)]
+        pair_rank += [None, None]
+        for i, rank in enumerate(pair_rank):
+            if rank is not None:
+                queue.push(rank, i)
+        while queue.used:
             rank, left = queue.pop()
             if pair_rank[left] != rank:
                 continue  # stale: one of the pair's parts has been merged since
             right = end[left]
-            end[left] = end[right]
+            after = end[left] = end[right]
             pair_rank[right] = None
-            if end[left] < n:
-                before[end[left]] = left
-            offer(left)
-            if before[left] >= 0:
-                offer(before[left])
+            before[after] = left
+            # The merged part makes new pairs with the parts on both sides of it.
+            pair_rank[left] = None
+            if after < n and end[after] - left <= longest:
+                rank = pair_rank[left] = rank_of(piece[left:end[after]])
+                if rank is not None:
+                    queue.push(rank, left)
+            left = before[left]
+            if left >= 0:
+                rank = pair_rank[left] = (rank_of(piece[left:after]) if after - left <= longest
+                                          else None)
+                if rank is not None:
+                    queue.push(rank, left)
         ids, at = [], 0
         while at < n:
-            ids.append(ranks[piece[at:end[at]]])
+            ids.append(rank_of(piece[at:end[at]]))
             at = end[at]
         return ids
 
+    def _ids(self, piece: str) -> bytes:
+        """The packed ids of a pre-token that is not among the recent ones.
+        Those last used before the previous change of generation are forgotten."""
+        packed = self.earlier.get(piece)
+        if packed is None:
+            ids = self.merge(piece.encode())
+            packed = pack_ids(f"<{len(ids)}I", *ids)
+        if len(piece) <= 64:
+            if len(self.recent) >= REMEMBERED:
+                self.earlier, self.recent = self.recent, {}
+            self.recent[piece] = packed
+        return packed
+
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``; no id has a special meaning."""
-        pieces, seen = self.split(text), self.seen
-        packed = list(map(seen.get, pieces))
+        pieces = self.split(text)
+        packed = list(map(self.recent.get, pieces))
         if None in packed:
-            for i, known in enumerate(packed):
-                if known is None:
-                    piece = pieces[i]
-                    known = seen.get(piece)
-                    if known is None:
-                        known = np.array(self.merge(piece.encode()), "<u4").tobytes()
-                        if len(seen) >= REMEMBERED:
-                            seen.clear()
-                        if len(piece) <= 64:
-                            seen[piece] = known
-                    packed[i] = known
+            ids = self._ids
+            packed = [ids(piece) if known is None else known
+                      for piece, known in zip(pieces, packed)]
         return b"".join(packed)
 
     def decode(self, packed: bytes) -> bytes:
