@@ -7,21 +7,23 @@ The signature is split into ``CHUNKS`` chunks of four symbols.  By the
 pigeonhole principle, signatures that differ in at most ``2 * CHUNKS - 1``
 symbols agree in some chunk but for one symbol at most.  So every chunk is
 indexed four times, each time without another symbol, and all pairs within
-that distance meet under an equal key.  Pairs that meet are compared by
-signature and then confirmed on their full shingle sets.
+that distance meet under an equal key.  A second sketch, the smallest hash in
+each of ``BINS`` bins, sorts out pairs that are clearly below the threshold.
+The others are confirmed on their full shingle sets.
 
 Documents with equal shingle sets form one class from the start.  Inside a key,
-classes are first linked to the key's smallest class.  What that joins needs no
-more comparing; only classes that meet under a key but are still in different
-components are compared with each other, all of them.  So a large group of near
-copies costs about one comparison per member, and no link between components is
-lost.
+every class is first compared with one hub only, the class whose chunks are the
+most common; in a group of near copies that is the text they were made from.
+What the hubs join needs no more comparing.  Then all classes that meet under a
+key but are still in different components are compared with each other, so no
+link between components is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,12 @@ CHUNKS = 6
 SYMBOLS_PER_CHUNK = 4
 N_SYMBOLS = CHUNKS * SYMBOLS_PER_CHUNK
 
-# Signatures that differ in more symbols are not compared further.  For a
-# similarity of 0.8 one pair in 1,000 differs in more than this.
-MAX_DIFFERENT = 2 * CHUNKS - 1
+# Bins of the second sketch, with 4 bits each.
+BINS = 512
+PLANES = 4
+
+# How many standard errors below the threshold the sketch's estimate may lie.
+SLACK = 3.5
 
 # Words whose hashes a worker remembers.
 REMEMBERED = 500_000
@@ -85,24 +90,40 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(symbols << np.uint64(16) * np.arange(4, dtype=np.uint64), axis=1)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bin of hash values 1 to 15 by the smallest one in it, or 0 for
+    an empty bin.  First come the lowest bits of all bins, 64 to an integer,
+    then the second bits, and so on."""
+    hashes = np.sort(mix(shingles + np.uint64(77)))
+    bins = (hashes >> np.uint64(64 - (BINS - 1).bit_length())).astype(np.int64)
+    used, first = np.unique(bins, return_index=True)
+    values = np.zeros(BINS, np.uint8)
+    values[used] = mix(hashes[first]) % np.uint64(15) + np.uint64(1)
+    planes = (values >> np.arange(PLANES, dtype=np.uint8)[:, None]) & 1
+    return np.packbits(planes, axis=1).view(np.uint64).ravel()
+
+
 def shingle_signatures(text: Column, width: int) -> Column:
     """Struct column: ``n_shingles``, ``class`` (a 128-bit hash of the shingle
-    set, NULL when it is empty) and ``sig`` (the signature)."""
-    @F.arrow_udf("n_shingles long, class binary, sig array<long>")
+    set, NULL when it is empty), ``sig`` (the signature) and ``bins`` (the second
+    sketch)."""
+    @F.arrow_udf("n_shingles long, class binary, sig array<long>, bins array<long>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: dict[bytes, int] = {}
         for batch in batches:
-            sizes, classes, signatures = [], [], []
+            sizes, classes, signatures, sketches = [], [], [], []
             for text in batch:
                 found = shingle_set(text.as_py(), width, seen)
                 sizes.append(len(found))
                 classes.append(class_of(found))
                 signatures.append(signature(found).view(np.int64) if len(found) else None)
+                sketches.append(sketch(found).view(np.int64) if len(found) else None)
             if len(seen) > REMEMBERED:
                 seen.clear()
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
-                 pa.array(signatures, pa.list_(pa.int64()))], ["n_shingles", "class", "sig"])
+                 pa.array(signatures, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))], ["n_shingles", "class", "sig", "bins"])
     return sign(text)
 
 
@@ -122,27 +143,48 @@ def shingle_hashes(text: Column, width: int) -> Column:
     return shingles(text)
 
 
-def different_symbols(a: str, b: str) -> Column:
-    """In how many symbols the signature columns ``a`` and ``b`` differ."""
-    def count(chunk: int) -> Column:
-        x = F.col(a)[chunk].bitwiseXOR(F.col(b)[chunk])
-        for shift, keep in ((8, 0x00FF), (4, 0x000F), (2, 0x0003), (1, 0x0001)):
-            lanes = sum(keep << 16 * i for i in range(4))
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(lanes))
-        return F.bit_count(x)
-    return sum((count(i) for i in range(1, CHUNKS)), count(0))
+def _slots() -> list[tuple[int, int]]:
+    """For each index slot its chunk and the mask of the symbols it keeps."""
+    masks = [((1 << 64) - 1) ^ (SYMBOL << 16 * gap) for gap in range(SYMBOLS_PER_CHUNK)]
+    return [(chunk, mask - (1 << 64) if mask >> 63 else mask)
+            for chunk in range(CHUNKS) for mask in masks]
 
 
 def index_keys(classes: DataFrame) -> DataFrame:
-    """``(key, class, sig)``: each chunk of each signature without one symbol."""
-    keys = []
-    for chunk in range(CHUNKS):
-        for gap in range(SYMBOLS_PER_CHUNK):
-            kept = ((1 << 64) - 1) ^ (SYMBOL << 16 * gap)
-            kept = kept - (1 << 64) if kept >> 63 else kept
-            keys.append(F.xxhash64(F.lit(chunk * SYMBOLS_PER_CHUNK + gap),
-                                   F.col("sig")[chunk].bitwiseAND(F.lit(kept))))
-    return classes.select(F.explode(F.array(*keys)).alias("key"), "class", "sig")
+    """``classes`` once for each ``slot`` and its ``key``: each chunk of the
+    signature without one symbol."""
+    keys = F.array(*[F.xxhash64(F.lit(slot), F.col("sig")[chunk].bitwiseAND(F.lit(mask)))
+                     for slot, (chunk, mask) in enumerate(_slots())])
+    return classes.select(F.posexplode(keys).alias("slot", "key"), *classes.columns)
+
+
+def first_shared_slot(a: str, b: str) -> Column:
+    """The first index slot under which two signatures meet."""
+    found = F.lit(None).cast("int")
+    for slot, (chunk, mask) in reversed(list(enumerate(_slots()))):
+        apart = F.col(a)[chunk].bitwiseXOR(F.col(b)[chunk]).bitwiseAND(F.lit(mask))
+        found = F.when(apart == 0, F.lit(slot)).otherwise(found)
+    return found
+
+
+def may_reach(a: str, b: str, percent: int) -> Column:
+    """Whether the sketches ``a`` and ``b`` leave it open that the similarity
+    reaches ``percent``: whether the share of bins that differ, among those that
+    either document uses, is within ``SLACK`` standard errors of it.  (The error
+    is that of large sets; sets with fewer shingles than bins have less.)"""
+    words = BINS // 64
+
+    def bins(join: Callable[[Column, Column], Column]) -> Column:
+        """In how many bins ``join`` of the two values has a bit."""
+        counts = []
+        for word in range(words):
+            planes = [join(F.col(a)[i], F.col(b)[i])
+                      for i in range(word, PLANES * words, words)]
+            counts.append(F.bit_count(reduce(Column.bitwiseOR, planes)))
+        return reduce(Column.__add__, counts)
+    differ, used = bins(Column.bitwiseXOR), bins(Column.bitwiseOR)
+    apart = 1 - percent / 100
+    return differ <= F.lit(apart + SLACK * (apart * (1 - apart) / BINS) ** 0.5) * used
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,36 +213,43 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     signed = stage_table(spark, docs.select(
         F.col(key).alias("id"), shingle_signatures(F.col(text), width).alias("s"))
         .select("id", "s.*"), "signatures")
-    classes = signed.where(F.col("class").isNotNull()).groupBy("class").agg(
-        F.min("id").alias("id"), F.any_value("sig").alias("sig"))
-    keyed = index_keys(classes)
+    classes = stage_table(spark, _with_fame(
+        signed.where(F.col("class").isNotNull()).groupBy("class").agg(
+            F.min("id").alias("id"), F.any_value("sig").alias("sig"),
+            F.any_value("bins").alias("bins"))), "text-classes")
+    keyed = index_keys(classes.select("class", "fame", "sig"))
     # Keys that only one class has cannot link anything.
-    met = keyed.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where(
-        F.col("hub") != F.col("last")).drop("last")
-    shared = stage_table(spark, keyed.join(met, "key"), "shared-keys")
+    met = keyed.groupBy("key").agg(
+        F.max(F.struct("fame", "class")).alias("hub"), F.min("class").alias("first"),
+        F.max("class").alias("last")).where(F.col("first") != F.col("last"))
+    shared = stage_table(spark, keyed.select("key", "slot", "class").join(
+        met.select("key", F.col("hub.class").alias("hub")), "key"), "shared-keys")
     meeting = shared.select("class").distinct()
     sets = stage_table(spark, _sets(docs, signed, meeting, key, text, width), "shingle-sets")
 
-    hubs = shared.where(F.col("class") == F.col("hub")).select("key", F.col("sig").alias("hub_sig"))
-    stars = (shared.where(F.col("class") != F.col("hub")).join(hubs, "key")
-             .withColumn("apart", different_symbols("sig", "hub_sig"))
-             .where(F.col("apart") <= MAX_DIFFERENT)
-             .groupBy("class").agg(F.min_by("hub", F.struct("apart", "hub")).alias("b"))
-             .select(F.col("class").alias("a"), "b"))
+    # Of the hubs that a class meets, the one that it shares the most keys with.
+    stars = (shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub")
+             .agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("class").agg(F.max(F.struct("n", "hub")).alias("best"))
+             .select(F.col("class").alias("a"), F.col("best.hub").alias("b")))
     links = confirmed(stars, sets, percent).checkpoint()
     groups = connected_components(meeting.withColumnRenamed("class", "id"), links).select(
         F.col("id").alias("class"), "component").checkpoint()
 
-    # Classes that meet under a key in different components: compare them all.
-    placed = shared.select("key", "class", "sig").join(groups, "class")
+    # Classes that meet under a key in different components: compare them all,
+    # each pair under the first key that they share.
+    placed = shared.select("key", "slot", "class").join(groups, "class")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
         "high")).where(F.col("low") != F.col("high")).select("key")
-    placed = stage_table(spark, placed.join(mixed, "key"), "open-keys")
-    left = placed.select("key", *[F.col(c).alias(f"{c}_a") for c in ("class", "sig", "component")])
+    placed = stage_table(spark, placed.join(mixed, "key").join(
+        classes.select("class", "sig", "bins"), "class"), "open-keys")
+    left = placed.select("key", *[F.col(c).alias(f"{c}_a")
+                                  for c in ("class", "sig", "bins", "component")])
     pairs = (left.join(placed, (left["key"] == placed["key"])
                        & (F.col("component_a") < F.col("component"))
-                       & (different_symbols("sig_a", "sig") <= MAX_DIFFERENT))
-             .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct())
+                       & may_reach("bins_a", "bins", percent)
+                       & (first_shared_slot("sig_a", "sig") == F.col("slot")))
+             .select(F.col("class_a").alias("a"), F.col("class").alias("b")))
     links = links.unionByName(confirmed(pairs, sets, percent)).checkpoint()
     groups = connected_components(meeting.withColumnRenamed("class", "id"), links)
 
@@ -215,6 +264,14 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
         .alias("component_id"))
 
 
+def _with_fame(classes: DataFrame) -> DataFrame:
+    """Add ``fame``: how many classes have the same chunks, over all chunks."""
+    chunks = classes.select("class", F.posexplode("sig").alias("chunk", "value"))
+    common = chunks.groupBy("chunk", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    fame = chunks.join(common, ["chunk", "value"]).groupBy("class").agg(F.sum("n").alias("fame"))
+    return classes.join(fame, "class", "left").fillna(0, ["fame"])
+
+
 def _sets(docs: DataFrame, signed: DataFrame, meeting: DataFrame, key: str, text: str,
           width: int) -> DataFrame:
     """The shingle set of each class in ``meeting``, computed from one document."""

@@ -24,6 +24,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -34,52 +35,112 @@ from pyspark.sql import functions as F
 from ..session import run_dir, ship_package
 
 BLOCK_IDS = 1 << 16
+MARKS = b".,!?;:#%&*$|"
 HEADER = struct.Struct("<4sIII")
 FOOTER = struct.Struct("<II4s")
 
-# Words whose ids a worker remembers.
-REMEMBERED = 500_000
+# Words in each of the two generations that a worker remembers.
+REMEMBERED = 250_000
 
 DOC_FIELDS = "doc_id long, file int, start_in_file long, n_tokens long, ids_crc32 long"
 
 
+def _overlaps(bits: int) -> list[tuple[int, int, int]]:
+    """Eight ids of ``bits`` bits fill ``bits`` bytes.  Which id overlaps which
+    byte, and how many bits the id starts after the byte."""
+    return [(i, byte, i * bits - 8 * byte) for i in range(8) for byte in range(bits)
+            if -bits < i * bits - 8 * byte < 8]
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    """``ids`` in ``bits`` bits each."""
-    planes = (ids[:, None] >> np.arange(bits, dtype=np.uint32)) & 1
-    return np.packbits(planes.astype(np.uint8).ravel(), bitorder="little").tobytes()
+    """``ids`` in ``bits`` bits each, eight ids at a time."""
+    eights = np.zeros((-(-len(ids) // 8), 8), np.uint32)
+    eights.reshape(-1)[:len(ids)] = ids
+    out = np.zeros((len(eights), bits), np.uint8)
+    for i, byte, late in _overlaps(bits):
+        column = eights[:, i]
+        out[:, byte] |= (column << late if late > 0 else column >> -late).astype(np.uint8)
+    return out.tobytes()[:-(-len(ids) * bits // 8)]
 
 
 def unpack(packed: bytes | memoryview, n: int, bits: int) -> np.ndarray:
     """The ``n`` ids that ``pack`` stored."""
-    flat = np.unpackbits(np.frombuffer(packed, np.uint8), count=n * bits, bitorder="little")
-    return flat.reshape(n, bits) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
+    eights = np.zeros((-(-n // 8), bits), np.uint8)
+    eights.reshape(-1)[:len(packed)] = np.frombuffer(packed, np.uint8)
+    out = np.zeros((len(eights), 8), np.uint32)
+    for i, byte, late in _overlaps(bits):
+        column = eights[:, byte].astype(np.uint32)
+        out[:, i] |= column >> late if late > 0 else column << -late
+    return out.reshape(-1)[:n] & np.uint32((1 << bits) - 1)
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that words
-    can be encoded one by one and their ids remembered."""
+    """Encodes texts with a tokenizer that lowers letters, drops white space
+    and separates letters from marks, so that words can be encoded one by one
+    and their ids remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.seen: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Ids by word, in two generations: those last used before the previous
+        # change of generation are forgotten.
+        self.recent: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of ``words``.  Words of letters only are encoded 500
+        at a time, as one text; the marks at the ends of words tell them apart."""
+        letters, other = [], []
+        for word in words:
+            text = word.decode()
+            (letters if text.isalpha() else other).append(text)
+        groups = [letters[at:at + 500] for at in range(0, len(letters), 500)]
+        for group, found in zip(groups, self._encoded([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) != len(group):
+                other += group
+                continue
+            raw, start = found.tobytes(), 0
+            for word, end in zip(group, (4 * ends).tolist()):
+                self.recent[word.encode()] = raw[start:end]
+                start = end
+        for word, found in zip(other, self._encoded(other)):
+            self.recent[word.encode()] = found.tobytes()
+
+    def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), 5_000):
+            for found in self.tokenizer.encode_batch_fast(texts[at:at + 5_000],
+                                                          add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Packed 32-bit ids of each text, ``end_id`` last."""
-        end = np.array([end_id], "<u4").tobytes()
-        words = [(text or "").encode().split() for text in texts]
-        if len(self.seen) >= REMEMBERED:
-            self.seen.clear()
-        new = list({w for ws in words for w in ws if w not in self.seen})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch([w.decode() for w in part],
-                                                add_special_tokens=False)
-            self.seen.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        get = self.seen.__getitem__
-        return [b"".join(map(get, ws)) + end for ws in words]
+        end = pack_ids("<I", end_id)
+        words = [(text or "").encode().lower().split() for text in texts]
+        if len(self.recent) >= REMEMBERED:
+            self.earlier, self.recent = self.recent, {}
+        recent, earlier, new = self.recent, self.earlier, []
+        for word in set().union(*words).difference(recent):
+            if word in earlier:
+                recent[word] = earlier[word]
+            else:
+                new.append(word)
+        # Letters and the marks after them are separate tokens, so a word is
+        # looked up without its last marks first.
+        parts = []
+        for word in new:
+            stem = word.rstrip(MARKS)
+            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word
+                         else (word, b""))
+        self._learn({part for pair in parts for part in pair}.difference(recent))
+        for word, (stem, marks) in zip(new, parts):
+            recent[word] = recent[stem] + recent[marks]
+        return [b"".join(map(recent.__getitem__, ws)) + end for ws in words]
 
 
 @lru_cache(maxsize=2)
