@@ -16,10 +16,16 @@ def number_at(v: Column, path: str) -> Column:
                   F.try_variant_get(item, "$", "double"))
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with nothing but white space around it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1,
+                      F.lit(False))
+
+
 def single_quoted_field(text: Column, field: str) -> Column:
     """Parse JSON written with single quotes (every ' becomes ") and return
     ``field`` of the top-level object as a VARIANT; NULL when the text is not
     a JSON object."""
     doc = F.replace(text, F.lit("'"), F.lit('"'))
     parsed = F.from_json(doc, f"`{field}` variant")
-    return F.when(F.ltrim(doc).startswith("{"), parsed[field])
+    return F.when(F.ltrim(doc).startswith("{") & is_one_value(doc), parsed[field])

@@ -14,7 +14,7 @@ def parse_datetime(c: Column, date_sep: str = ":") -> Column:
     """
     sep = "\\" + date_sep if date_sep in ".-" else date_sep
     pattern = (rf"^(\d{{4}}){sep}(\d{{1,2}}){sep}(\d{{1,2}}) "
-               r"(\d{1,2}):(\d{1,2}):(\d{1,2})$")
+               r"(\d{1,2}):(\d{1,2}):(\d{1,2})\z")
     parts = [F.regexp_extract(c, pattern, i).cast("int") for i in range(1, 7)]
     year, month, day, hour, minute, second = parts
     in_range = (c.rlike(pattern) & (hour < 24) & (minute < 60) & (second < 60))

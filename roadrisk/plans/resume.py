@@ -5,11 +5,14 @@ partition, seeds each sensor with the zone of its last ping from the saved
 state, emits the events of the new pings, and saves the next state version:
 
     <state_dir>/v=<n>-<run>/sensors   sensor_id, zone, seq, part   (last ping)
+    <state_dir>/v=<n>-<run>/events    the events of this run
     <state_dir>/v=<n>-<run>/offsets   topic_partition, log_offset  (last read)
 
 A version counts once its offsets are committed (written last).  Versions
 are never rewritten or deleted, so a failed run leaves the previous state
-intact and can simply be repeated.  The first run's events plus the
+intact and can simply be repeated.  Events are stored before the offsets that
+commit them; ``committed_events`` gives those of all runs, each once, also to a
+caller that failed after a run was committed.  The first run's events plus the
 second's equal one run over all records.
 """
 
@@ -76,9 +79,9 @@ def resume_geofence(spark: SparkSession, records: DataFrame, zones: DataFrame,
     seeds = sensors.select("sensor_id", "seq", "part", F.lit(None).cast("timestamp").alias("event_ts"),
                            "zone", F.lit(True).alias("seed"))
     history = with_previous_zone(tagged.withColumn("seed", F.lit(False)).unionByName(seeds))
-    events = events_from_history(history.where(~F.col("seed")))
-
     nxt = f"{state_dir}/v={version + 1}-{uuid.uuid4().hex[:12]}"
+    events_from_history(history.where(~F.col("seed"))).write.mode("errorifexists").parquet(
+        f"{nxt}/events")
     last = (tagged.select("sensor_id", "zone", "seq", "part")
             .unionByName(sensors)
             .groupBy("sensor_id")
@@ -89,4 +92,12 @@ def resume_geofence(spark: SparkSession, records: DataFrame, zones: DataFrame,
                .unionByName(offsets).groupBy("topic_partition")
                .agg(F.max("log_offset").alias("log_offset")))
     read_to.write.mode("errorifexists").parquet(f"{nxt}/offsets")
-    return events
+    return spark.read.parquet(f"{nxt}/events")
+
+
+def committed_events(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The events of every committed run, each once."""
+    runs = [f"{state_dir}/{name}/events" for _, name in _complete_versions(spark, state_dir)]
+    if not runs:
+        raise FileNotFoundError(f"no committed run under {state_dir}")
+    return spark.read.parquet(*runs)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import grid_cell, is_finite, valid_position
+from ..functions.jsontext import is_one_value
 
 # The fields a ping payload declares.  The fast parse reads the coordinates as
 # doubles (a finite double can only come from a JSON number); ``sensorId`` is
@@ -26,6 +27,8 @@ from ..functions.geo import grid_cell, is_finite, valid_position
 PAYLOAD_SCHEMA = "sensorId variant, latitude double, longitude double"
 COORDINATES_SCHEMA = "latitude variant, longitude variant"
 
+STRICT = {"allowSingleQuotes": "false"}
+
 RECORD_SCHEMA = ("topic_partition int, log_offset bigint, created_ts timestamp, "
                  "record_key string, payload string")
 
@@ -52,12 +55,17 @@ def decode_pings(records: DataFrame) -> DataFrame:
     ``sensorId`` string and finite coordinates in range.  ``reason`` says why
     an invalid record was rejected (NULL for valid ones).
     """
-    is_object = F.col("payload").rlike(r"^\s*\{")
-    parsed = F.when(is_object, F.from_json(F.col("payload"), PAYLOAD_SCHEMA))
+    payload = F.col("payload")
+    # A payload with a single closing brace at its end can hold nothing after
+    # the object; only others are read to the end to make sure.
+    one_brace = F.length(payload) - F.length(F.replace(payload, F.lit("}"))) == 1
+    is_object = (payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*\z")
+                 & (one_brace | is_one_value(payload)))
+    parsed = F.when(is_object, F.from_json(payload, PAYLOAD_SCHEMA, STRICT))
 
     def coordinate(name: str):
         fast = F.col(f"_j.{name}")
-        slow = _json_number(F.from_json(F.col("payload"), COORDINATES_SCHEMA)[name])
+        slow = _json_number(F.from_json(payload, COORDINATES_SCHEMA, STRICT)[name])
         return F.when(is_finite(fast), fast).when(is_object, slow)
 
     # ``inline`` of a one-element array is a barrier for filter push-down:

@@ -23,11 +23,11 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), ",", -1)
     first = F.get(fields, 0)
     second = F.get(fields, 1)
-    cluster = F.when(second.rlike(r"^-?[0-9]+$"), second.try_cast("int"))
+    cluster = F.when(second.rlike(r"^-?[0-9]+\z"), second.try_cast("int"))
     reason = (F.when(F.col("line").isNull(), "null line")
               .when(F.size(fields) < 2, "fewer than two fields")
               .when(first == "", "empty cell")
-              .when(~second.rlike(r"^-?[0-9]+$"), "cluster id is not an integer")
+              .when(~second.rlike(r"^-?[0-9]+\z"), "cluster id is not an integer")
               .when(cluster.isNull(), "cluster id does not fit 32 bits"))
     return lines.select("line_no", "line", first.alias("cell"),
                         cluster.alias("cluster_id"), reason.alias("reason"))

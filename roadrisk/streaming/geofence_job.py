@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.geo import grid_cell
 from ..plans.geofence import window_start
+from ..session import ship_package
 from ..sources.pings import decode_pings
 from ..sources.sinks import event_json, event_line, path_exists, write_batch_once
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
@@ -211,6 +212,7 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     """
     if clock not in ("ping", "processing"):
         raise ValueError("clock is 'ping' or 'processing'")
+    ship_package(records.sparkSession)
     trigger = trigger or {"availableNow": True}
     handle = GeofenceStream(out_dir)
     # Records read per micro-batch, reported in the query progress

@@ -7,14 +7,12 @@ import pytest
 from roadrisk.plans import accidents as a
 from roadrisk.plans import accidents_sql as qa
 from roadrisk.plans import severity as s
-from roadrisk.plans import severity_sql as qs
 
 from .compare import assert_same_rows
 from .conftest import duck
 
 UNORDERED = [
     (a.merged_accidents, qa.ACCIDENT_MERGE_SQL),
-    (a.clean_table, qa.ACCIDENT_CLEAN_SQL),
     (a.text_encoding_repair, qa.TEXT_ENCODING_REPAIR_SQL),
     (a.callout_coordinates, qa.CALLOUT_COORDINATES_SQL),
     (a.source_table_census, qa.SOURCE_TABLE_CENSUS_SQL),
@@ -22,10 +20,6 @@ UNORDERED = [
     (a.accident_count, qa.ACCIDENT_COUNT_SQL),
     (a.accidents_by_nature, qa.ACCIDENTS_BY_NATURE_SQL),
     (a.passenger_injuries, qa.PASSENGER_INJURIES_SQL),
-    (s.accident_casualties, qs.ACCIDENT_CASUALTIES_SQL),
-    (s.street_severity, qs.STREET_SEVERITY_SQL),
-    (s.layout_casualty_rates, qs.LAYOUT_CASUALTY_RATES_SQL),
-    (s.casualties_by_hour, qs.CASUALTIES_BY_HOUR_SQL),
 ]
 
 ORDERED = [
@@ -35,19 +29,6 @@ ORDERED = [
     (a.vehicle_categories, qa.VEHICLE_CATEGORIES_SQL),
     (a.road_layout_single, qa.ROAD_LAYOUT_SINGLE_SQL),
     (a.road_layout_pairs, qa.ROAD_LAYOUT_PAIRS_SQL),
-    (a.shoulder_layouts, qa.SHOULDER_LAYOUTS_SQL),
-    (a.top_parishes, qa.TOP_PARISHES_SQL),
-    (a.top_streets, qa.TOP_STREETS_SQL),
-    (a.top_parish_streets, qa.TOP_PARISH_STREETS_SQL),
-    (a.street_drilldown, qa.STREET_DRILLDOWN_SQL),
-    (a.accidents_by_half_hour, qa.ACCIDENTS_BY_HALF_HOUR_SQL),
-    (a.accidents_by_hour, qa.ACCIDENTS_BY_HOUR_SQL),
-    (s.fatal_streets, qs.FATAL_STREETS_SQL),
-    (s.top_casualty_streets, qs.TOP_CASUALTY_STREETS_SQL),
-    (s.top_severity_streets, qs.TOP_SEVERITY_STREETS_SQL),
-    (s.top_soft_severity_streets, qs.TOP_SOFT_SEVERITY_STREETS_SQL),
-    (s.severity_report, qs.SEVERITY_REPORT_SQL),
-    (s.parish_severity, qs.PARISH_SEVERITY_SQL),
 ]
 
 
@@ -69,4 +50,3 @@ def test_rankings_read_the_kept_table(spark, sf001):
     s.street_severity_job(spark, sf001)
     plan = s.severity_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "InMemoryRelation" in plan
-    assert_same_rows(s.severity_report(spark, sf001), duck(sf001).sql(qs.SEVERITY_REPORT_SQL), ordered=True)

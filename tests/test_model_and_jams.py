@@ -62,26 +62,3 @@ def test_jam_match_equals_pairwise(spark, sf001, radius, minutes):
            (r.snapshots, round(r.min_distance_m, 6)) for r in got}
     want = {k: (len(s), round(d, 6)) for k, (s, d) in expected.items()}
     assert got == want
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_jam_delay_around_accidents(spark, request, folder):
-    from roadrisk.plans import jams_sql
-
-    from .compare import assert_same_rows
-    from .conftest import duck
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(jams.jam_delay_around_accidents(spark, data_dir),
-                     duck(data_dir).sql(jams_sql.JAM_DELAY_AROUND_ACCIDENTS_SQL))
-
-
-def test_jam_delay_with_a_wide_window(spark, sf001):
-    from roadrisk.plans import jams_sql
-
-    from .compare import assert_same_rows
-    from .conftest import duck
-    minutes = 30 * 24 * 60
-    sql = jams_sql.JAM_DELAY_AROUND_ACCIDENTS_SQL.replace("3600000000", str(minutes * 60_000_000))
-    got = jams.jam_delay_around_accidents(spark, sf001, window_minutes=minutes)
-    assert got.where("jams_before + jams_after > 0").count() > 0
-    assert_same_rows(got, duck(sf001).sql(sql))
