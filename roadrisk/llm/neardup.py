@@ -225,14 +225,22 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     shared = stage_table(spark, keyed.select("key", "slot", "class").join(
         met.select("key", F.col("hub.class").alias("hub")), "key"), "shared-keys")
     meeting = shared.select("class").distinct()
-    sets = stage_table(spark, _sets(docs, signed, meeting, key, text, width), "shingle-sets")
+    sketches = classes.select("class", "bins")
 
     # Of the hubs that a class meets, the one that it shares the most keys with.
     stars = (shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub")
              .agg(F.count(F.lit(1)).alias("n"))
              .groupBy("class").agg(F.max(F.struct("n", "hub")).alias("best"))
-             .select(F.col("class").alias("a"), F.col("best.hub").alias("b")))
-    links = confirmed(stars, sets, percent).checkpoint()
+             .select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
+             .join(sketches.toDF("a", "bins_a"), "a").join(sketches.toDF("b", "bins_b"), "b")
+             .where(may_reach("bins_a", "bins_b", percent)).select("a", "b").checkpoint())
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that their full shingle sets confirm."""
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        sets = stage_table(spark, _sets(docs, signed, needed, key, text, width), "shingle-sets")
+        return confirmed(pairs, sets, percent)
+    links = linked(stars).checkpoint()
     groups = connected_components(meeting.withColumnRenamed("class", "id"), links).select(
         F.col("id").alias("class"), "component").checkpoint()
 
@@ -249,8 +257,8 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
                        & (F.col("component_a") < F.col("component"))
                        & may_reach("bins_a", "bins", percent)
                        & (first_shared_slot("sig_a", "sig") == F.col("slot")))
-             .select(F.col("class_a").alias("a"), F.col("class").alias("b")))
-    links = links.unionByName(confirmed(pairs, sets, percent)).checkpoint()
+             .select(F.col("class_a").alias("a"), F.col("class").alias("b")).checkpoint())
+    links = links.unionByName(linked(pairs)).checkpoint()
     groups = connected_components(meeting.withColumnRenamed("class", "id"), links)
 
     named = (classes.select("class", "id")
@@ -272,15 +280,15 @@ def _with_fame(classes: DataFrame) -> DataFrame:
     return classes.join(fame, "class", "left").fillna(0, ["fame"])
 
 
-def _sets(docs: DataFrame, signed: DataFrame, meeting: DataFrame, key: str, text: str,
+def _sets(docs: DataFrame, signed: DataFrame, needed: DataFrame, key: str, text: str,
           width: int) -> DataFrame:
-    """The shingle set of each class in ``meeting``, computed from one document."""
-    chosen = (signed.join(meeting, "class", "left_semi").groupBy("class")
+    """The shingle set of each class in ``needed``, computed from one document."""
+    chosen = (signed.join(needed, "class", "left_semi").groupBy("class")
               .agg(F.min("id").alias("id")).select("id").distinct())
     texts = docs.select(F.col(key).alias("own"), F.col(text).alias("text"))
     found = (texts.join(chosen, F.col("own").eqNullSafe(F.col("id")), "left_semi")
              .select(shingle_hashes(F.col("text"), width).alias("s")).select("s.*"))
-    return found.join(meeting, "class", "left_semi").dropDuplicates(["class"])
+    return found.join(needed, "class", "left_semi").dropDuplicates(["class"])
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
