@@ -45,7 +45,7 @@ BINS = 512
 PLANES = 4
 
 # How many standard errors below the threshold the sketch's estimate may lie.
-SLACK = 3.5
+SLACK = 2.5
 
 # Words whose hashes a worker remembers.
 REMEMBERED = 500_000
@@ -140,7 +140,8 @@ def shingle_hashes(text: Column, width: int) -> Column:
                 ["class", "shingles"])
             if len(seen) > REMEMBERED:
                 seen.clear()
-    return shingles(text)
+    # Otherwise filters on the class would run this for all texts, before joins.
+    return shingles.asNondeterministic()(text)
 
 
 def _slots() -> list[tuple[int, int]]:
