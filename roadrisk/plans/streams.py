@@ -18,11 +18,14 @@ from ..streaming.dashboards import read_active_sensors, start_active_sensors_str
 from ..streaming.geofence_job import (read_events, read_hourly_entries,
                                       start_geofence_stream)
 
+# Bounds a micro-batch over a table of many files.
+FILES_PER_BATCH = 1_000
+
 
 def run_geofence_stream(spark: SparkSession, data_dir: str, console_rows: int | None = None):
     """Stream the folder's ping table through the geofence job until drained; return its handle."""
     work = run_dir(spark, "geofence-stream")
-    records = read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA)
+    records = read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA, FILES_PER_BATCH)
     zones = zone_table(read_table(spark, data_dir, "zone_lines"))
     handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/checkpoints",
                                    console_rows=console_rows)
@@ -45,7 +48,7 @@ def zone_hourly_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_sensors_per_minute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sensors and exact valid pings per minute, streamed."""
     work = run_dir(spark, "active-sensors")
-    records = read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA)
+    records = read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA, FILES_PER_BATCH)
     q = start_active_sensors_stream(records, f"{work}/out", f"{work}/checkpoints")
     q.awaitTermination()
     return read_active_sensors(spark, f"{work}/out")

@@ -6,6 +6,8 @@ readable lines for a console; derived tables are written as Parquet.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,9 +90,28 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's output to ``path`` unless a committed copy is
-    already there: a batch replayed after a failure then adds nothing, and no
-    earlier output is ever deleted."""
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append").format(fmt).save(path)
+    """Write one micro-batch's output under ``path`` unless a committed copy is
+    already there.  Every attempt has a folder of its own, so files that a
+    failed attempt left behind are never read (``read_batches``) or added to."""
+    if not committed_attempts(df.sparkSession, path):
+        df.write.format(fmt).save(f"{path}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """The first committed attempt of each batch folder that ``pattern`` matches."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/attempt=*/_SUCCESS")
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    first: dict[str, str] = {}
+    for status in fs.globStatus(found) or []:
+        attempt = status.getPath().getParent()
+        first.setdefault(attempt.getParent().toString(), attempt.toString())
+    return list(first.values())
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``write_batch_once`` committed in the folders under ``path``, each
+    batch once (no rows when nothing is there yet)."""
+    folders = committed_attempts(spark, f"{path}/*")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -1,34 +1,45 @@
 """Streaming fleet dashboard: distinct active sensors per minute.
 
-Each micro-batch of valid pings is reduced, inside ``foreachBatch``, to one
-row per minute: the exact count of distinct records and a mergeable HLL
-sketch of the sensor ids.  Those partial rows are written under the batch id
-(a replayed batch finds its rows already committed and adds nothing), and the report merges them with
-``hll_union_agg``.  The state kept is one small row per minute and batch,
-not one per record, and records that arrive hours late still land in their
-minute.
+Each micro-batch of valid pings is reduced, inside ``foreachBatch``, to
+mergeable rows per minute: bitmaps of the record offsets, which count every
+distinct record exactly once in whatever batches its copies arrive, and an HLL
+sketch of the sensor ids.  Those rows are written under the batch id (a replayed
+batch finds its rows already committed and adds nothing) and merged by the
+report.  Records that arrive hours late still land in their minute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.geofence import window_start
 from ..sources.pings import decode_pings
-from ..sources.sinks import path_exists, write_batch_once
+from ..sources.sinks import read_batches, write_batch_once
 
 MINUTE = 60
-PARTIAL_SCHEMA = "minute_start timestamp, pings bigint, sketch binary, batch_id bigint"
+OFFSET_KEYS = ("topic_partition", "bucket")
+PARTIAL_SCHEMA = ("minute_start timestamp, topic_partition int, bucket bigint, offsets binary, "
+                  "sketch binary")
+
+
+def offset_bucket() -> Column:
+    """The run of 32,768 log offsets that one bitmap covers."""
+    return F.bitmap_bucket_number("log_offset").alias("bucket")
+
+
+def offset_bitmap(offset: Column | str = "log_offset") -> Column:
+    """Bitmap of the log offsets of one topic partition and bucket (nulls left out)."""
+    return F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("offsets")
 
 
 def minute_partials(records: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Per minute of ``created_ts``: distinct valid records and a sketch of
-    their sensor ids (redelivered copies inside the batch count once)."""
-    valid = (decode_pings(records).where(F.col("valid"))
-             .dropDuplicates(["topic_partition", "log_offset"]))
-    return valid.groupBy(window_start(F.col("created_ts"), MINUTE).alias("minute_start")).agg(
-        F.count(F.lit(1)).alias("pings"), F.hll_sketch_agg("sensor_id", lg_config_k).alias("sketch"))
+    """Per minute of ``created_ts``, topic partition and offset bucket: the
+    offsets of the valid records and a sketch of their sensor ids."""
+    valid = decode_pings(records).where(F.col("valid"))
+    return (valid.groupBy(window_start(F.col("created_ts"), MINUTE).alias("minute_start"),
+                          "topic_partition", offset_bucket())
+            .agg(offset_bitmap(), F.hll_sketch_agg("sensor_id", lg_config_k).alias("sketch")))
 
 
 def start_active_sensors_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -44,10 +55,10 @@ def start_active_sensors_stream(records: DataFrame, out_dir: str, checkpoint_dir
 
 def read_active_sensors(spark: SparkSession, out_dir: str) -> DataFrame:
     """Estimated distinct sensors and exact valid pings per minute, merged from the partials."""
-    if path_exists(spark, out_dir):
-        parts = spark.read.schema(PARTIAL_SCHEMA).option("basePath", out_dir).parquet(out_dir)
-    else:
-        parts = spark.createDataFrame([], PARTIAL_SCHEMA)
-    return parts.groupBy("minute_start").agg(
+    parts = read_batches(spark, out_dir, PARTIAL_SCHEMA)
+    merged = parts.groupBy("minute_start", *OFFSET_KEYS).agg(
+        F.bitmap_count(F.bitmap_or_agg("offsets")).alias("pings"),
+        F.hll_union_agg("sketch").alias("sketch"))
+    return merged.groupBy("minute_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"),
         F.sum("pings").alias("pings"))

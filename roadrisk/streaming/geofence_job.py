@@ -6,16 +6,21 @@ step (``applyInPandasWithState``) -> sinks.
 
 Two streaming queries share the source definition:
 
-* ``geofence``: valid pings through the state step; its ``foreachBatch`` fans
-  each micro-batch of events out to the stored event table, the event topic
-  (Kafka when options are given, else a folder of JSON lines), a console
-  printout, and the hourly zone-entry and traffic partial counts.  Every
-  write goes to a folder named by the batch id and is skipped when that
-  folder already holds a committed copy, so a batch replayed after a failure
-  adds nothing.
+* ``geofence``: valid pings through the state step; its ``foreachBatch`` stores
+  each micro-batch's pings and fans its events out to the stored event table,
+  the event topic (Kafka when options are given, else a folder of JSON lines), a
+  console printout, and the hourly zone-entry partial counts.  Every write goes
+  to a folder named by the batch id and is skipped when that folder already
+  holds a committed copy, so a batch replayed after a failure adds nothing.
 * ``quarantine``: invalid records with their partition, offset and reason, to
   a Parquet file sink (exactly-once through its own checkpoint).
 
+A record can arrive after newer ones of its sensor, which changes events that
+are already out.  The topic and the console show events as they were known when
+their micro-batch ran; ``read_events`` and the reports built on it work the
+sensors with such records out again from all their stored pings, so the result
+does not depend on how and in which order records arrived.
+
 State and source offsets live in the checkpoint folder, so a stopped job
 restarts where it left off without losing or repeating events.
 """
@@ -31,16 +36,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.geo import grid_cell
+from ..operators.transitions import events_from_history, zone_transitions
 from ..plans.geofence import window_start
 from ..session import ship_package
 from ..sources.pings import decode_pings
-from ..sources.sinks import event_json, event_line, path_exists, write_batch_once
+from ..sources.sinks import event_json, event_line, path_exists, read_batches, write_batch_once
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
-from .state import EVENT_SCHEMA, STATE_SCHEMA, geofence_step
+from .dashboards import OFFSET_KEYS, offset_bitmap, offset_bucket
+from .state import PING_SCHEMA, STATE_SCHEMA, geofence_step
 
 log = logging.getLogger(__name__)
 
 HOUR = 3600
+EVENT_SCHEMA = ("sensor_id string, seq bigint, ordinal int, event_ts timestamp, type string, "
+                "zone_id string")
+HOURLY_SCHEMA = "zone_id string, hour_start timestamp, sensor_id string, entries bigint"
+TRAFFIC_SCHEMA = ("window_start timestamp, topic_partition int, bucket bigint, n bigint, "
+                  "offsets binary")
+
+# Lists of sensors with late records up to this long are broadcast.
+BROADCAST_SENSORS = 1_000_000
 
 
 @dataclass
@@ -54,6 +69,10 @@ class GeofenceStream:
     def events_path(self) -> str:
         return f"{self.out_dir}/events"
 
+    @property
+    def pings_path(self) -> str:
+        return f"{self.out_dir}/pings"
+
     @property
     def topic_path(self) -> str:
         return f"{self.out_dir}/topic"
@@ -116,18 +135,16 @@ def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
     return valid.join(keyed, "cell", "left").select("sensor_id", "seq", "part", "event_ts", "zone")
 
 
-def geofence_events_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
+def sensor_pings_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
                            on_invalid: str = "quarantine") -> DataFrame:
-    """The event stream: per-sensor state over the tagged ping stream."""
+    """Valid pings with their zone and the zone of their sensor's ping before
+    (per-sensor state over the tagged ping stream)."""
     return (tag_stream(records, zones, by, on_invalid)
             .groupBy("sensor_id")
-            .applyInPandasWithState(geofence_step, EVENT_SCHEMA, STATE_SCHEMA, "append",
+            .applyInPandasWithState(geofence_step, PING_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 
 
-TRAFFIC_SCHEMA = "stage string, window_start timestamp, n bigint, batch_id bigint"
-
-
 def _print_lines(rows) -> None:
     # Console sink: each task prints its own events, so no batch is gathered
     # in one place just to be printed.
@@ -135,38 +152,32 @@ def _print_lines(rows) -> None:
         print(row["line"], flush=True)
 
 
-def _stage_counts(df: DataFrame, stage: str, ts: str, width_seconds: int) -> DataFrame:
-    return (df.groupBy(window_start(F.col(ts), width_seconds).alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(stage).alias("stage"), "window_start", "n"))
-
-
 def _traffic_batch(out: GeofenceStream, width_seconds: int):
-    """Per micro-batch of records: source and geofence-step counts per window."""
+    """Per micro-batch of records: how many there are per window, and the
+    offsets of the valid ones, so that copies in other batches count once."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid = (decode_pings(batch).where(F.col("valid"))
-                     .dropDuplicates(["topic_partition", "log_offset"]))
-            write_batch_once(_stage_counts(batch, "source", "created_ts", width_seconds)
-                             .unionByName(_stage_counts(valid, "geofence", "created_ts",
-                                                        width_seconds)),
-                             f"{out.traffic_path}/src/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        decoded = decode_pings(batch)
+        valid = F.when(F.col("valid"), F.col("log_offset"))
+        write_batch_once(
+            decoded.groupBy(window_start(F.col("created_ts"), width_seconds).alias("window_start"),
+                            "topic_partition", offset_bucket())
+            .agg(F.count(F.lit(1)).alias("n"), offset_bitmap(valid)),
+            f"{out.traffic_path}/batch_id={batch_id}")
     return sink
 
 
 def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
-                console_rows: int, clock: str, width_seconds: int):
-    def sink(batch: DataFrame, batch_id: int) -> None:
+                console_rows: int | None, clock: str):
+    def sink(pings: DataFrame, batch_id: int) -> None:
         if clock == "processing":
-            batch = batch.withColumn("event_ts", F.current_timestamp())
-        batch.persist()
+            pings = pings.withColumn("event_ts", F.current_timestamp())
+        pings.persist()
         try:
             part = f"batch_id={batch_id}"
-            write_batch_once(batch, f"{out.events_path}/{part}")
-            record = batch.select(
+            write_batch_once(pings, f"{out.pings_path}/{part}")
+            events = events_from_history(pings.where(~F.col("late")))
+            write_batch_once(events, f"{out.events_path}/{part}")
+            record = events.select(
                 (F.col("sensor_id") if key_by_sensor else F.lit(None).cast("string")).alias("key"),
                 event_json().alias("value"))
             if topic_options:
@@ -174,22 +185,23 @@ def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor:
             else:
                 write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
             if console_rows != 0:
-                lines = batch.select(event_line().alias("line"))
+                lines = events.select(event_line().alias("line"))
                 if console_rows is not None:
                     lines = lines.limit(console_rows)
                 lines.foreachPartition(_print_lines)
-            write_batch_once(batch.where(F.col("type") == "ENTER")
-                             .groupBy("zone_id", window_start(F.col("event_ts"), HOUR)
-                                      .alias("hour_start"), "sensor_id")
-                             .agg(F.count(F.lit(1)).alias("entries")),
-                             f"{out.hourly_path}/{part}")
-            write_batch_once(_stage_counts(batch, "sink", "event_ts", width_seconds),
-                             f"{out.traffic_path}/sink/{part}")
+            write_batch_once(_sensor_entries(events), f"{out.hourly_path}/{part}")
         finally:
-            batch.unpersist()
+            pings.unpersist()
     return sink
 
 
+def _sensor_entries(events: DataFrame) -> DataFrame:
+    """Zone entries per zone, hour and sensor."""
+    return (events.where(F.col("type") == "ENTER")
+            .groupBy("zone_id", window_start(F.col("event_ts"), HOUR).alias("hour_start"), "sensor_id")
+            .agg(F.count(F.lit(1)).alias("entries")))
+
+
 def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None,
                           by: str = "cell", topic_options: dict | None = None,
@@ -218,11 +230,10 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     # Records read per micro-batch, reported in the query progress
     # (``lastProgress['observedMetrics']``) like the source counter of a dashboard.
     records = records.observe(f"{query_name}_records", F.count(F.lit(1)).alias("pings_read"))
-    events = geofence_events_stream(records, zones, by, on_invalid)
-    q = (events.writeStream.queryName(query_name)
+    pings = sensor_pings_stream(records, zones, by, on_invalid)
+    q = (pings.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
-         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock,
-                                   traffic_width_seconds))
+         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock))
          .trigger(**trigger).start())
     handle.queries.append(q)
     tq = (records.writeStream.queryName(f"{query_name}_traffic")
@@ -243,35 +254,52 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     return handle
 
 
-def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Per-batch output folders under ``path`` (none yet gives no rows)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def _late_sensors(pings: DataFrame) -> DataFrame:
+    """Sensors with records that came after newer ones (late, or copies)."""
+    late = pings.where(F.col("late")).select("sensor_id").distinct()
+    return F.broadcast(late) if late.count() <= BROADCAST_SENSORS else late
+
+
+def _settled(spark: SparkSession, handle: GeofenceStream) -> tuple[DataFrame, DataFrame]:
+    """The sensors with late records, and their events from all stored pings."""
+    pings = read_batches(spark, handle.pings_path, PING_SCHEMA)
+    late = _late_sensors(pings)
+    return late, zone_transitions(pings.join(late, "sensor_id", "left_semi"))
 
 
 def read_events(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
-    """The events written so far (each batch once)."""
-    return _read_parts(spark, handle.events_path, EVENT_SCHEMA + ", batch_id bigint").drop("batch_id")
+    """The events of all records so far, each once, in whatever order the records came."""
+    late, settled = _settled(spark, handle)
+    return (read_batches(spark, handle.events_path, EVENT_SCHEMA)
+            .join(late, "sensor_id", "left_anti").unionByName(settled))
 
 
 def read_hourly_entries(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
     """Zone entries per zone and hour, merged from the per-batch partial counts."""
-    parts = _read_parts(spark, handle.hourly_path, "zone_id string, hour_start timestamp, "
-                        "sensor_id string, entries bigint, batch_id bigint")
+    late, settled = _settled(spark, handle)
+    parts = (read_batches(spark, handle.hourly_path, HOURLY_SCHEMA)
+             .join(late, "sensor_id", "left_anti").unionByName(_sensor_entries(settled)))
     return parts.groupBy("zone_id", "hour_start").agg(
         F.sum("entries").alias("entries"), F.count_distinct("sensor_id").alias("sensors"))
 
 
 def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,
                        width_seconds: int = 60) -> DataFrame:
-    """Records per second at the source, the geofence step and the sink, per
-    window, merged from the per-batch counts (every record counts, however
-    late it arrived)."""
-    parts = [_read_parts(spark, f"{handle.traffic_path}/{k}", TRAFFIC_SCHEMA) for k in ("src", "sink")]
-    return (parts[0].unionByName(parts[1]).groupBy("stage", "window_start")
-            .agg(F.sum("n").alias("n"))
-            .withColumn("per_second", F.col("n") / F.lit(float(width_seconds))))
+    """Records per second at the source (copies included), the geofence step and
+    the sink, per window (every record counts, however late it arrived)."""
+    merged = (read_batches(spark, handle.traffic_path, TRAFFIC_SCHEMA)
+              .groupBy("window_start", *OFFSET_KEYS)
+              .agg(F.sum("n").alias("source"),
+                   F.bitmap_count(F.bitmap_or_agg("offsets")).alias("geofence"))
+              .groupBy("window_start").agg(F.sum("source").alias("source"),
+                                           F.sum("geofence").alias("geofence"))
+              .unpivot("window_start", ["source", "geofence"], "stage", "n"))
+    sunk = (read_events(spark, handle)
+            .groupBy(window_start(F.col("event_ts"), width_seconds).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("sink")))
+    return (merged.where(F.col("n") > 0).unionByName(sunk)
+            .select("stage", "window_start", "n",
+                    (F.col("n") / F.lit(float(width_seconds))).alias("per_second")))
 
 
 def read_quarantine(spark: SparkSession, handle: GeofenceStream) -> DataFrame:

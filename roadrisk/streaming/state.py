@@ -2,11 +2,16 @@
 
 Runs inside ``groupBy('sensor_id').applyInPandasWithState``: Spark routes all
 records of a sensor in a micro-batch to one call, with the sensor's state
-from earlier batches.  The state is the zone of the sensor's last ping and
-that ping's ``(seq, part)``, which also drops redelivered records (their
-offset is not past the last one processed).  The group a call receives is
-bounded by the micro-batch size (``maxOffsetsPerTrigger`` /
-``maxFilesPerTrigger``), never by the sensor's whole history.
+from earlier batches: the zone, ``seq`` and ``part`` of its newest ping.  The
+step gives every ping the zone of the ping before it; events follow from that
+in Spark expressions.
+
+A ping that is not past the sensor's newest one is either a redelivered copy
+or a record that arrived late.  The step cannot tell them apart without the
+sensor's whole history, so it passes both on marked ``late``; the event reader
+works such sensors out again from their stored pings.  A call never holds more
+than about ``PIECE_ROWS`` rows: a sensor with more rows in one micro-batch is
+taken in pieces, and a piece's rows that belong before an earlier piece are late.
 """
 
 from __future__ import annotations
@@ -14,7 +19,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -22,54 +26,51 @@ from pyspark import cloudpickle
 # means executors need no copy of the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EVENT_SCHEMA = ("sensor_id string, seq bigint, ordinal int, event_ts timestamp, "
-                "type string, zone_id string")
+PING_SCHEMA = ("sensor_id string, seq bigint, part int, event_ts timestamp, zone string, "
+               "prev_zone string, late boolean")
 STATE_SCHEMA = "zone string, seq bigint, part int"
+PIECE_ROWS = 500_000
+
+
+def with_previous_zone(pdf: pd.DataFrame, last: tuple | None) -> tuple[pd.DataFrame, tuple]:
+    """One sensor's pings (``seq, part, event_ts, zone``) in order with
+    ``prev_zone`` and ``late``, and the new newest ping.  ``last`` is the newest
+    ping so far as ``(zone, seq, part)``, or None."""
+    pdf = (pdf.sort_values(["seq", "part"], kind="stable").drop_duplicates(["seq", "part"])
+           .reset_index(drop=True))
+    zone = pdf["zone"].astype(object).where(pdf["zone"].notna(), None)
+    late = pd.Series(False, index=pdf.index)
+    if last is not None:
+        late = (pdf["seq"] < last[1]) | ((pdf["seq"] == last[1]) & (pdf["part"] <= last[2]))
+    n_late = int(late.sum())  # late pings sort before all others
+    fresh = zone.tolist()[n_late:]
+    before = [None if last is None else last[0]] + fresh[:-1]
+    prev = [None] * n_late + before[:len(fresh)]
+    out = pdf.assign(zone=zone, prev_zone=pd.Series(prev, index=pdf.index, dtype=object), late=late)
+    if fresh:
+        newest = pdf.iloc[-1]
+        last = (fresh[-1], int(newest["seq"]), int(newest["part"]))
+    return out, last
 
 
-def transitions_frame(sensor_id: str, pdf: pd.DataFrame, zone0, seq0, part0):
-    """Events of one sensor's new pings (sorted, distinct, after the state),
-    and the new state.  ``pdf`` has ``seq, part, event_ts, zone``."""
-    pdf = pdf.sort_values(["seq", "part"], kind="stable").drop_duplicates(["seq", "part"])
-    if seq0 is not None:
-        newer = (pdf["seq"] > seq0) | ((pdf["seq"] == seq0) & (pdf["part"] > part0))
-        pdf = pdf[newer]
-    if pdf.empty:
-        return None, None
-    zone = pdf["zone"].astype(object).where(pdf["zone"].notna(), None).reset_index(drop=True)
-    prev = zone.shift(1).astype(object)
-    prev.iloc[0] = zone0
-    prev = prev.where(prev.notna(), None)
-    has_zone = zone.notna().to_numpy()
-    has_prev = prev.notna().to_numpy()
-    same = ((zone == prev) & has_zone & has_prev) | (~has_zone & ~has_prev)
-    changed = ~np.asarray(same, dtype=bool)
-    zone, prev = zone.to_numpy(), prev.to_numpy()
-    seq = pdf["seq"].to_numpy()
-    ts = pdf["event_ts"].to_numpy()
-    left = changed & has_prev
-    enter = changed & has_zone
-    events = pd.concat([
-        pd.DataFrame({"seq": seq[left], "ordinal": 0, "event_ts": ts[left],
-                      "type": "LEFT", "zone_id": prev[left]}),
-        pd.DataFrame({"seq": seq[enter], "ordinal": 1, "event_ts": ts[enter],
-                      "type": "ENTER", "zone_id": zone[enter]}),
-    ], ignore_index=True)
-    events.insert(0, "sensor_id", sensor_id)
-    events = events.sort_values(["seq", "ordinal"], kind="stable")
-    last = pdf.iloc[-1]
-    return events, (zone[-1], int(last["seq"]), int(last["part"]))
+def pieces(pdfs: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The frames joined into pieces of at least ``rows`` rows (the last may be shorter)."""
+    held, n = [], 0
+    for pdf in pdfs:
+        held.append(pdf)
+        n += len(pdf)
+        if n >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held, n = [], 0
+    if n:
+        yield pd.concat(held, ignore_index=True)
 
 
 def geofence_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """``applyInPandasWithState`` function: one sensor, one micro-batch."""
-    (sensor_id,) = key
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    zone0 = seq0 = part0 = None
-    if state.exists:
-        zone0, seq0, part0 = state.get
-    events, new_state = transitions_frame(sensor_id, pdf, zone0, seq0, part0)
-    if new_state is not None:
-        state.update(new_state)
-    if events is not None and not events.empty:
-        yield events[["sensor_id", "seq", "ordinal", "event_ts", "type", "zone_id"]]
+    last = state.get if state.exists else None
+    for piece in pieces(pdfs, PIECE_ROWS):
+        out, last = with_previous_zone(piece, last)
+        state.update(last)
+        yield out.assign(sensor_id=key[0])[
+            ["sensor_id", "seq", "part", "event_ts", "zone", "prev_zone", "late"]]

@@ -47,12 +47,14 @@ def odd() -> str:
     return path
 
 
-def duck(data_dir: str):
+def duck(data_dir: str, patterns: dict[str, str] | None = None):
+    """``patterns`` names the files of tables that are stored as folders."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = os.path.join(data_dir, (patterns or {}).get(name, f"{name}.parquet"))
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con

@@ -5,21 +5,25 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import roadrisk
 from roadrisk.plans import geofence as g
 from roadrisk.plans import geofence_sql as q
 from roadrisk.plans import streams
 from roadrisk.sources.pings import RECORD_SCHEMA
 from roadrisk.sources.tables import read_stream_folder, read_table, read_table_stream
 from roadrisk.sources.zones import zone_table
-from roadrisk.streaming.dashboards import read_active_sensors
+from roadrisk.streaming import state
 from roadrisk.streaming.geofence_job import (read_events, read_hourly_entries, read_quarantine,
                                              read_traffic_rates, start_geofence_stream)
 
@@ -177,3 +181,78 @@ def test_observed_record_counts(spark, sf0001):
     handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/ckpt", console_rows=0)
     handle.await_termination()
     assert handle.records_read() == read_table(spark, sf0001, "sensor_pings").count()
+
+
+# Made-up pings of two sensors: offsets in order, one in a zone, one out, and so on.
+def _pings(offsets):
+    start = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for o in offsets:
+        lat = 40.0001 if o % 3 else 41.0001
+        rows.append((0, o, start + dt.timedelta(minutes=o), "k",
+                     f'{{"sensorId":"s{o % 2}","latitude":{lat},"longitude":-8.0001}}'))
+    return pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate([
+        ("topic_partition", pa.int32()), ("log_offset", pa.int64()),
+        ("created_ts", pa.timestamp("us", "UTC")), ("record_key", pa.string()),
+        ("payload", pa.string())])})
+
+
+def _folder_table(files) -> str:
+    """A data folder whose ping table is a folder with these files, oldest first."""
+    data_dir = tempfile.mkdtemp(prefix="stream-folder-")
+    os.makedirs(os.path.join(data_dir, "sensor_pings.parquet"))
+    for i, offsets in enumerate(files):
+        path = os.path.join(data_dir, "sensor_pings.parquet", f"part-{i}.parquet")
+        pq.write_table(_pings(offsets), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    pq.write_table(pa.table({"line_no": pa.array([1], pa.int64()), "line": ["200000:-40001,7"]}),
+                   os.path.join(data_dir, "zone_lines.parquet"))
+    return data_dir
+
+
+@pytest.mark.parametrize("files", [
+    [range(20, 40), range(0, 20)],                                   # newer offsets first
+    [range(0, 40, 3), range(1, 40, 3), range(2, 40, 3)],             # interleaved
+    [range(0, 30), range(10, 40)],                                   # ten records come twice or more
+], ids=["newer-first", "interleaved", "repeated"])
+def test_any_order_of_files_gives_the_batch_result(spark, files, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    data_dir = _folder_table(files)
+    expected = sorted(spark_rows(g.geofence_events(spark, data_dir)))
+    assert len(expected) > 10
+    url = f"file://{data_dir}"
+    handle = streams.run_geofence_stream(spark, url, console_rows=0)
+    assert sorted(spark_rows(read_events(spark, handle))) == expected
+    con = duck(data_dir, {"sensor_pings": "sensor_pings.parquet/*.parquet"})
+    assert_same_rows(read_hourly_entries(spark, handle), con.sql(q.ZONE_HOURLY_ENTRIES_SQL))
+    assert_same_rows(read_traffic_rates(spark, handle), con.sql(q.TRAFFIC_RATES_SQL))
+    per_minute = streams.active_sensors_per_minute_approx(spark, url)
+    assert_same_rows(per_minute, con.sql(q.ACTIVE_SENSORS_PER_MINUTE_EXACT_SQL))
+
+
+def test_long_group_is_taken_in_pieces():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    frames = [pd.DataFrame({"seq": [s], "part": [0], "event_ts": [pd.Timestamp(s)], "zone": ["z"]})
+              for s in (2, 1, 3)]
+    assert [len(p) for p in state.pieces(iter(frames), 2)] == [2, 1]
+    out = pd.concat(state.geofence_step(("s",), iter(frames), State()))
+    assert out["seq"].tolist() == [1, 2, 3] and not out["late"].any()
+
+
+def test_stream_job_runs_from_another_folder():
+    data_dir = _folder_table([range(0, 12)])
+    package_dir = os.path.dirname(os.path.dirname(roadrisk.__file__))
+    script = (f"import sys; sys.path.insert(0, {package_dir!r})\n"
+              "from roadrisk.session import build_session\n"
+              "from roadrisk.plans.streams import geofence_stream_job\n"
+              f"print('events', geofence_stream_job(build_session('local[2]', 2), {data_dir!r}).count())")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tempfile.mkdtemp(), env=env,
+                          capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "events " in done.stdout and "events 0" not in done.stdout

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadrisk.operators.sequences import neighbour, running_max_before
 from roadrisk.operators.transitions import zone_transitions
 from roadrisk.plans import geofence as g
-from roadrisk.streaming.state import transitions_frame
+from roadrisk.streaming.state import with_previous_zone
 
 T0 = dt.datetime(2022, 10, 3, 6, 0, 0)
 
@@ -86,19 +86,19 @@ def test_running_max_across_chunks(spark):
         assert out[i] == (max(vals[:i]) if i else None)
 
 
-def test_stream_step_matches_batch_for_every_split():
+def test_stream_step_gives_every_ping_the_zone_before_it():
     pdf = pd.DataFrame({"seq": range(len(VISIT)), "part": 0,
                         "event_ts": [T0 + dt.timedelta(seconds=i) for i in range(len(VISIT))],
                         "zone": [c if c in ZONES else None for c in VISIT]})
-    whole, _ = transitions_frame("s", pdf, None, None, None)
+    zones = pdf["zone"].where(pdf["zone"].notna(), None).tolist()
     for cut in range(1, len(VISIT)):
-        first, state = transitions_frame("s", pdf.iloc[:cut], None, None, None)
+        first, last = with_previous_zone(pdf.iloc[:cut], None)
         # The second batch also repeats the first one's last record, as a redelivery would.
-        second, _ = transitions_frame("s", pdf.iloc[cut - 1:], *state)
-        parts = [x for x in (first, second) if x is not None]
-        joined = pd.concat(parts, ignore_index=True)
-        assert joined[["seq", "ordinal", "type", "zone_id"]].values.tolist() == \
-            whole[["seq", "ordinal", "type", "zone_id"]].values.tolist()
+        second, last = with_previous_zone(pdf.iloc[cut - 1:], last)
+        assert second["late"].tolist() == [True] + [False] * (len(VISIT) - cut)
+        joined = pd.concat([first, second[~second["late"]]])
+        assert joined["prev_zone"].tolist() == [None] + zones[:-1]
+        assert last == (zones[-1], len(VISIT) - 1, 0)
 
 
 def test_event_laws(spark, sf001):
