@@ -41,20 +41,22 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_merge_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the merged accident table to ``out_path`` (default: the shared
-    work folder) as a new version that replaces the earlier ones for
-    readers (``sinks.read_latest``), and return its rows as written."""
+    work folder) in the place of an earlier one, and return its rows.
+
+    The rows come from the feeds, not from the written files, so that they stay
+    readable when a later run replaces the table."""
     merged = merged_accidents(spark, data_dir)
-    path = save_table(merged, out_path or f"{shared_dir(spark)}/tables/accidents_merged")
-    return spark.read.parquet(path)
+    save_table(merged, out_path or f"{shared_dir(spark)}/tables/accidents_merged")
+    return merged
 
 
 def accident_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the cleaned accident table to ``out_path`` (default: the shared
-    work folder) as a new version replacing the earlier ones for readers,
-    and return its rows as written."""
+    work folder) in the place of an earlier one, and return its rows (from the
+    feeds, as ``accident_merge_job`` does)."""
     clean = clean_table(spark, data_dir)
-    path = save_table(clean, out_path or f"{shared_dir(spark)}/tables/accidents_clean")
-    return spark.read.parquet(path)
+    save_table(clean, out_path or f"{shared_dir(spark)}/tables/accidents_clean")
+    return clean
 
 
 def text_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,18 +124,21 @@ def street_key(c: Column) -> Column:
     return F.lower(clean_street(c))
 
 
-def jam_delay_around_accidents(spark: SparkSession, data_dir: str,
-                               window_minutes: float = 60.0) -> DataFrame:
+def jam_delay_around_accidents(spark: SparkSession, data_dir: str, window_minutes: float = 60.0,
+                               radius_m: float = 2_000.0) -> DataFrame:
     """Per timed national record with a street, the jam snapshots on the same
     street in the ``window_minutes`` before and after it: how many, their
     mean known delay (``delay_s`` of -1 is unknown) and their longest length.
+    A jam counts when a point of its line is within ``radius_m`` of the accident,
+    as many towns have streets of the same name; an accident without a position
+    has no jams.
 
     Snapshots and accidents meet on ``(street, time slot)`` with each accident
     probing its slot and the two next to it, so a busy street never pairs all
     of its accidents with all of its snapshots."""
     window_us = int(window_minutes * 60e6)
     reports = read_table(spark, data_dir, "accident_reports")
-    acc = (reports.select("accident_id", "street",
+    acc = (reports.select("accident_id", "street", "latitude", "longitude",
                           parse_datetime(F.col("occurred_raw"), ":").alias("occurred_at"))
            .where(F.col("occurred_at").isNotNull() & F.col("street").isNotNull())
            .withColumn("skey", street_key(F.col("street")))
@@ -144,16 +147,18 @@ def jam_delay_around_accidents(spark: SparkSession, data_dir: str,
     jams = (read_table(spark, data_dir, "traffic_jams").dropDuplicates(["jam_uuid", "pub_ts"])
             .where(F.col("street").isNotNull())
             .select(street_key(F.col("street")).alias("skey"), F.unix_micros("pub_ts").alias("_t"),
-                    "delay_s", "length_m")
+                    "delay_s", "length_m", F.from_json("line", LINE_SCHEMA).alias("line"))
             .withColumn("slot", F.floor(F.col("_t") / F.lit(window_us))))
     probes = (acc.withColumn("_s0", F.floor(F.col("_ta") / F.lit(window_us)))
               .select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_d"))
               .withColumn("slot", F.col("_s0") + F.col("_d")))
     near = (probes.join(jams, ["skey", "slot"])
-            .where(F.abs(F.col("_t") - F.col("_ta")) <= F.lit(window_us)))
+            .where((F.abs(F.col("_t") - F.col("_ta")) <= F.lit(window_us))
+                   & F.exists("line", lambda p: haversine_m(F.col("latitude"), F.col("longitude"),
+                                                            p["y"], p["x"]) <= radius_m)))
     before = F.col("_t") < F.col("_ta")
     known = F.col("delay_s") >= 0
-    keys = ["accident_id", "occurred_at", "street"]
+    keys = ["accident_id", "occurred_at", "street", "latitude", "longitude"]
     stats = near.groupBy(*keys).agg(
         F.count_if(before).alias("jams_before"),
         F.avg(F.when(before & known, F.col("delay_s"))).alias("mean_delay_before_s"),

@@ -1,28 +1,33 @@
 """Load every accident, weather and traffic-jam file of a folder into tables.
 
-Files are matched to a table by name: a file belongs to the known table whose
-name starts its file name (``accident_reports_2019.csv``,
-``traffic_jams-march.xlsx``).  CSV files are read by Spark's CSV reader with
-the table's declared schema, all files of a table in one scan.  Workbooks are
-read as binary files and parsed one workbook per task (``mapInPandas``), the
-values cast to the table's schema in Spark.  Each table is written as Parquet
-with mode ``ignore``: created when missing, left alone when it exists.
+Files anywhere below the folder are matched to a table by name: a file belongs
+to the known table whose name starts its file name (``accident_reports_2019.csv``)
+or, failing that, the name of a folder it is in.  In a workbook, each sheet whose
+name starts with a table name belongs to that table; a workbook without such
+sheets gives its first sheet to the table of its file name.  CSV columns are
+matched to the table by header name, all files with the same header in one scan.
+Workbooks are read as binary files and parsed one workbook per task
+(``mapInPandas``), the values cast to the table's schema in Spark.  Each table is
+created when missing and left alone when it exists; files that belong to no table
+are reported.
 """
 
 from __future__ import annotations
 
+import csv
 import os
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .sinks import save_table
-from .workbook import sheet_rows
+from .workbook import sheet_names, sheet_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -47,19 +52,27 @@ SOURCE_SCHEMAS = {
 FORMATS = {".csv": "csv", ".xlsx": "xlsx"}
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Files directly inside ``folder`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(path, path relative to ``folder``) of the files below ``folder`` on any
+    Hadoop file system; hidden ones are left out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().toString() for s in fs.listStatus(path) if s.isFile())
+    root = fs.getFileStatus(path).getPath().toString()
+    found, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        file = files.next().getPath().toString()
+        found.append((file, file[len(root):].lstrip("/")))
+    return sorted(f for f in found if not any(p.startswith(("_", ".")) for p in f[1].split("/")))
 
 
 def table_of(path: str, tables=tuple(SOURCE_SCHEMAS)) -> str | None:
-    """The known table a file belongs to: the longest table name its file name starts with."""
-    name = os.path.basename(path).lower()
-    matches = [t for t in tables if name.startswith(t)]
-    return max(matches, key=len) if matches else None
+    """The known table a file belongs to: the longest table name that starts its
+    file name, else the name of the nearest folder on its path that has one."""
+    for name in reversed(path.lower().split("/")):
+        matches = [t for t in tables if name.startswith(t)]
+        if matches:
+            return max(matches, key=len)
+    return None
 
 
 def _typed(df: DataFrame, schema: StructType) -> DataFrame:
@@ -77,30 +90,40 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_workbooks(spark: SparkSession, paths: list[str], schema: str,
-                   sheet: str | None = None) -> DataFrame:
-    """Rows of the first (or named) sheet of each workbook; the first row of
-    each sheet is its header, matched to the schema by column name."""
+def workbook_sheets(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
+    """(path, sheet name) of every sheet of the workbooks."""
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(path, name) for path, content in zip(batch["path"], batch["content"])
+                                for name in sheet_names(bytes(content))], columns=["path", "sheet"])
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return [tuple(r) for r in files.mapInPandas(names, "path string, sheet string")
+            .orderBy("path").collect()]
+
+
+def read_workbooks(spark: SparkSession, sheets: list[tuple[str, str]], schema: str) -> DataFrame:
+    """Rows of the given ``(path, sheet name)`` pairs; the first row of each
+    sheet is its header, matched to the schema by column name."""
     struct = StructType.fromDDL(schema)
     names = [f.name for f in struct.fields]
     text_schema = ", ".join(f"`{n}` string" for n in names)
+    wanted: dict[str, list[str]] = {}
+    for path, sheet in sheets:
+        wanted.setdefault(path, []).append(sheet)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
-                rows = sheet_rows(bytes(content), sheet)
-                header = next(rows, None)
-                if header is None:
-                    continue
-                where = {h: i for i, h in enumerate(header) if h is not None}
-                out = []
-                for r in rows:
-                    out.append([r[where[n]] if n in where and where[n] < len(r) else None
-                                for n in names])
-                yield pd.DataFrame(out, columns=names, dtype=object)
-
-    files = spark.read.format("binaryFile").load(paths)
-    return _typed(files.select("content").mapInPandas(parse, text_schema), struct)
+            for path, content in zip(batch["path"], batch["content"]):
+                for sheet in wanted[path]:
+                    rows = sheet_rows(bytes(content), sheet)
+                    where = {h: i for i, h in enumerate(next(rows, [])) if h is not None}
+                    out = [[r[where[n]] if n in where and where[n] < len(r) else None for n in names]
+                           for r in rows]
+                    yield pd.DataFrame(out, columns=names, dtype=object)
+
+    files = spark.read.format("binaryFile").load(list(wanted)).select("path", "content")
+    return _typed(files.mapInPandas(parse, text_schema), struct)
 
 
 # An empty unquoted CSV field is NULL and a quoted "" is the empty string; the
@@ -108,43 +131,88 @@ def read_workbooks(spark: SparkSession, paths: list[str], schema: str,
 CSV_NULL_MARKER = "\u0000"
 
 
-def read_csvs(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """CSV files with a header, read in one scan with the declared schema."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
-            .schema(schema).csv(paths))
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(c.strip().lower() for c in next(csv.reader([(line or "").lstrip("\ufeff")]), []))
+
+
+def read_csvs(spark: SparkSession, paths: list[str], schema: str,
+              multi_line: bool = False) -> DataFrame:
+    """CSV files with a header, whose names say which column is which; a column
+    that a file lacks is NULL there and unknown columns are left out.
+
+    ``multi_line`` accepts line breaks inside quoted fields, but then a file can't
+    be split over several tasks."""
+    fields = StructType.fromDDL(schema).fields
+    types = {f.name.lower(): f for f in fields}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        by_header.setdefault(csv_header(spark, path), []).append(path)
+    parts = []
+    for header, files in by_header.items():
+        found = StructType([StructField(h, types[h].dataType) if h in types and h not in header[:i]
+                            else StructField(f"_unknown_{i}", StringType())
+                            for i, h in enumerate(header)] or [StructField("_unknown", StringType())])
+        rows = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+                .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
+                .schema(found).csv(files))
+        parts.append(rows.select(*[
+            (F.col(f.name) if f.name.lower() in header else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ingest_folder(spark: SparkSession, folder: str, out_dir: str,
-                  schemas: dict[str, str] | None = None) -> DataFrame:
-    """Load every CSV and workbook of ``folder`` into ``out_dir/<table>``,
-    creating each table only if it is missing.  Returns one row per table:
-    files read and rows found."""
+                  schemas: dict[str, str] | None = None, multi_line: bool = False) -> DataFrame:
+    """Load every CSV and workbook below ``folder`` into ``out_dir/<table>``,
+    creating each table only if it is missing.  Returns one row per table (files
+    read and rows found) and one per file that belongs to no table, named in
+    ``skipped_file``."""
     schemas = schemas or SOURCE_SCHEMAS
-    groups: dict[str, dict[str, list[str]]] = {}
-    for path in list_files(spark, folder):
-        fmt = FORMATS.get(os.path.splitext(path)[1].lower())
-        table = table_of(path, tuple(schemas))
-        if fmt and table:
-            groups.setdefault(table, {}).setdefault(fmt, []).append(path)
+    tables = tuple(schemas)
+    csvs: dict[str, list[str]] = {}
+    books: dict[str, str | None] = {}
+    skipped = []
+    for path, name in list_files(spark, folder):
+        table = table_of(name, tables)
+        fmt = FORMATS.get(os.path.splitext(name)[1].lower())
+        if fmt == "xlsx":
+            books[path] = table
+        elif fmt == "csv" and table:
+            csvs.setdefault(table, []).append(path)
+        else:
+            skipped.append(path)
+    sheets: dict[str, list[tuple[str, str]]] = {}
+    listed = workbook_sheets(spark, list(books)) if books else []
+    for path, table in books.items():
+        found = [s for s in listed if s[0] == path]
+        named = [(table_of(sheet[1], tables), sheet) for sheet in found]
+        if not any(t for t, _ in named):
+            named = [(table, found[0])] if found else []
+        for t, sheet in named:
+            if t:
+                sheets.setdefault(t, []).append(sheet)
+        if not any(t for t, _ in named):
+            skipped.append(path)
     census = []
-    for table, by_format in sorted(groups.items()):
+    for table in sorted(csvs.keys() | sheets.keys()):
         parts = []
-        if "csv" in by_format:
-            parts.append(read_csvs(spark, by_format["csv"], schemas[table]))
-        if "xlsx" in by_format:
-            parts.append(read_workbooks(spark, by_format["xlsx"], schemas[table]))
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        save_table(df, f"{out_dir}/{table}", "ignore")
-        census.append((table, sum(len(v) for v in by_format.values())))
-    listing = spark.createDataFrame(census, "tbl_name string, files int")
-    counts = [spark.read.parquet(f"{out_dir}/{t}").agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.lit(t).alias("tbl_name"), "cnt") for t, _ in census]
-    if not counts:
-        return listing.withColumn("cnt", F.lit(0).cast("long"))
-    stacked = counts[0]
-    for c in counts[1:]:
-        stacked = stacked.unionByName(c)
-    return listing.join(stacked, "tbl_name")
+        if table in csvs:
+            parts.append(read_csvs(spark, csvs[table], schemas[table], multi_line))
+        if table in sheets:
+            parts.append(read_workbooks(spark, sheets[table], schemas[table]))
+        save_table(reduce(DataFrame.unionByName, parts), f"{out_dir}/{table}", "ignore")
+        files = len(csvs.get(table, [])) + len({path for path, _ in sheets.get(table, [])})
+        census.append(spark.read.parquet(f"{out_dir}/{table}").agg(F.count(F.lit(1)).alias("cnt"))
+                      .select(F.lit(table).alias("tbl_name"), F.lit(files).alias("files"), "cnt",
+                              F.lit(None).cast("string").alias("skipped_file")))
+    census.append(spark.createDataFrame([(None, 1, 0, path) for path in skipped],
+                                        "tbl_name string, files int, cnt bigint, skipped_file string"))
+    return reduce(DataFrame.unionByName, census)

@@ -52,41 +52,36 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def save_table(df: DataFrame, path: str, mode: str = "version",
-               partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a Parquet table at ``path``; return the folder written.
-
-    ``mode='version'`` adds a new version ``path/version=<n>`` that replaces
-    the earlier ones for readers (``read_latest``) without deleting them;
-    ``mode='ignore'`` creates the table only when it is missing.
+def save_table(df: DataFrame, path: str, mode: str = "replace",
+               partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the Parquet table at ``path``.
+
+    ``mode='replace'`` puts it in the place of an earlier table, which is moved
+    aside to a hidden folder next to it, never deleted; ``mode='ignore'`` leaves a
+    complete table alone.  The rows are written to a hidden folder first and moved
+    to ``path`` when complete, so a reader never sees half a table and an
+    interrupted run is made good by the next one.
     """
+    if mode not in ("replace", "ignore"):
+        raise ValueError("mode is 'replace' or 'ignore'")
     spark = df.sparkSession
-    if mode == "ignore":
-        target = path
-        writer = df.write.mode("ignore")
-    elif mode == "version":
-        done = [int(n.split("=", 1)[1]) for n in list_names(spark, path)
-                if n.startswith("version=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-        started = [n for n in list_names(spark, path) if n.startswith("version=")]
-        target = f"{path}/version={max(done + [len(started) - 1, -1]) + 1}"
-        while path_exists(spark, target):
-            target = f"{path}/version={int(target.rsplit('=', 1)[1]) + 1}"
-        writer = df.write.mode("errorifexists")
-    else:
-        raise ValueError("mode is 'version' or 'ignore'")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table written by ``save_table``."""
-    done = [int(n.split("=", 1)[1]) for n in list_names(spark, path)
-            if n.startswith("version=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    if not done:
-        raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(f"{path}/version={max(done)}")
+    if mode == "ignore" and path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex[:12]
+    fresh = f"{folder}/.{name}-{run}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(fresh)
+    if path_exists(spark, path):
+        _move(spark, path, f"{folder}/.{name}-before-{run}")
+    _move(spark, fresh, path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(new_path(source), new_path(target)):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -36,6 +36,13 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def sheet_names(data: bytes) -> list[str]:
+    """The names of the workbook's sheets, in order."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+    return [s.get("name") for s in book.findall("m:sheets/m:sheet", _NS)]
+
+
 def sheet_rows(data: bytes, sheet: str | None = None):
     """Yield each row of the sheet (the first one by default) as a list of
     strings or None, padded to the widest row seen so far."""

@@ -3,8 +3,10 @@ pairwise reading of small tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +44,6 @@ def _haversine(a, b, c, d):
 def test_jam_match_equals_pairwise(spark, sf001, radius, minutes):
     acc = jams.accident_points(read_table(spark, sf001, "accident_reports")).collect()
     pts = jams.jam_points(read_table(spark, sf001, "traffic_jams")).collect()
-    import datetime as dt
     expected = {}
     for a in acc:
         ta = a.occurred_at.replace(tzinfo=dt.timezone.utc).timestamp()
@@ -62,3 +63,19 @@ def test_jam_match_equals_pairwise(spark, sf001, radius, minutes):
            (r.snapshots, round(r.min_distance_m, 6)) for r in got}
     want = {k: (len(s), round(d, 6)) for k, (s, d) in expected.items()}
     assert got == want
+
+
+def test_jams_of_a_street_with_the_same_name_elsewhere_do_not_count(spark):
+    # Made-up accident and jams: one jam nearby, one in another town.
+    data_dir = tempfile.mkdtemp(prefix="jams-")
+    spark.createDataFrame([(1, "2020:01:01 12:00:00", "Rua A", 40.0, -8.0), (2, "2020:01:01 12:00:00", "Rua A", None, None)],
+                          "accident_id long, occurred_raw string, street string, latitude double, longitude double"
+                          ).write.parquet(f"{data_dir}/accident_reports.parquet")
+    at = dt.datetime(2020, 1, 1, 11, 50, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([("near", at, "Rua A", 60, 500, '[{"x": -8.001, "y": 40.001}]'),
+                           ("far", at, "Rua A", 600, 900, '[{"x": -9.0, "y": 41.0}]')],
+                          "jam_uuid string, pub_ts timestamp, street string, delay_s int, length_m int, line string"
+                          ).write.parquet(f"{data_dir}/traffic_jams.parquet")
+    rows = {r.accident_id: r for r in jams.jam_delay_around_accidents(spark, data_dir).collect()}
+    assert (rows[1].jams_before, rows[1].mean_delay_before_s, rows[1].max_length_before_m) == (1, 60.0, 500)
+    assert rows[2].jams_before == 0

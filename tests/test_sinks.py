@@ -1,31 +1,35 @@
-"""Table sinks never delete: versions pile up and readers see the newest;
-'ignore' leaves an existing table alone; a replayed batch adds nothing."""
+"""Table sinks never delete: a replaced table is moved aside; 'ignore' leaves
+a complete table alone; a replayed batch adds nothing."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from roadrisk.sources.sinks import read_latest, save_table, write_batch_once
+from roadrisk.sources.sinks import read_batches, save_table, write_batch_once
 
 
-def test_versions_and_ignore(spark):
-    base = os.path.join(tempfile.mkdtemp(prefix="sinks-"), "t")
+def test_replace_and_ignore(spark):
+    folder = tempfile.mkdtemp(prefix="sinks-")
     one = spark.createDataFrame([(1,)], "a int")
     two = spark.createDataFrame([(2,), (3,)], "a int")
-    p1 = save_table(one, base)
-    p2 = save_table(two, base)
-    assert p1 != p2 and os.path.isdir(p1)
-    assert sorted(r.a for r in read_latest(spark, base).collect()) == [2, 3]
-    kept = os.path.join(os.path.dirname(base), "kept")
-    save_table(one, kept, "ignore")
-    save_table(two, kept, "ignore")
-    assert [r.a for r in spark.read.parquet(kept).collect()] == [1]
+    save_table(one, f"{folder}/t")
+    save_table(two, f"{folder}/t")
+    assert sorted(r.a for r in spark.read.parquet(f"{folder}/t").collect()) == [2, 3]
+    (aside,) = [n for n in os.listdir(folder) if n.startswith(".t-before-")]
+    assert [r.a for r in spark.read.parquet(f"{folder}/{aside}").collect()] == [1]
+    save_table(one, f"{folder}/kept", "ignore")
+    save_table(two, f"{folder}/kept", "ignore")
+    assert [r.a for r in spark.read.parquet(f"{folder}/kept").collect()] == [1]
 
 
 def test_batch_written_once(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="batch-"), "batch_id=0")
+    folder = tempfile.mkdtemp(prefix="batch-")
     df = spark.createDataFrame([(1,), (2,)], "a int")
-    write_batch_once(df, path)
-    write_batch_once(df, path)
-    assert spark.read.parquet(path).count() == 2
+    # An attempt that failed before its commit left files behind.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{folder}/batch_id=0/attempt=0")
+    write_batch_once(df, f"{folder}/batch_id=0")
+    write_batch_once(df, f"{folder}/batch_id=0")
+    write_batch_once(df, f"{folder}/batch_id=1")
+    assert read_batches(spark, folder, "a int").count() == 4
