@@ -1,14 +1,12 @@
 """Removal of passages of several lines that repeat across documents.
 
-Each line is hashed, and a rolling hash over the last two line hashes decides
-whether a chunk ends after a line.  Chunk ends depend on nothing but the lines
-before them, so a shared passage is cut alike wherever it stands in a document.
-From every line a chunk runs to the next end that gives it two lines or more.
-A chunk that is found anywhere else is removed except for its first occurrence
-(smallest document id, then position), after its text has been compared with
-that occurrence byte by byte.
-
-Chunks travel as hashes and positions.  Texts move only for the first
+A rolling hash over two lines gives every pair of neighbouring lines a value
+that depends on nothing else, so each pair of a shared passage is found wherever
+the passage stands in a document.  A pair that is found anywhere else counts as
+repeated except for its first occurrence (smallest document id, then position),
+after its text has been compared with that occurrence byte by byte.
+
+Pairs travel as hashes and positions.  Texts move only for the first
 occurrences and their comparison with the documents that repeat them.
 """
 
@@ -20,13 +18,7 @@ from pyspark.sql import functions as F
 from ..plans.staging import stage_table
 from .words import let
 
-# So many lines out of 4 end a chunk.
-ENDS = 3
-
-# A chunk ends after so many lines at the latest.
-MOST_LINES = 32
-
-# Shorter chunks, such as two one-word lines, repeat by chance and stay.
+# Shorter pairs, such as two one-word lines, repeat by chance and stay.
 LEAST_CHARS = 100
 
 
@@ -34,33 +26,17 @@ def _passage(lines: Column, first: Column, last: Column) -> Column:
     return F.array_join(F.slice(lines, first + F.lit(1), last - first + F.lit(1)), "\n")
 
 
-def chunks(lines: Column, least_chars: int = LEAST_CHARS) -> Column:
-    """The chunks of an array of lines, as structs ``first``, ``last`` (line
-    numbers from 0) and ``hash``."""
-    def ends(hashes: Column) -> Column:
-        return F.filter(F.sequence(F.lit(1), F.size(hashes) - 1), lambda i: (
-            (i == F.size(hashes) - 1)
-            | (F.pmod(F.xxhash64(hashes[i - F.lit(1)], hashes[i]), F.lit(4)) < ENDS)))
-
-    def spans(at: Column) -> Column:
-        """From the end before it (where the last line may start a chunk too)
-        to each end, in pieces of at most ``MOST_LINES``."""
-        return F.flatten(F.transform(at, lambda end, k: F.transform(
-            F.sequence(F.when(k == 0, F.lit(0)).otherwise(F.get(at, k - F.lit(1))),
-                       end - F.lit(1), F.lit(MOST_LINES)),
-            lambda start: F.struct(start.alias("start"),
-                                   F.least(start + F.lit(MOST_LINES), end).alias("end")))))
+def _pair(lines: Column, first: Column) -> Column:
+    return _passage(lines, first, first + F.lit(1))
 
-    def starts(span: Column) -> Column:
-        return F.transform(F.sequence(span["start"], span["end"] - F.lit(1)), lambda first: let(
-            _passage(lines, first, span["end"]), lambda text: F.struct(
-                first.alias("first"), span["end"].alias("last"),
-                F.when(F.char_length(text) >= least_chars, F.xxhash64(text)).alias("hash"))))
 
-    found = let(F.transform(lines, lambda line: F.xxhash64(line)),
-                lambda hashes: let(ends(hashes), lambda at: F.flatten(
-                    F.transform(spans(at), starts))))
-    return F.when(F.size(lines) > 1, F.filter(found, lambda c: c["hash"].isNotNull()))
+def line_pairs(lines: Column, least_chars: int = LEAST_CHARS) -> Column:
+    """All pairs of neighbouring lines, as structs ``first`` (the number of the
+    first line, from 0) and ``hash``."""
+    return F.when(F.size(lines) > 1, F.transform(F.filter(
+        F.sequence(F.lit(0), F.size(lines) - 2),
+        lambda first: F.char_length(_pair(lines, first)) >= least_chars), lambda first: F.struct(
+            first.alias("first"), F.xxhash64(_pair(lines, first)).alias("hash"))))
 
 
 def _lines(text: str) -> Column:
@@ -70,42 +46,37 @@ def _lines(text: str) -> Column:
 def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
                             removed: str | None = "removed_lines",
                             least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text`` and, unless
-    ``removed`` is None, the number of lines taken out.
+    """``docs`` with repeated pairs of at least ``least_chars`` characters taken
+    out of ``text`` and, unless ``removed`` is None, the number of lines taken out.
 
     Every document stays, if only with the lines that it alone has, or none.
     NULL texts stay NULL.  Rows with the same key count as one document: what
     they share with each other stays.  Documents without a key come first."""
     spark = docs.sparkSession
     found = stage_table(spark, docs.select(F.col(key).alias("key"), let(
-        _lines(text), lambda ls: chunks(ls, least_chars)).alias("chunks"))
-        .select("key", F.inline("chunks")), "line-chunks")
-    place = F.struct("key", "first", "last")
+        _lines(text), lambda ls: line_pairs(ls, least_chars)).alias("pairs")).select("key", F.inline("pairs")), "line-pairs")
+    place = F.struct("key", "first")
     repeated = (found.groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-                .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))
-                       | (F.col("origin.first") != F.col("other.first"))).drop("other"))
-    # Of the chunks that end at a line, the longest repeated one covers the rest.
+                .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))).drop("other"))
     cut = stage_table(spark, found.join(repeated, "hash")
                       .where(~F.col("key").eqNullSafe(F.col("origin.key")))
-                      .groupBy("key", "last").agg(F.min_by(
-                          F.struct("first", "hash", "origin"), "first").alias("c"))
-                      .select("key", "last", "c.*"), "line-cuts")
+                      .dropDuplicates(["key", "first", "hash"]), "line-cuts")
 
     # The text of each first occurrence, from the documents that hold them.
     texts = docs.select(F.col(key).alias("own"), F.col(text).alias("held"))
     asked = (cut.select("hash", "origin.*").distinct().groupBy(F.col("key").alias("origin_key"))
-             .agg(F.collect_list(F.struct("hash", "first", "last")).alias("asked")))
+             .agg(F.collect_list(F.struct("hash", "first")).alias("asked")))
     origins = (texts.join(asked, F.col("own").eqNullSafe(F.col("origin_key")))
                .select(let(_lines("held"), lambda ls: F.transform("asked", lambda c: F.struct(
-                   c["hash"].alias("hash"), _passage(ls, c["first"], c["last"]).alias("passage"))))
+                   c["hash"].alias("hash"), _pair(ls, c["first"]).alias("passage"))))
                    .alias("p")).select(F.inline("p"))
                .where(F.xxhash64("passage") == F.col("hash")).dropDuplicates(["hash"]))
     cuts = (cut.join(origins, "hash").groupBy(F.col("key").alias("cut_key"))
-            .agg(F.collect_list(F.struct("first", "last", "passage")).alias("cuts")))
+            .agg(F.collect_list(F.struct("first", "passage")).alias("cuts")))
 
     def kept(ls: Column) -> Column:
-        same = F.filter("cuts", lambda c: _passage(ls, c["first"], c["last"]) == c["passage"])
-        gone = F.flatten(F.transform(same, lambda c: F.sequence(c["first"], c["last"])))
+        same = F.filter("cuts", lambda c: _pair(ls, c["first"]) == c["passage"])
+        gone = F.flatten(F.transform(same, lambda c: F.sequence(c["first"], c["first"] + F.lit(1))))
         return let(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), gone), lambda rest: F.struct(
             F.array_join(F.transform(rest, lambda i: ls[i]), "\n").alias("text"),
             (F.size(ls) - F.size(rest)).alias("removed")))

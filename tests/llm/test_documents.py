@@ -71,6 +71,14 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert [got[i].text for i in (2, 3, 4, 6)] == ["short\nline", None, "", "short\nline"]
 
 
+def test_passages_of_two_lines_go(spark):
+    shared = [f"passage {i} {'begins ' * 9}\nand {i} {'ends ' * 9}" for i in range(40)]
+    texts = ["\n".join(f"{p}\nown {d} {i}" for i, p in enumerate(shared)) for d in range(2)]
+    got = {r.doc_id: r for r in lines.without_repeated_chunks(table(spark, texts)).collect()}
+    assert got[0].text == texts[0]
+    assert got[1].text == "\n".join(f"own 1 {i}" for i in range(40)) and got[1].removed_lines == 80
+
+
 def test_fingerprints_add_up(spark):
     df = spark.createDataFrame([("a b.\nc d.\ne", "e\na b.\nc d.", "a b.", "c d.\ne", None)],
                                "x string, y string, part string, rest string, none string")
