@@ -4,7 +4,8 @@ A rolling hash over two lines gives every pair of neighbouring lines a value
 that depends on nothing else, so each pair of a shared passage is found wherever
 the passage stands in a document.  A pair that is found anywhere else counts as
 repeated except for its first occurrence (smallest document id, then position),
-after its text has been compared with that occurrence byte by byte.
+after its text has been compared with that occurrence byte by byte.  Repeated
+pairs that overlap form a run, and runs of some length are removed.
 
 Pairs travel as hashes and positions.  Texts move only for the first
 occurrences and their comparison with the documents that repeat them.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ..plans.staging import stage_table
 from .words import let
 
-# Shorter pairs, such as two one-word lines, repeat by chance and stay.
+# Shorter runs, such as two one-word lines, repeat by chance and stay.
 LEAST_CHARS = 100
 
 
@@ -30,15 +31,23 @@ def _pair(lines: Column, first: Column) -> Column:
     return _passage(lines, first, first + F.lit(1))
 
 
-def line_pairs(lines: Column, least_chars: int = LEAST_CHARS) -> Column:
+def line_pairs(lines: Column) -> Column:
     """All pairs of neighbouring lines, as structs ``first`` (the number of the
     first line, from 0) and ``hash``."""
-    return F.when(F.size(lines) > 1, F.transform(F.filter(
-        F.sequence(F.lit(0), F.size(lines) - 2),
-        lambda first: F.char_length(_pair(lines, first)) >= least_chars), lambda first: F.struct(
+    return F.when(F.size(lines) > 1, F.transform(
+        F.sequence(F.lit(0), F.size(lines) - 2), lambda first: F.struct(
             first.alias("first"), F.xxhash64(_pair(lines, first)).alias("hash"))))
 
 
+def runs(firsts: Column) -> Column:
+    """The runs of overlapping line pairs, as structs ``first`` and ``last`` (line
+    numbers), from the sorted distinct numbers of the pairs' first lines."""
+    begins = F.array_except(firsts, F.transform(firsts, lambda i: i + F.lit(1)))
+    ends = F.array_except(firsts, F.transform(firsts, lambda i: i - F.lit(1)))
+    return F.zip_with(begins, ends, lambda begin, end: F.struct(
+        begin.alias("first"), (end + F.lit(1)).alias("last")))
+
+
 def _lines(text: str) -> Column:
     return F.split(F.col(text), "\n")
 
@@ -46,7 +55,7 @@ def _lines(text: str) -> Column:
 def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
                             removed: str | None = "removed_lines",
                             least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``docs`` with repeated pairs of at least ``least_chars`` characters taken
+    """``docs`` with repeated runs of at least ``least_chars`` characters taken
     out of ``text`` and, unless ``removed`` is None, the number of lines taken out.
 
     Every document stays, if only with the lines that it alone has, or none.
@@ -54,7 +63,7 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
     they share with each other stays.  Documents without a key come first."""
     spark = docs.sparkSession
     found = stage_table(spark, docs.select(F.col(key).alias("key"), let(
-        _lines(text), lambda ls: line_pairs(ls, least_chars)).alias("pairs")).select("key", F.inline("pairs")), "line-pairs")
+        _lines(text), line_pairs).alias("pairs")).select("key", F.inline("pairs")), "line-pairs")
     place = F.struct("key", "first")
     repeated = (found.groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
                 .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))).drop("other"))
@@ -76,7 +85,10 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     def kept(ls: Column) -> Column:
         same = F.filter("cuts", lambda c: _pair(ls, c["first"]) == c["passage"])
-        gone = F.flatten(F.transform(same, lambda c: F.sequence(c["first"], c["first"] + F.lit(1))))
+        firsts = F.array_sort(F.array_distinct(F.transform(same, lambda c: c["first"])))
+        long = F.filter(let(firsts, runs), lambda r: F.char_length(
+            _passage(ls, r["first"], r["last"])) >= least_chars)
+        gone = F.flatten(F.transform(long, lambda r: F.sequence(r["first"], r["last"])))
         return let(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), gone), lambda rest: F.struct(
             F.array_join(F.transform(rest, lambda i: ls[i]), "\n").alias("text"),
             (F.size(ls) - F.size(rest)).alias("removed")))

@@ -71,6 +71,13 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert [got[i].text for i in (2, 3, 4, 6)] == ["short\nline", None, "", "short\nline"]
 
 
+def test_long_passages_of_short_lines_go(spark):
+    passage = "\n".join(f"item {i} of the list" for i in range(12))
+    texts = [f"one\n{passage}\ntwo", f"three\n{passage}\nfour", "item 1 of the list\nitem 2 of the list"]
+    got = {r.doc_id: r for r in lines.without_repeated_chunks(table(spark, texts)).collect()}
+    assert [got[i].text for i in range(3)] == [texts[0], "three\nfour", texts[2]]
+
+
 def test_passages_of_two_lines_go(spark):
     shared = [f"passage {i} {'begins ' * 9}\nand {i} {'ends ' * 9}" for i in range(40)]
     texts = ["\n".join(f"{p}\nown {d} {i}" for i, p in enumerate(shared)) for d in range(2)]
