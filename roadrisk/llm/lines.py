@@ -1,4 +1,4 @@
-"""Removal of passages of several lines that repeat across documents.
+"""Removal of passages of several lines that repeat across or within documents.
 
 A rolling hash over two lines gives every pair of neighbouring lines a value
 that depends on nothing else, so each pair of a shared passage is found wherever
@@ -60,15 +60,18 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     Every document stays, if only with the lines that it alone has, or none.
     NULL texts stay NULL.  Rows with the same key count as one document: what
-    they share with each other stays.  Documents without a key come first."""
+    they share at the same lines stays.  Documents without a key come first."""
     spark = docs.sparkSession
     found = stage_table(spark, docs.select(F.col(key).alias("key"), let(
         _lines(text), line_pairs).alias("pairs")).select("key", F.inline("pairs")), "line-pairs")
     place = F.struct("key", "first")
     repeated = (found.groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-                .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))).drop("other"))
+                .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))
+                       | (F.col("origin.first") != F.col("other.first"))).drop("other"))
+    # Where one line stands many times in a row, pairs overlap their first occurrence.
     cut = stage_table(spark, found.join(repeated, "hash")
-                      .where(~F.col("key").eqNullSafe(F.col("origin.key")))
+                      .where(~F.col("key").eqNullSafe(F.col("origin.key"))
+                             | (F.col("first") > F.col("origin.first") + 1))
                       .dropDuplicates(["key", "first", "hash"]), "line-cuts")
 
     # The text of each first occurrence, from the documents that hold them.

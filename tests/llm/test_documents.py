@@ -86,6 +86,14 @@ def test_passages_of_two_lines_go(spark):
     assert got[1].text == "\n".join(f"own 1 {i}" for i in range(40)) and got[1].removed_lines == 80
 
 
+def test_passages_repeated_in_one_document_go(spark):
+    passage = "\n".join(f"line {i} of a passage that stands here again and again" for i in range(3))
+    texts = [f"{passage}\nonce\n{passage}\ntwice\n{passage}", "\n".join(["over and over " * 5] * 9)]
+    got = {r.doc_id: r for r in lines.without_repeated_chunks(table(spark, texts)).collect()}
+    assert got[0].text == f"{passage}\nonce\ntwice" and got[0].removed_lines == 6
+    assert got[1].text == "\n".join(["over and over " * 5] * 2)
+
+
 def test_fingerprints_add_up(spark):
     df = spark.createDataFrame([("a b.\nc d.\ne", "e\na b.\nc d.", "a b.", "c d.\ne", None)],
                                "x string, y string, part string, rest string, none string")
