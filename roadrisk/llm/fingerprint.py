@@ -84,12 +84,13 @@ def combined(a: Column, b: Column, sign: int = 1) -> Column:
 def _length(counts: Column, n: Column) -> Column:
     """Estimated sum of squared multiplicities of a multiset of ``n`` (maybe
     negative) paragraphs from its packed bit counts: each lane, as ones minus
-    zeros, is a random walk of that length."""
-    half, full = 1 << LANE_BITS - 2, 1 << LANE_BITS - 1
+    zeros, is a random walk of that length.  Lanes wrap, but a walk stays far
+    closer to zero than its length, so it is the remainder next to zero."""
+    half, full = 1 << LANE_BITS - 1, 1 << LANE_BITS
 
     def lane(word: Column, i: int) -> Column:
-        value = _shifted(word, F.lit(LANE_BITS * i)).bitwiseAND(F.lit(full - 1))
-        walk = F.lit(2) * F.when(value >= half, value - full).otherwise(value) - n
+        value = _shifted(word, F.lit(LANE_BITS * i)).bitwiseAND(F.lit(half - 1))
+        walk = F.pmod(F.lit(2) * value - n + F.lit(half), F.lit(full)) - F.lit(half)
         return (walk * walk).cast("double")
     return F.aggregate(counts, F.lit(0.0), lambda total, word: total + sum(
         (lane(word, i) for i in range(1, LANES_PER_LONG)), lane(word, 0))) / F.lit(float(N_LANES))

@@ -114,6 +114,18 @@ def test_edited_documents(spark):
     assert all(0.2 < got[i].near_edited < 0.8 and got[i].near_next < 0.35 for i in range(1, 30))
 
 
+def test_likeness_of_long_documents(spark):
+    def text(*parts):
+        return "\n".join(f"sentence {name} {i}" for name, n in parts for i in range(n))
+    df = spark.createDataFrame([(text(("a", 20_000)), text(("a", 10_000), ("b", 10_000)),
+                                 text(("c", 20_000)))], "a string, half string, other string")
+    v = {c: fingerprint.fingerprint(F.col(c)) for c in df.columns}
+    half, other = df.select(*[v[c].alias(c) for c in df.columns]).select(
+        fingerprint.likeness(F.col("a"), F.col("half")),
+        fingerprint.likeness(F.col("a"), F.col("other"))).first()
+    assert 0.2 < half < 0.8 and other < 0.35
+
+
 def texts_tie():
     return "été " * 10
 
