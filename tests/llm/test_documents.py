@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(shingles(t, 3)) for t in texts]
 
 
+def test_sketch_keeps_an_unlucky_pair_at_the_threshold(spark):
+    # 8,500 of 10,000 shingles shared, but more bins differ than in 99.8 percent of such pairs.
+    hashes = np.random.default_rng(1325).integers(0, 2**63, 10_000, dtype=np.uint64)
+    a, b = (neardup.sketch(s).view(np.int64).tolist() for s in (hashes[:9_250], hashes[750:]))
+    df = spark.createDataFrame([(a, b)], "a array<long>, b array<long>")
+    assert df.select(neardup.may_reach("a", "b", 85)).first()[0]
+
+
 def test_distinct_documents_with_odd_ids(spark):
     long = " ".join(WORDS[:50])
     docs = table(spark, [long, long, "other text here", "other text here", None, "x y"],
