@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without passages that an earlier document has."""
+    """The documents without passages that they or earlier documents have before."""
     cut = lines.without_repeated_chunks(docs, removed=None)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 

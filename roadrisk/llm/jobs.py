@@ -67,6 +67,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier document has."""
+    """Every document without the passages that it or an earlier document has before."""
     return lines.without_repeated_chunks(
         read_table(spark, data_dir, "documents").select("doc_id", "text"))
