@@ -1,8 +1,8 @@
 """The text operators applied to stored tables.
 
-Each job is a function of ``(spark, data_dir)`` over the tables ``documents``
-and ``labels`` of a data folder.  Tokenizer files are taken from the folder in
-the environment variable ``TOKENIZER_DIR``.
+Each job is a function of ``(spark, data_dir)`` over the tables ``documents``,
+``labels``, ``benchmark`` and ``embeddings`` of a data folder.  Tokenizer files
+are taken from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import read_table
-from . import bpe, fingerprint, lines, mixing, neardup, outliers, packed, quality
+from . import (bpe, codes, fingerprint, lines, mixing, neardup, neighbours, outliers, packed,
+               quality, resample)
 
 
 def tokenizer_file(name: str) -> str:
@@ -70,3 +72,20 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that it or an earlier document has before."""
     return lines.without_repeated_chunks(
         read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four code bytes, with its error and the codebooks' digest."""
+    return codes.compress(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
+    return resample.resample(read_table(spark, data_dir, "documents"),
+                             read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return neighbours.top_neighbours(read_table(spark, data_dir, "embeddings"),
+                                     F.col("vec_id") % 20 == 0)
