@@ -17,18 +17,20 @@ from ..sources.zones import zone_table
 from ..streaming.dashboards import read_active_sensors, start_active_sensors_stream
 from ..streaming.geofence_job import (read_events, read_hourly_entries,
                                       start_geofence_stream)
+from ..streaming.state import KEPT_PINGS
 
 # Bounds a micro-batch over a table of many files.
 FILES_PER_BATCH = 1_000
 
 
-def run_geofence_stream(spark: SparkSession, data_dir: str, console_rows: int | None = None):
+def run_geofence_stream(spark: SparkSession, data_dir: str, console_rows: int | None = None,
+                        kept_pings: int = KEPT_PINGS):
     """Stream the folder's ping table through the geofence job until drained; return its handle."""
     work = run_dir(spark, "geofence-stream")
     records = read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA, FILES_PER_BATCH)
     zones = zone_table(read_table(spark, data_dir, "zone_lines"))
     handle = start_geofence_stream(records, zones, f"{work}/out", f"{work}/checkpoints",
-                                   console_rows=console_rows)
+                                   console_rows=console_rows, kept_pings=kept_pings)
     handle.await_termination()
     return handle
 

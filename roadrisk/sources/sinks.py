@@ -27,6 +27,21 @@ def event_json(sensor_id: str = "sensor_id", event_ts: str = "event_ts",
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
+# Fields of the event topic's records: those of ``event_json``, then the causing
+# ping's place in the ping topic and what readers need to apply corrections.
+TOPIC_SCHEMA = ("sensorId string, timestamp bigint, type string, zoneId string, partition int, "
+                "offset bigint, ordinal int, micros bigint, revision bigint, cancelled boolean")
+
+
+def topic_record() -> Column:
+    """The JSON record of one event change (``TOPIC_SCHEMA``)."""
+    return F.to_json(F.struct(
+        F.col("sensor_id").alias("sensorId"), event_millis(F.col("event_ts")).alias("timestamp"),
+        "type", F.col("zone_id").alias("zoneId"), F.col("part").alias("partition"),
+        F.col("seq").alias("offset"), "ordinal", F.unix_micros("event_ts").alias("micros"),
+        "revision", "cancelled"))
+
+
 def event_line(sensor_id: str = "sensor_id", event_ts: str = "event_ts",
                type_: str = "type", zone_id: str = "zone_id") -> Column:
     """``GeofenceEvent{sensorId='..', timestamp=.., type='..', zoneId='..'}``."""
@@ -103,10 +118,13 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     return list(first.values())
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What ``write_batch_once`` committed in the folders under ``path``, each
-    batch once (no rows when nothing is there yet)."""
-    folders = committed_attempts(spark, f"{path}/*")
+def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
+                 before: int | None = None, only: int | None = None) -> DataFrame:
+    """What ``write_batch_once`` committed in the folders ``batch_id=<n>`` under
+    ``path``, each batch once (no rows when nothing is there yet); optionally just
+    the batches ``before`` an id, or ``only`` one."""
+    folders = [f for f in committed_attempts(spark, f"{path}/batch_id={'*' if only is None else only}")
+               if before is None or int(f.rsplit("batch_id=", 1)[1].split("/")[0]) < before]
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).format(fmt).load(folders)

@@ -8,18 +8,19 @@ Two streaming queries share the source definition:
 
 * ``geofence``: valid pings through the state step; its ``foreachBatch`` stores
   each micro-batch's pings and fans its events out to the stored event table,
-  the event topic (Kafka when options are given, else a folder of JSON lines), a
-  console printout, and the hourly zone-entry partial counts.  Every write goes
-  to a folder named by the batch id and is skipped when that folder already
-  holds a committed copy, so a batch replayed after a failure adds nothing.
+  the event topic (Kafka when options are given, else a folder of JSON lines)
+  and a console printout.  Every write goes to a folder named by the batch id
+  and is skipped when that folder already holds a committed copy, so a batch
+  replayed after a failure adds nothing.
 * ``quarantine``: invalid records with their partition, offset and reason, to
   a Parquet file sink (exactly-once through its own checkpoint).
 
 A record can arrive after newer ones of its sensor, which changes events that
-are already out.  The topic and the console show events as they were known when
-their micro-batch ran; ``read_events`` and the reports built on it work the
-sensors with such records out again from all their stored pings, so the result
-does not depend on how and in which order records arrived.
+are already out.  The batch that brings it then writes corrections: a record
+for every event that is new, has another zone or is cancelled, under the
+event's key and with a higher revision (``event_changes``).  The events that
+stand are the highest revision of each key, so readers of the topic or the
+table get them in any reading order and however often they see a record.
 
 State and source offsets live in the checkpoint folder, so a stopped job
 restarts where it left off without losing or repeating events.
@@ -30,31 +31,37 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.geo import grid_cell
-from ..operators.transitions import events_from_history, zone_transitions
+from ..operators.transitions import with_previous_zone
 from ..plans.geofence import window_start
+from ..plans.staging import stage_table
 from ..session import ship_package
 from ..sources.pings import decode_pings
-from ..sources.sinks import event_json, event_line, path_exists, read_batches, write_batch_once
+from ..sources.sinks import (TOPIC_SCHEMA, event_line, path_exists, read_batches, topic_record,
+                             write_batch_once)
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
 from .dashboards import OFFSET_KEYS, offset_bitmap, offset_bucket
-from .state import PING_SCHEMA, STATE_SCHEMA, geofence_step
+from .state import KEPT_PINGS, PLACED_SCHEMA, STATE_SCHEMA, geofence_step
 
 log = logging.getLogger(__name__)
 
 HOUR = 3600
-EVENT_SCHEMA = ("sensor_id string, seq bigint, ordinal int, event_ts timestamp, type string, "
-                "zone_id string")
-HOURLY_SCHEMA = "zone_id string, hour_start timestamp, sensor_id string, entries bigint"
+PING_SCHEMA = "sensor_id string, seq bigint, part int, event_us bigint, zone string"
+EVENT_KEY = ("sensor_id", "seq", "part", "ordinal")
+EVENT_SCHEMA = ("sensor_id string, seq bigint, part int, ordinal int, event_ts timestamp, "
+                "type string, zone_id string, revision bigint, cancelled boolean")
 TRAFFIC_SCHEMA = ("window_start timestamp, topic_partition int, bucket bigint, n bigint, "
                   "offsets binary")
 
-# Lists of sensors with late records up to this long are broadcast.
+# Pieces of one sensor's pings in a micro-batch, at most, for numbering revisions.
+PIECES = 1 << 20
+
+# Lists of sensors with very late records up to this long are broadcast.
 BROADCAST_SENSORS = 1_000_000
 
 
@@ -77,10 +84,6 @@ class GeofenceStream:
     def topic_path(self) -> str:
         return f"{self.out_dir}/topic"
 
-    @property
-    def hourly_path(self) -> str:
-        return f"{self.out_dir}/hourly_entries"
-
     @property
     def quarantine_path(self) -> str:
         return f"{self.out_dir}/quarantine"
@@ -130,18 +133,18 @@ def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
     valid = (decoded.where(F.col("valid"))
              .select("sensor_id", F.col("log_offset").alias("seq"),
                      F.col("topic_partition").alias("part"),
-                     F.col("created_ts").alias("event_ts"),
+                     F.unix_micros("created_ts").alias("event_us"),
                      grid_cell(F.col("latitude"), F.col("longitude")).alias("cell")))
-    return valid.join(keyed, "cell", "left").select("sensor_id", "seq", "part", "event_ts", "zone")
+    return valid.join(keyed, "cell", "left").select("sensor_id", "seq", "part", "event_us", "zone")
 
 
 def sensor_pings_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
-                           on_invalid: str = "quarantine") -> DataFrame:
+                        on_invalid: str = "quarantine", kept_pings: int = KEPT_PINGS) -> DataFrame:
     """Valid pings with their zone and the zone of their sensor's ping before
     (per-sensor state over the tagged ping stream)."""
     return (tag_stream(records, zones, by, on_invalid)
             .groupBy("sensor_id")
-            .applyInPandasWithState(geofence_step, PING_SCHEMA, STATE_SCHEMA, "append",
+            .applyInPandasWithState(geofence_step(kept_pings), PLACED_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
 
 
@@ -166,49 +169,100 @@ def _traffic_batch(out: GeofenceStream, width_seconds: int):
     return sink
 
 
+def event_changes(placed: DataFrame, batch_id: int) -> DataFrame:
+    """What placed pings (``PLACED_SCHEMA``) change in the event table: a row
+    for each event that is new, differs from the one before under its key, or
+    is gone (``cancelled``)."""
+    def zones(before: str) -> list[Column]:
+        moved = ~F.col("zone").eqNullSafe(F.col(before))
+        return [F.when(moved, F.col(before)), F.when(moved, F.col("zone"))]
+
+    now, then = zones("prev_zone"), [F.when(F.col("known"), z) for z in zones("old_prev_zone")]
+    events = F.array(*[F.struct(
+        F.lit(i).alias("ordinal"), F.lit(name).alias("type"),
+        F.coalesce(now[i], then[i]).alias("zone_id"), now[i].isNull().alias("cancelled"),
+        now[i].eqNullSafe(then[i]).alias("same")) for i, name in enumerate(("LEFT", "ENTER"))])
+    return placed.select(
+        "sensor_id", "seq", "part", F.timestamp_micros("event_us").alias("event_ts"),
+        (F.lit(batch_id * PIECES) + F.col("piece")).alias("revision"),
+        F.inline(F.filter(events, lambda e: ~e["same"]))).select(
+        *EVENT_KEY, "event_ts", "type", "zone_id", "revision", "cancelled")
+
+
+def standing_events(changes: DataFrame) -> DataFrame:
+    """The events that stand after all ``changes``: the last revision of each
+    key, unless it is cancelled.  Repeated rows and their order do not matter."""
+    last = changes.groupBy(*EVENT_KEY).agg(
+        F.max_by(F.struct("event_ts", "type", "zone_id", "cancelled"), "revision").alias("e"))
+    return last.where(~F.col("e.cancelled")).select(
+        "sensor_id", "seq", "ordinal", "e.event_ts", "e.type", "e.zone_id")
+
+
+def _placed_by_history(spark: SparkSession, out: GeofenceStream, placed: DataFrame,
+                       batch_id: int) -> DataFrame:
+    """``placed`` with the sensors that have ``old`` pings placed anew, by all
+    their stored pings (in windows that a hot sensor's pings are split over)."""
+    old = placed.where(F.col("old")).select("sensor_id").distinct()
+    n = old.count()
+    if not n:
+        return placed
+    old = F.broadcast(old) if n <= BROADCAST_SENSORS else old
+    columns = ["sensor_id", "seq", "part", "event_us", "zone"]
+    stored = read_batches(spark, out.pings_path, PING_SCHEMA, before=batch_id)
+    both = (stored.withColumn("known", F.lit(True))
+            .unionByName(placed.where(~F.col("known")).select(*columns, F.lit(False).alias("known")))
+            .join(old, "sensor_id", "left_semi").groupBy("sensor_id", "seq", "part")
+            .agg(F.max("known").alias("known"), F.max("event_us").alias("event_us"),
+                 F.max("zone").alias("zone")))
+    both = stage_table(spark, both, "late-sensor-pings")
+    then = with_previous_zone(both.where("known")).select(
+        "sensor_id", "seq", "part", F.col("prev_zone").alias("old_prev_zone"))
+    anew = (with_previous_zone(both).join(then, ["sensor_id", "seq", "part"], "left")
+            .where(~F.col("known") | ~F.col("prev_zone").eqNullSafe(F.col("old_prev_zone")))
+            .withColumns({"old": F.lit(False), "piece": F.lit(0)}).select(*placed.columns))
+    return placed.join(old, "sensor_id", "left_anti").unionByName(anew)
+
+
 def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
                 console_rows: int | None, clock: str):
-    def sink(pings: DataFrame, batch_id: int) -> None:
-        if clock == "processing":
-            pings = pings.withColumn("event_ts", F.current_timestamp())
-        pings.persist()
+    def sink(placed: DataFrame, batch_id: int) -> None:
+        spark = placed.sparkSession
+        placed.persist()
         try:
             part = f"batch_id={batch_id}"
-            write_batch_once(pings, f"{out.pings_path}/{part}")
-            events = events_from_history(pings.where(~F.col("late")))
-            write_batch_once(events, f"{out.events_path}/{part}")
-            record = events.select(
+            write_batch_once(placed.where(~F.col("known")).select(
+                "sensor_id", "seq", "part", "event_us", "zone"), f"{out.pings_path}/{part}")
+            changes = event_changes(_placed_by_history(spark, out, placed, batch_id), batch_id)
+            if clock == "processing":
+                changes = changes.withColumn("event_ts", F.current_timestamp())
+            write_batch_once(changes, f"{out.events_path}/{part}")
+            # The sinks below show what is stored, also when a batch is replayed.
+            changes = read_batches(spark, out.events_path, EVENT_SCHEMA, only=batch_id)
+            record = changes.select(
                 (F.col("sensor_id") if key_by_sensor else F.lit(None).cast("string")).alias("key"),
-                event_json().alias("value"))
+                topic_record().alias("value"))
             if topic_options:
                 record.write.format("kafka").options(**topic_options).save()
             else:
                 write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
             if console_rows != 0:
-                lines = events.select(event_line().alias("line"))
+                lines = changes.select(F.concat(
+                    F.when(F.col("cancelled"), "cancelled ").otherwise(""), event_line()).alias("line"))
                 if console_rows is not None:
                     lines = lines.limit(console_rows)
                 lines.foreachPartition(_print_lines)
-            write_batch_once(_sensor_entries(events), f"{out.hourly_path}/{part}")
         finally:
-            pings.unpersist()
+            placed.unpersist()
     return sink
 
 
-def _sensor_entries(events: DataFrame) -> DataFrame:
-    """Zone entries per zone, hour and sensor."""
-    return (events.where(F.col("type") == "ENTER")
-            .groupBy("zone_id", window_start(F.col("event_ts"), HOUR).alias("hour_start"), "sensor_id")
-            .agg(F.count(F.lit(1)).alias("entries")))
-
-
 def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None,
                           by: str = "cell", topic_options: dict | None = None,
                           key_by_sensor: bool = True, console_rows: int | None = None,
                           query_name: str = "geofence", clock: str = "ping",
-                          on_invalid: str = "quarantine",
-                          traffic_width_seconds: int = 60) -> GeofenceStream:
+                          on_invalid: str = "quarantine", traffic_width_seconds: int = 60,
+                          kept_pings: int = KEPT_PINGS) -> GeofenceStream:
     """Start the geofence job on a record stream.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword set, such as
@@ -220,7 +274,9 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     ``clock='ping'`` stamps an
     event with its ping's creation time (reproducible); ``'processing'``
     with the time its micro-batch is written.  ``on_invalid`` is
-    ``'quarantine'`` (set invalid records aside) or ``'fail'``.
+    ``'quarantine'`` (set invalid records aside) or ``'fail'``.  ``kept_pings``
+    is how many pings of each sensor the state holds for placing late ones; later
+    ones cost a read of the stored pings of their sensors.
     """
     if clock not in ("ping", "processing"):
         raise ValueError("clock is 'ping' or 'processing'")
@@ -230,7 +286,7 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     # Records read per micro-batch, reported in the query progress
     # (``lastProgress['observedMetrics']``) like the source counter of a dashboard.
     records = records.observe(f"{query_name}_records", F.count(F.lit(1)).alias("pings_read"))
-    pings = sensor_pings_stream(records, zones, by, on_invalid)
+    pings = sensor_pings_stream(records, zones, by, on_invalid, kept_pings)
     q = (pings.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
          .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock))
@@ -254,33 +310,32 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     return handle
 
 
-def _late_sensors(pings: DataFrame) -> DataFrame:
-    """Sensors with records that came after newer ones (late, or copies)."""
-    late = pings.where(F.col("late")).select("sensor_id").distinct()
-    return F.broadcast(late) if late.count() <= BROADCAST_SENSORS else late
+def read_events(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
+    """The events of all records so far, each once, in whatever order the records came."""
+    return standing_events(read_batches(spark, handle.events_path, EVENT_SCHEMA))
 
 
-def _settled(spark: SparkSession, handle: GeofenceStream) -> tuple[DataFrame, DataFrame]:
-    """The sensors with late records, and their events from all stored pings."""
-    pings = read_batches(spark, handle.pings_path, PING_SCHEMA)
-    late = _late_sensors(pings)
-    return late, zone_transitions(pings.join(late, "sensor_id", "left_semi"))
+def replay_topic(records: DataFrame) -> DataFrame:
+    """The events that stand after all records of the event topic, whose JSON is
+    in the string column ``value``."""
+    event = F.from_json("value", TOPIC_SCHEMA)
+    return standing_events(records.select(event.alias("e")).select(
+        F.col("e.sensorId").alias("sensor_id"), F.col("e.offset").alias("seq"),
+        F.col("e.partition").alias("part"), "e.ordinal",
+        F.timestamp_micros("e.micros").alias("event_ts"), "e.type",
+        F.col("e.zoneId").alias("zone_id"), "e.revision", "e.cancelled"))
 
 
-def read_events(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
-    """The events of all records so far, each once, in whatever order the records came."""
-    late, settled = _settled(spark, handle)
-    return (read_batches(spark, handle.events_path, EVENT_SCHEMA)
-            .join(late, "sensor_id", "left_anti").unionByName(settled))
+def read_topic_folder(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
+    """The records of an event topic that is a folder of JSON lines."""
+    return read_batches(spark, handle.topic_path, "value string", "text")
 
 
 def read_hourly_entries(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
-    """Zone entries per zone and hour, merged from the per-batch partial counts."""
-    late, settled = _settled(spark, handle)
-    parts = (read_batches(spark, handle.hourly_path, HOURLY_SCHEMA)
-             .join(late, "sensor_id", "left_anti").unionByName(_sensor_entries(settled)))
-    return parts.groupBy("zone_id", "hour_start").agg(
-        F.sum("entries").alias("entries"), F.count_distinct("sensor_id").alias("sensors"))
+    """Zone entries and the sensors that made them, per zone and hour."""
+    return (read_events(spark, handle).where(F.col("type") == "ENTER")
+            .groupBy("zone_id", window_start(F.col("event_ts"), HOUR).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("sensor_id").alias("sensors")))
 
 
 def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,

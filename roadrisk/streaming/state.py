@@ -1,23 +1,23 @@
 """The per-sensor geofence step of the streaming job.
 
 Runs inside ``groupBy('sensor_id').applyInPandasWithState``: Spark routes all
-records of a sensor in a micro-batch to one call, with the sensor's state
-from earlier batches: the zone, ``seq`` and ``part`` of its newest ping.  The
-step gives every ping the zone of the ping before it; events follow from that
-in Spark expressions.
+records of a sensor in a micro-batch to one call, with the sensor's state from
+earlier batches: its newest ``KEPT_PINGS`` pings.  The step gives every new ping
+the zone of the ping before it; events follow from that in Spark expressions.
 
-A ping that is not past the sensor's newest one is either a redelivered copy
-or a record that arrived late.  The step cannot tell them apart without the
-sensor's whole history, so it passes both on marked ``late``; the event reader
-works such sensors out again from their stored pings.  A call never holds more
-than about ``PIECE_ROWS`` rows: a sensor with more rows in one micro-batch is
-taken in pieces, and a piece's rows that belong before an earlier piece are late.
+A ping that arrives after newer ones of its sensor goes to its place among the
+kept pings, and the ping after it is passed on again with the zones before it
+then and now.  A redelivered copy finds itself there and is dropped.  A ping
+older than all kept ones is passed on marked ``old``; the job places it by the
+stored pings.  A call never holds more than about ``PIECE_ROWS`` new rows: a
+sensor with more in one micro-batch is taken in pieces.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,31 +26,42 @@ from pyspark import cloudpickle
 # means executors need no copy of the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PING_SCHEMA = ("sensor_id string, seq bigint, part int, event_ts timestamp, zone string, "
-               "prev_zone string, late boolean")
-STATE_SCHEMA = "zone string, seq bigint, part int"
+PING_COLUMNS = ["seq", "part", "event_us", "zone"]
+PLACED_SCHEMA = ("sensor_id string, seq bigint, part int, event_us bigint, zone string, "
+                 "prev_zone string, known boolean, old_prev_zone string, old boolean, piece int")
+STATE_SCHEMA = ("seq array<bigint>, part array<int>, event_us array<bigint>, zone array<string>, "
+                "full boolean")
+KEPT_PINGS = 100
 PIECE_ROWS = 500_000
 
+Ping = tuple[int, int, int, str | None]
 
-def with_previous_zone(pdf: pd.DataFrame, last: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    """One sensor's pings (``seq, part, event_ts, zone``) in order with
-    ``prev_zone`` and ``late``, and the new newest ping.  ``last`` is the newest
-    ping so far as ``(zone, seq, part)``, or None."""
-    pdf = (pdf.sort_values(["seq", "part"], kind="stable").drop_duplicates(["seq", "part"])
-           .reset_index(drop=True))
-    zone = pdf["zone"].astype(object).where(pdf["zone"].notna(), None)
-    late = pd.Series(False, index=pdf.index)
-    if last is not None:
-        late = (pdf["seq"] < last[1]) | ((pdf["seq"] == last[1]) & (pdf["part"] <= last[2]))
-    n_late = int(late.sum())  # late pings sort before all others
-    fresh = zone.tolist()[n_late:]
-    before = [None if last is None else last[0]] + fresh[:-1]
-    prev = [None] * n_late + before[:len(fresh)]
-    out = pdf.assign(zone=zone, prev_zone=pd.Series(prev, index=pdf.index, dtype=object), late=late)
-    if fresh:
-        newest = pdf.iloc[-1]
-        last = (fresh[-1], int(newest["seq"]), int(newest["part"]))
-    return out, last
+
+def place_pings(pings: Iterable[Ping], kept: list[Ping], full: bool) -> tuple[list[tuple], list[Ping]]:
+    """Place a sensor's new pings among the ``kept`` ones, which are in order.
+
+    Returns a row for every new ping and for every kept one with another zone
+    before it now: the ping, ``prev_zone``, whether it was ``known``, the zone
+    before it until now, and whether it is ``old``.  Also returns all pings but
+    the old ones in order.  ``full`` says that older pings were given up."""
+    known = {ping[:2] for ping in kept}
+    fresh, rows = {}, []
+    for ping in pings:
+        if full and ping[:2] < kept[0][:2]:
+            rows.append((*ping, None, False, None, True))
+        elif ping[:2] not in known:
+            fresh[ping[:2]] = ping
+    merged = sorted([*kept, *fresh.values()], key=itemgetter(0, 1))
+    before = before_then = None
+    for ping in merged:
+        if ping[:2] in fresh:
+            rows.append((*ping, before, False, None, False))
+        else:
+            if before != before_then:
+                rows.append((*ping, before, True, before_then, False))
+            before_then = ping[3]
+        before = ping[3]
+    return rows, merged
 
 
 def pieces(pdfs: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
@@ -63,14 +74,26 @@ def pieces(pdfs: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
             yield pd.concat(held, ignore_index=True)
             held, n = [], 0
     if n:
-        yield pd.concat(held, ignore_index=True)
+        yield pd.concat(held, ignore_index=True) if len(held) > 1 else held[0]
 
 
-def geofence_step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` function: one sensor, one micro-batch."""
-    last = state.get if state.exists else None
-    for piece in pieces(pdfs, PIECE_ROWS):
-        out, last = with_previous_zone(piece, last)
-        state.update(last)
-        yield out.assign(sensor_id=key[0])[
-            ["sensor_id", "seq", "part", "event_ts", "zone", "prev_zone", "late"]]
+def geofence_step(keep: int = KEPT_PINGS):
+    """The ``applyInPandasWithState`` function (one sensor, one micro-batch)
+    that keeps the newest ``keep`` pings of a sensor."""
+    def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        kept, full = [], False
+        if state.exists:
+            *columns, full = state.get
+            kept = list(zip(*columns))
+        for number, piece in enumerate(pieces(pdfs, PIECE_ROWS)):
+            zones = piece["zone"].astype(object).where(piece["zone"].notna(), None)
+            pings = zip(piece["seq"].tolist(), piece["part"].tolist(), piece["event_us"].tolist(),
+                        zones.tolist())
+            rows, merged = place_pings(pings, kept, full)
+            kept, full = merged[-keep:], full or len(merged) > keep
+            state.update((*map(list, zip(*kept)), full))
+            out = pd.DataFrame(rows, columns=[*PING_COLUMNS, "prev_zone", "known", "old_prev_zone",
+                                              "old"])
+            yield out.assign(sensor_id=key[0], piece=number)[
+                ["sensor_id", *out.columns, "piece"]]
+    return step

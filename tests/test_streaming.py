@@ -25,7 +25,8 @@ from roadrisk.sources.tables import read_stream_folder, read_table, read_table_s
 from roadrisk.sources.zones import zone_table
 from roadrisk.streaming import state
 from roadrisk.streaming.geofence_job import (read_events, read_hourly_entries, read_quarantine,
-                                             read_traffic_rates, start_geofence_stream)
+                                             read_topic_folder, read_traffic_rates, replay_topic,
+                                             start_geofence_stream)
 
 from .compare import assert_same_rows, spark_rows
 from .conftest import duck
@@ -221,8 +222,12 @@ def test_any_order_of_files_gives_the_batch_result(spark, files, monkeypatch):
     expected = sorted(spark_rows(g.geofence_events(spark, data_dir)))
     assert len(expected) > 10
     url = f"file://{data_dir}"
-    handle = streams.run_geofence_stream(spark, url, console_rows=0)
-    assert sorted(spark_rows(read_events(spark, handle))) == expected
+    for kept_pings in (2, 100):  # few kept pings: late ones are placed by the stored pings
+        handle = streams.run_geofence_stream(spark, url, console_rows=0, kept_pings=kept_pings)
+        assert sorted(spark_rows(read_events(spark, handle))) == expected
+        topic = read_topic_folder(spark, handle)
+        shuffled = topic.unionByName(topic.sample(0.5, seed=1)).orderBy(F.rand(2))
+        assert sorted(spark_rows(replay_topic(shuffled))) == expected
     con = duck(data_dir, {"sensor_pings": "sensor_pings.parquet/*.parquet"})
     assert_same_rows(read_hourly_entries(spark, handle), con.sql(q.ZONE_HOURLY_ENTRIES_SQL))
     assert_same_rows(read_traffic_rates(spark, handle), con.sql(q.TRAFFIC_RATES_SQL))
@@ -230,18 +235,22 @@ def test_any_order_of_files_gives_the_batch_result(spark, files, monkeypatch):
     assert_same_rows(per_minute, con.sql(q.ACTIVE_SENSORS_PER_MINUTE_EXACT_SQL))
 
 
-def test_long_group_is_taken_in_pieces():
+def test_long_group_is_taken_in_pieces(monkeypatch):
     class State:
         exists, get = False, None
 
         def update(self, value):
             self.exists, self.get = True, value
 
-    frames = [pd.DataFrame({"seq": [s], "part": [0], "event_ts": [pd.Timestamp(s)], "zone": ["z"]})
-              for s in (2, 1, 3)]
+    frames = [pd.DataFrame({"seq": [s], "part": [0], "event_us": [s], "zone": [z]})
+              for s, z in ((2, "y"), (1, "z"), (3, None))]
     assert [len(p) for p in state.pieces(iter(frames), 2)] == [2, 1]
-    out = pd.concat(state.geofence_step(("s",), iter(frames), State()))
-    assert out["seq"].tolist() == [1, 2, 3] and not out["late"].any()
+    monkeypatch.setattr(state, "PIECE_ROWS", 1)
+    sensor = State()
+    out = pd.concat(state.geofence_step(keep=2)(("s",), iter(frames), sensor))
+    assert out[["seq", "prev_zone", "known", "piece"]].values.tolist() == [
+        [2, None, False, 0], [1, None, False, 1], [2, "z", True, 1], [3, "y", False, 2]]
+    assert sensor.get == ([2, 3], [0, 0], [2, 3], ["y", None], True)
 
 
 def test_stream_job_runs_from_another_folder():

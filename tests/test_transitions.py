@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadrisk.operators.sequences import neighbour, running_max_before
 from roadrisk.operators.transitions import zone_transitions
 from roadrisk.plans import geofence as g
-from roadrisk.streaming.state import with_previous_zone
+from roadrisk.streaming.state import place_pings
 
 T0 = dt.datetime(2022, 10, 3, 6, 0, 0)
 
@@ -86,19 +87,30 @@ def test_running_max_across_chunks(spark):
         assert out[i] == (max(vals[:i]) if i else None)
 
 
-def test_stream_step_gives_every_ping_the_zone_before_it():
-    pdf = pd.DataFrame({"seq": range(len(VISIT)), "part": 0,
-                        "event_ts": [T0 + dt.timedelta(seconds=i) for i in range(len(VISIT))],
-                        "zone": [c if c in ZONES else None for c in VISIT]})
-    zones = pdf["zone"].where(pdf["zone"].notna(), None).tolist()
-    for cut in range(1, len(VISIT)):
-        first, last = with_previous_zone(pdf.iloc[:cut], None)
-        # The second batch also repeats the first one's last record, as a redelivery would.
-        second, last = with_previous_zone(pdf.iloc[cut - 1:], last)
-        assert second["late"].tolist() == [True] + [False] * (len(VISIT) - cut)
-        joined = pd.concat([first, second[~second["late"]]])
-        assert joined["prev_zone"].tolist() == [None] + zones[:-1]
-        assert last == (zones[-1], len(VISIT) - 1, 0)
+@given(st.lists(st.tuples(st.integers(0, 12), st.sampled_from([None, "a", "b"])), max_size=25,
+                unique_by=lambda ping: ping[0]),
+       st.integers(1, 5), st.integers(1, 30))
+def test_late_pings_find_their_place(pings, size, keep):
+    """Whatever the arrival order, the zone before each ping ends up right, but
+    for pings older than all kept ones, which are marked."""
+    arrived = [(seq, 0, seq, zone) for seq, zone in pings]
+    kept, full, before, old = [], False, {}, set()
+    for first in range(0, len(arrived), size):
+        batch = arrived[first:first + size]
+        rows, merged = place_pings(batch + arrived[:first][-2:], kept, full)  # with redelivered copies
+        for seq, _, _, _, prev_zone, known, then, is_old in rows:
+            assert known == (seq in before) or is_old
+            if is_old:
+                old.add(seq)
+            else:
+                assert not known or before[seq] == then
+                before[seq] = prev_zone
+        kept, full = merged[-keep:], full or len(merged) > keep
+    if not old:
+        ordered = sorted(arrived)
+        assert before == {p[0]: q[3] if q else None for p, q in zip(ordered, [None, *ordered])}
+    assert kept == sorted(arrived)[-keep:]
+    assert keep < len(arrived) or not old
 
 
 def test_event_laws(spark, sf001):
