@@ -14,10 +14,9 @@ from ..functions.labels import pct_label
 from ..functions.text import repair_latin1_utf8
 from ..functions.times import half_hour_label
 from ..operators.ranking import count_by, ranking, top_k
-from ..session import shared_dir
 from ..sources.feeds import (callout_position, clean_accidents, merge_accidents)
-from ..sources.sinks import save_table
 from ..sources.tables import read_table
+from .staging import replace_table
 
 # The shoulder types of the shoulder report and the street of the drill-down,
 # as they are written in the data.
@@ -41,22 +40,14 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_merge_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the merged accident table to ``out_path`` (default: the shared
-    work folder) in the place of an earlier one, and return its rows.
-
-    The rows come from the feeds, not from the written files, so that they stay
-    readable when a later run replaces the table."""
-    merged = merged_accidents(spark, data_dir)
-    save_table(merged, out_path or f"{shared_dir(spark)}/tables/accidents_merged")
-    return merged
+    work folder) in the place of an earlier one, and return its rows."""
+    return replace_table(spark, merged_accidents(spark, data_dir), "accidents_merged", out_path)
 
 
 def accident_clean_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the cleaned accident table to ``out_path`` (default: the shared
-    work folder) in the place of an earlier one, and return its rows (from the
-    feeds, as ``accident_merge_job`` does)."""
-    clean = clean_table(spark, data_dir)
-    save_table(clean, out_path or f"{shared_dir(spark)}/tables/accidents_clean")
-    return clean
+    work folder) in the place of an earlier one, and return its rows."""
+    return replace_table(spark, clean_table(spark, data_dir), "accidents_clean", out_path)
 
 
 def text_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:

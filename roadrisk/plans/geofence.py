@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sequences import (BROADCAST_LIMIT, ROWS_PER_CHUNK, neighbour,
-                                   running_max_before)
+                                   running_max_before, running_sum_before)
 from ..operators.transitions import events_from_history, with_previous_zone
 from ..sources.pings import decode_pings, valid_pings
 from ..sources.sinks import event_json, event_line
@@ -266,6 +266,27 @@ def busiest_cells_approx(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return counts.orderBy(F.desc("pings"), F.asc("cell")).limit(k)
 
 
+def zone_peak_occupancy(spark: SparkSession, data_dir: str,
+                        rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Per zone cluster: the most sensors inside it at the same time, and when
+    that was first so.
+
+    Events of one instant are summed first; the running total of a busy cluster
+    is then made of totals per chunk of time."""
+    ev = geofence_events_by_cluster(spark, data_dir)
+    step = F.when(F.col("type") == "ENTER", 1).otherwise(-1)
+    steps, rows = stage_table_counted(spark, ev.groupBy(
+        F.col("zone_id").cast("int").alias("cluster_id"), F.unix_micros("event_ts").alias("at"))
+        .agg(F.sum(step).alias("step")), "occupancy-steps")
+    running = running_sum_before(steps, "cluster_id", ["at"], "step", "before",
+                                 rows_per_chunk=rows_per_chunk, known_rows=rows)
+    inside = F.coalesce("before", F.lit(0)) + F.col("step")
+    peak = running.groupBy("cluster_id").agg(F.max(F.struct(
+        inside.alias("peak"), (-F.col("at")).alias("earliest"))).alias("top"))
+    return peak.select("cluster_id", "top.peak",
+                       F.timestamp_micros(-F.col("top.earliest")).alias("peak_ts"))
+
+
 # ---------------------------------------------------------------- intake audit
 
 def ping_intake_audit(spark: SparkSession, data_dir: str,

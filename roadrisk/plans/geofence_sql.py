@@ -98,6 +98,14 @@ GEOFENCE_EVENTS_SQL = _WITH + "SELECT * FROM events"
 GEOFENCE_EVENTS_BY_CLUSTER_SQL = (_WITH.replace("z.cell AS zone", "CAST(z.cluster_id AS VARCHAR) AS zone")
                                   + "SELECT * FROM events")
 
+# Occupancy by a window over all of a cluster's events, peers in time included.
+ZONE_PEAK_OCCUPANCY_SQL = "WITH c AS (" + GEOFENCE_EVENTS_BY_CLUSTER_SQL + """),
+o AS (SELECT CAST(zone_id AS INTEGER) AS cluster_id, event_ts,
+             sum(CASE type WHEN 'ENTER' THEN 1 ELSE -1 END)
+               OVER (PARTITION BY zone_id ORDER BY event_ts RANGE UNBOUNDED PRECEDING) AS inside FROM c)
+SELECT cluster_id, max(inside) AS peak, arg_max(event_ts, (inside, -epoch_us(event_ts))) AS peak_ts
+FROM o GROUP BY cluster_id"""
+
 GEOFENCE_EVENT_JSON_SQL = _WITH + r"""
 SELECT sensor_id, seq, ordinal, sensor_id AS record_key,
        '{"sensorId":' || to_json(sensor_id) || ',"timestamp":' || CAST(epoch_us(event_ts) // 1000 AS VARCHAR)

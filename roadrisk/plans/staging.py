@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import run_dir
+from ..session import run_dir, shared_dir
+from ..sources.sinks import save_table
 
 
 def stage_table_counted(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -25,3 +26,12 @@ def stage_table_counted(spark: SparkSession, df: DataFrame, name: str) -> tuple[
 def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a fresh folder of the shared work folder, read it back."""
     return stage_table_counted(spark, df, name)[0]
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as the table at ``path`` (default: ``tables/<name>`` in the
+    shared work folder) in the place of an earlier one.  Returns its rows from a
+    copy of their own, which stays readable when a later run replaces the table."""
+    staged = stage_table(spark, df, name)
+    save_table(staged, path or f"{shared_dir(spark)}/tables/{name}")
+    return staged

@@ -6,13 +6,14 @@
 * ``rescue_callouts``: fire-brigade callouts; times ``yyyy-M-d H:m:s`` and a
   single-quoted JSON point ``{'coordinates': [longitude, latitude]}``.
 
-Each feed is conformed to the seven shared columns and the three are stacked
+Each ``conform_*`` function also passes on the ``extra`` columns it is given, such
+as the feed's own id.  Each feed is conformed to the seven shared columns and the three are stacked
 with ``unionByName``: a narrow, shuffle-free plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsontext import number_at, single_quoted_field
@@ -30,15 +31,15 @@ def callout_position(position: F.Column, lon_index: int = 0, lat_index: int = 1)
     return number_at(coords, f"$[{lon_index}]"), number_at(coords, f"$[{lat_index}]")
 
 
-def conform_reports(reports: DataFrame) -> DataFrame:
+def conform_reports(reports: DataFrame, *extra: Column | str) -> DataFrame:
     """The national register in the shared columns; colon-separated dates."""
     return reports.select(
         F.lit("accident_reports").alias("source"),
         parse_datetime(F.col("occurred_raw"), ":").alias("occurred_at"),
-        "nature", "parish", "street", "latitude", "longitude")
+        "nature", "parish", "street", "latitude", "longitude", *extra)
 
 
-def conform_serious(serious: DataFrame) -> DataFrame:
+def conform_serious(serious: DataFrame, *extra: Column | str) -> DataFrame:
     """The serious-crash list in the shared columns, text repaired; no coordinates."""
     return serious.select(
         F.lit("serious_crashes").alias("source"),
@@ -47,17 +48,17 @@ def conform_serious(serious: DataFrame) -> DataFrame:
         repair_latin1_utf8(F.col("parish")).alias("parish"),
         repair_latin1_utf8(F.col("street")).alias("street"),
         F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("longitude"))
+        F.lit(None).cast("double").alias("longitude"), *extra)
 
 
-def conform_callouts(callouts: DataFrame) -> DataFrame:
+def conform_callouts(callouts: DataFrame, *extra: Column | str) -> DataFrame:
     """Fire-brigade callouts in the shared columns; dashed dates, position from the JSON point."""
     lon, lat = callout_position(F.col("position"))
     return callouts.select(
         F.lit("rescue_callouts").alias("source"),
         parse_datetime(F.col("registered_raw"), "-").alias("occurred_at"),
         F.col("category").alias("nature"), "parish", F.col("address").alias("street"),
-        lat.alias("latitude"), lon.alias("longitude"))
+        lat.alias("latitude"), lon.alias("longitude"), *extra)
 
 
 def merge_accidents(reports: DataFrame, serious: DataFrame, callouts: DataFrame) -> DataFrame:
@@ -67,8 +68,9 @@ def merge_accidents(reports: DataFrame, serious: DataFrame, callouts: DataFrame)
             .unionByName(conform_callouts(callouts)))
 
 
-def clean_accidents(merged: DataFrame) -> DataFrame:
-    """The merged table with street names cleaned and ``nature`` dropped."""
+def clean_accidents(merged: DataFrame, *extra: str) -> DataFrame:
+    """The merged table (with ``extra`` columns) with street names cleaned and
+    ``nature`` dropped."""
     return merged.select("source", "occurred_at", "parish",
                          clean_street(F.col("street")).alias("street"),
-                         "latitude", "longitude")
+                         "latitude", "longitude", *extra)

@@ -3,6 +3,8 @@ the small table copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from roadrisk.plans import geofence as g
@@ -26,6 +28,8 @@ CASES = [
     (g.zone_event_counts, q.ZONE_EVENT_COUNTS_SQL),
     (g.zone_hops, q.ZONE_HOPS_SQL),
     (g.zone_visits, q.ZONE_VISITS_SQL),
+    (g.zone_peak_occupancy, q.ZONE_PEAK_OCCUPANCY_SQL),
+    (partial(g.zone_peak_occupancy, rows_per_chunk=40), q.ZONE_PEAK_OCCUPANCY_SQL),
     (g.distinct_zone_visitors_approx, q.DISTINCT_ZONE_VISITORS_EXACT_SQL),
     (g.ping_intake_audit, q.PING_INTAKE_AUDIT_SQL),
     (g.traffic_totals, q.TRAFFIC_TOTALS_SQL),
@@ -33,7 +37,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "__name__", "in_chunks") for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
