@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.totals import with_group_total
 from ..plans.staging import stage_table
 from ..session import ship_package
-from .totals import with_group_total
 from .vectors import finite_vectors, matrix, product_type
 
 SCALE = 1024
