@@ -198,3 +198,18 @@ ACTIVE_SENSORS_PER_MINUTE_EXACT_SQL = "WITH " + DECODED_PINGS_CTE + r"""
 SELECT time_bucket(INTERVAL 1 MINUTE, created_ts) AS minute_start, count(DISTINCT sensor_id) AS sensors,
        count(*) AS pings
 FROM valid GROUP BY ALL"""
+
+# Cluster entries with the accidents in the cluster's cells and the people hurt in them.
+HOTSPOT_ALERTS_SQL = "WITH " + ZONES_CTE + ", e AS (" + GEOFENCE_EVENTS_BY_CLUSTER_SQL + r"""),
+harm AS (
+  SELECT cluster_id, (SELECT coalesce(sum(CASE injury WHEN 'Morto' THEN 100 WHEN 'Ferido grave' THEN 10
+                                          WHEN 'Ferido leve' THEN 3 END), 0)
+                      FROM (SELECT accident_id, injury FROM accident_drivers
+                            UNION ALL SELECT accident_id, injury FROM accident_passengers) p
+                      WHERE p.accident_id = r.accident_id) AS severity
+  FROM accident_reports r JOIN zones ON isfinite(latitude) AND isfinite(longitude)
+    AND cell = CAST(floor(latitude * 5000) AS BIGINT) || ':' || CAST(floor(longitude * 5000) AS BIGINT)),
+total AS (SELECT cluster_id, count(*) AS accidents, sum(severity) AS severity FROM harm GROUP BY 1)
+SELECT sensor_id, seq, event_ts, CAST(zone_id AS INTEGER) AS cluster_id,
+       coalesce(accidents, 0) AS accidents, CAST(coalesce(severity, 0) AS BIGINT) AS severity
+FROM e LEFT JOIN total ON total.cluster_id = CAST(zone_id AS INTEGER) WHERE type = 'ENTER'"""

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import CELLS_PER_DEGREE, grid_cell, is_finite
-from ..operators.casualties import harm_by_accident
+from ..operators.casualties import harm_by_accident, people_by_accident
 from ..operators.components import connected_components, dense_index
 from ..sources.tables import read_table
 from ..sources.zones import BROADCAST_ZONE_ROWS
 from .geofence import geofence_events, load_zone_table
+from .severity import severity_index
 
 # Grid integers are packed into one long id: x * SPAN + y, both offset positive.
 _OFFSET = 1 << 30
@@ -120,6 +121,20 @@ def accidents_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("cell", "cluster_id").agg(F.count(F.lit(1)).alias("accidents")))
 
 
+def cluster_harm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone cluster with an accident inside: its accidents and their severity."""
+    people = people_by_accident(read_table(spark, data_dir, "accident_drivers"),
+                                read_table(spark, data_dir, "accident_passengers"))
+    inside = (located_reports(spark, data_dir)
+              .select("accident_id", grid_cell(F.col("latitude"), F.col("longitude")).alias("cell"))
+              .join(_zones(spark, data_dir), "cell").join(people, "accident_id", "left"))
+    injured = {state: F.col(f"driver_{state}") + F.col(f"passenger_{state}")
+               for state in ("fatal", "serious", "slight")}
+    return inside.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("accidents"),
+        F.coalesce(F.sum(severity_index(**injured)), F.lit(0)).alias("severity"))
+
+
 def zone_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone cluster: cells, accidents inside with their casualties and
     deaths, and vehicle entries with distinct visitors."""

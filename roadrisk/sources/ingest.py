@@ -3,8 +3,8 @@
 Files anywhere below the folder are matched to a table by name: a file belongs
 to the known table whose name starts its file name (``accident_reports_2019.csv``)
 or, failing that, the name of a folder it is in.  In a workbook, each sheet whose
-name starts with a table name belongs to that table; a workbook without such
-sheets gives its first sheet to the table of its file name.  CSV columns are
+name starts with a table name or is listed in ``SHEET_TABLES`` belongs to that
+table; a first sheet of another name belongs to the table of its file name.  CSV columns are
 matched to the table by header name, all files with the same header in one scan.
 Workbooks are read as binary files and parsed one workbook per task
 (``mapInPandas``), the values cast to the table's schema in Spark.  Each table is
@@ -18,7 +18,9 @@ import csv
 import os
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -49,6 +51,12 @@ SOURCE_SCHEMAS = {
                      "speed_kmh double, length_m int, delay_s int, line string"),
 }
 
+# Sheets of the register's workbooks, by name in lower case.
+SHEET_TABLES = {"veíc-cond": "accident_drivers", "passageiros": "accident_passengers"}
+
+# Rows of a sheet that are passed on at once.
+SHEET_ROWS = 10_000
+
 FORMATS = {".csv": "csv", ".xlsx": "xlsx"}
 
 
@@ -90,16 +98,21 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def workbook_sheets(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
-    """(path, sheet name) of every sheet of the workbooks."""
+def sheet_table(sheet: str, tables=tuple(SOURCE_SCHEMAS)) -> str | None:
+    """The known table that a sheet's name stands for."""
+    return table_of(sheet, tables) or SHEET_TABLES.get(sheet.casefold())
+
+
+def workbook_sheets(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The names of every workbook's sheets, in order."""
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(path, name) for path, content in zip(batch["path"], batch["content"])
-                                for name in sheet_names(bytes(content))], columns=["path", "sheet"])
+            yield pd.DataFrame({"path": batch["path"],
+                                "sheets": [sheet_names(bytes(c)) for c in batch["content"]]})
 
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return [tuple(r) for r in files.mapInPandas(names, "path string, sheet string")
-            .orderBy("path").collect()]
+    return {r["path"]: list(r["sheets"]) for r in files.mapInPandas(
+        names, "path string, sheets array<string>").orderBy("path").collect()}
 
 
 def read_workbooks(spark: SparkSession, sheets: list[tuple[str, str]], schema: str) -> DataFrame:
@@ -118,9 +131,10 @@ def read_workbooks(spark: SparkSession, sheets: list[tuple[str, str]], schema: s
                 for sheet in wanted[path]:
                     rows = sheet_rows(bytes(content), sheet)
                     where = {h: i for i, h in enumerate(next(rows, [])) if h is not None}
-                    out = [[r[where[n]] if n in where and where[n] < len(r) else None for n in names]
-                           for r in rows]
-                    yield pd.DataFrame(out, columns=names, dtype=object)
+                    while piece := list(islice(rows, SHEET_ROWS)):
+                        out = [[r[where[n]] if n in where and where[n] < len(r) else None
+                                for n in names] for r in piece]
+                        yield pd.DataFrame(out, columns=names, dtype=object)
 
     files = spark.read.format("binaryFile").load(list(wanted)).select("path", "content")
     return _typed(files.mapInPandas(parse, text_schema), struct)
@@ -143,18 +157,24 @@ def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(c.strip().lower() for c in next(csv.reader([(line or "").lstrip("\ufeff")]), []))
 
 
-def read_csvs(spark: SparkSession, paths: list[str], schema: str,
+def csv_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """The column names of each CSV file, read for many files at a time."""
+    with ThreadPoolExecutor(32) as pool:
+        return dict(zip(paths, pool.map(lambda path: csv_header(spark, path), paths)))
+
+
+def read_csvs(spark: SparkSession, paths: list[str], schema: str | StructType,
               multi_line: bool = False) -> DataFrame:
     """CSV files with a header, whose names say which column is which; a column
     that a file lacks is NULL there and unknown columns are left out.
 
     ``multi_line`` accepts line breaks inside quoted fields, but then a file can't
     be split over several tasks."""
-    fields = StructType.fromDDL(schema).fields
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     types = {f.name.lower(): f for f in fields}
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        by_header.setdefault(csv_header(spark, path), []).append(path)
+    for path, header in csv_headers(spark, paths).items():
+        by_header.setdefault(header, []).append(path)
     parts = []
     for header, files in by_header.items():
         found = StructType([StructField(h, types[h].dataType) if h in types and h not in header[:i]
@@ -190,16 +210,13 @@ def ingest_folder(spark: SparkSession, folder: str, out_dir: str,
         else:
             skipped.append(path)
     sheets: dict[str, list[tuple[str, str]]] = {}
-    listed = workbook_sheets(spark, list(books)) if books else []
-    for path, table in books.items():
-        found = [s for s in listed if s[0] == path]
-        named = [(table_of(sheet[1], tables), sheet) for sheet in found]
-        if not any(t for t, _ in named):
-            named = [(table, found[0])] if found else []
-        for t, sheet in named:
-            if t:
-                sheets.setdefault(t, []).append(sheet)
-        if not any(t for t, _ in named):
+    for path, names in (workbook_sheets(spark, list(books)) if books else {}).items():
+        of = [sheet_table(name, tables) for name in names]
+        of[:1] = [of[0] or books[path]]
+        for table, name in zip(of, names):
+            if table in schemas:
+                sheets.setdefault(table, []).append((path, name))
+        if not any(of):
             skipped.append(path)
     census = []
     for table in sorted(csvs.keys() | sheets.keys()):
@@ -216,3 +233,28 @@ def ingest_folder(spark: SparkSession, folder: str, out_dir: str,
     census.append(spark.createDataFrame([(None, 1, 0, path) for path in skipped],
                                         "tbl_name string, files int, cnt bigint, skipped_file string"))
     return reduce(DataFrame.unionByName, census)
+
+
+def load_register(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load the register's workbooks below ``folder``, whatever their file names:
+    accidents from the first sheet of each, drivers and passengers from those
+    named in ``SHEET_TABLES``.
+
+    Each kind of sheet becomes the table ``out_dir/<table>``, created only if it
+    is missing.  Returns the rows of all three, stacked, with their table's name
+    in ``sheet``."""
+    paths = [path for path, name in list_files(spark, folder) if name.lower().endswith(".xlsx")]
+    sheets: dict[str, list[tuple[str, str]]] = {
+        table: [] for table in (*SHEET_TABLES.values(), "accident_reports")}
+    for path, names in (workbook_sheets(spark, paths) if paths else {}).items():
+        for i, name in enumerate(names):
+            table = SHEET_TABLES.get(name.casefold()) if i else "accident_reports"
+            if table:
+                sheets[table].append((path, name))
+    parts = []
+    for table, found in sheets.items():
+        rows = (read_workbooks(spark, found, SOURCE_SCHEMAS[table]) if found
+                else spark.createDataFrame([], SOURCE_SCHEMAS[table]))
+        save_table(rows, f"{out_dir}/{table}", "ignore")
+        parts.append(spark.read.parquet(f"{out_dir}/{table}").select(F.lit(table).alias("sheet"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -88,11 +88,12 @@ def save_table(df: DataFrame, path: str, mode: str = "replace",
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(fresh)
     if path_exists(spark, path):
-        _move(spark, path, f"{folder}/.{name}-before-{run}")
-    _move(spark, fresh, path)
+        move(spark, path, f"{folder}/.{name}-before-{run}")
+    move(spark, fresh, path)
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder on any Hadoop file system."""
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = new_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.rename(new_path(source), new_path(target)):

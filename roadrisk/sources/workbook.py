@@ -2,8 +2,9 @@
 
 A workbook is a zip of XML parts; this reads the shared strings, finds the
 wanted sheet through the workbook and its relationships, and yields the
-rows' plain values (formulas as their cached value, styles ignored).  It runs
-inside a Spark task, one workbook per call.
+rows' plain values (formulas as their cached value, styles ignored) as it
+parses them, so a large sheet is never held as a whole.  It runs inside a Spark
+task, one workbook per call.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
 from pyspark import cloudpickle
 
@@ -22,6 +24,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _COL = re.compile(r"([A-Z]+)(\d+)")
+# Characters that XML cannot hold are written as their code in four hex digits.
+_CODED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def _column_index(ref: str) -> int:
@@ -33,7 +37,22 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return _CODED.sub(lambda m: chr(int(m[1], 16)),
+                      "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t")))
+
+
+def _elements(part, tag: str) -> Iterator[ET.Element]:
+    """The elements named ``tag`` of an XML stream, each dropped after its use."""
+    parents = []
+    for event, node in ET.iterparse(part, ("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            if parents:
+                parents[-1].remove(node)
 
 
 def sheet_names(data: bytes) -> list[str]:
@@ -49,8 +68,7 @@ def sheet_rows(data: bytes, sheet: str | None = None):
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
+            shared = [_text(si) for si in _elements(z.open("xl/sharedStrings.xml"), "si")]
         book = ET.fromstring(z.read("xl/workbook.xml"))
         sheets = book.findall("m:sheets/m:sheet", _NS)
         chosen = sheets[0] if sheet is None else next(s for s in sheets if s.get("name") == sheet)
@@ -60,8 +78,7 @@ def sheet_rows(data: bytes, sheet: str | None = None):
                       if r.get("Id") == rid)
         target = target.lstrip("/")
         path = target if target.startswith("xl/") else f"xl/{target}"
-        root = ET.fromstring(z.read(path))
-        for row in root.iter(f"{{{_NS['m']}}}row"):
+        for row in _elements(z.open(path), "row"):
             values: list[str | None] = []
             for c in row.findall("m:c", _NS):
                 i = _column_index(c.get("r"))

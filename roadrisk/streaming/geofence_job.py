@@ -45,6 +45,7 @@ from ..sources.pings import decode_pings
 from ..sources.sinks import (TOPIC_SCHEMA, event_line, path_exists, read_batches, topic_record,
                              write_batch_once)
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
+from .alerts import RefreshedTable, write_alerts
 from .dashboards import OFFSET_KEYS, offset_bitmap, offset_bucket
 from .state import KEPT_PINGS, PLACED_SCHEMA, STATE_SCHEMA, geofence_step
 
@@ -84,6 +85,10 @@ class GeofenceStream:
     def topic_path(self) -> str:
         return f"{self.out_dir}/topic"
 
+    @property
+    def alerts_path(self) -> str:
+        return f"{self.out_dir}/alerts"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.out_dir}/quarantine"
@@ -224,7 +229,7 @@ def _placed_by_history(spark: SparkSession, out: GeofenceStream, placed: DataFra
 
 
 def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
-                console_rows: int | None, clock: str):
+                console_rows: int | None, clock: str, hotspots: RefreshedTable | None):
     def sink(placed: DataFrame, batch_id: int) -> None:
         spark = placed.sparkSession
         placed.persist()
@@ -245,6 +250,8 @@ def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor:
                 record.write.format("kafka").options(**topic_options).save()
             else:
                 write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
+            if hotspots:
+                write_alerts(changes, hotspots.current(), f"{out.alerts_path}/{part}")
             if console_rows != 0:
                 lines = changes.select(F.concat(
                     F.when(F.col("cancelled"), "cancelled ").otherwise(""), event_line()).alias("line"))
@@ -262,7 +269,8 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           key_by_sensor: bool = True, console_rows: int | None = None,
                           query_name: str = "geofence", clock: str = "ping",
                           on_invalid: str = "quarantine", traffic_width_seconds: int = 60,
-                          kept_pings: int = KEPT_PINGS) -> GeofenceStream:
+                          kept_pings: int = KEPT_PINGS,
+                          hotspots: RefreshedTable | None = None) -> GeofenceStream:
     """Start the geofence job on a record stream.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword set, such as
@@ -276,7 +284,8 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     with the time its micro-batch is written.  ``on_invalid`` is
     ``'quarantine'`` (set invalid records aside) or ``'fail'``.  ``kept_pings``
     is how many pings of each sensor the state holds for placing late ones; later
-    ones cost a read of the stored pings of their sensors.
+    ones cost a read of the stored pings of their sensors.  With ``hotspots`` (harm
+    per cluster) and ``by='cluster'``, every zone entry also gives an alert.
     """
     if clock not in ("ping", "processing"):
         raise ValueError("clock is 'ping' or 'processing'")
@@ -289,7 +298,8 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     pings = sensor_pings_stream(records, zones, by, on_invalid, kept_pings)
     q = (pings.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
-         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock))
+         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock,
+                                   hotspots))
          .trigger(**trigger).start())
     handle.queries.append(q)
     tq = (records.writeStream.queryName(f"{query_name}_traffic")

@@ -24,6 +24,7 @@ from roadrisk.sources.pings import RECORD_SCHEMA
 from roadrisk.sources.tables import read_stream_folder, read_table, read_table_stream
 from roadrisk.sources.zones import zone_table
 from roadrisk.streaming import state
+from roadrisk.streaming.alerts import RefreshedTable, read_alerts
 from roadrisk.streaming.geofence_job import (read_events, read_hourly_entries, read_quarantine,
                                              read_topic_folder, read_traffic_rates, replay_topic,
                                              start_geofence_stream)
@@ -235,6 +236,52 @@ def test_any_order_of_files_gives_the_batch_result(spark, files, monkeypatch):
     assert_same_rows(per_minute, con.sql(q.ACTIVE_SENSORS_PER_MINUTE_EXACT_SQL))
 
 
+def test_alerts_follow_the_accident_table(spark):
+    """Across a stop and restart each entry gives one alert, with the harm known then."""
+    data_dir = _folder_table([range(0, 20)])
+    zones = zone_table(read_table(spark, data_dir, "zone_lines"))
+    work = tempfile.mkdtemp(prefix="stream-alerts-")
+    entries = g.geofence_events_by_cluster(spark, data_dir).where(F.col("type") == "ENTER").count()
+    counts = []
+    for accidents in (1, 2):
+        harm = RefreshedTable(lambda: spark.createDataFrame([(7, accidents, 10)],
+                                                            "cluster_id int, accidents long, severity long"))
+        handle = start_geofence_stream(
+            read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA), zones, f"{work}/out",
+            f"{work}/ckpt", console_rows=0, by="cluster", hotspots=harm)
+        handle.await_termination()
+        alerts = read_alerts(spark, handle.alerts_path).collect()
+        assert len({(r.sensor_id, r.seq) for r in alerts}) == len(alerts)
+        counts.append(sorted(r.accidents for r in alerts))
+        pq.write_table(_pings(range(20, 40)), f"{data_dir}/sensor_pings.parquet/part-1.parquet")
+    both = g.geofence_events_by_cluster(spark, data_dir).where(F.col("type") == "ENTER").count()
+    assert counts == [[1] * entries, [1] * entries + [2] * (both - entries)] and both > entries
+
+
+def test_hotspot_alerts_match_sql(spark, sf0001):
+    assert_same_rows(streams.hotspot_alert_job(spark, sf0001), duck(sf0001).sql(q.HOTSPOT_ALERTS_SQL))
+
+
+def test_refreshed_table_loads_again():
+    class Table:
+        def persist(self):
+            return self
+
+        def unpersist(self):
+            loads.append("dropped")
+
+    loads = []
+
+    def load():
+        loads.append("loaded")
+        return Table()
+
+    kept, fresh = RefreshedTable(load, 1000), RefreshedTable(load, 0)
+    assert kept.current() is kept.current() and loads == ["loaded"]
+    assert fresh.current() is not fresh.current()
+    assert loads[1:] == ["loaded", "loaded", "dropped"]
+
+
 def test_long_group_is_taken_in_pieces(monkeypatch):
     class State:
         exists, get = False, None
