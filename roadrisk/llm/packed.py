@@ -33,15 +33,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir, ship_package
+from .pieces import PieceIds, split_ids
 
 BLOCK_IDS = 1 << 16
 MARKS = b".,!?;:#%&*$|"
 HEADER = struct.Struct("<4sIII")
 FOOTER = struct.Struct("<II4s")
 
-# Words in each of the two generations that a worker remembers.
-REMEMBERED = 250_000
-
 DOC_FIELDS = "doc_id long, file int, start_in_file long, n_tokens long, ids_crc32 long"
 
 
@@ -87,15 +85,26 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        # Ids by word, in two generations: those last used before the previous
-        # change of generation are forgotten.
-        self.recent: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``.  Words of letters only are encoded 500
-        at a time, as one text; the marks at the ends of words tell them apart."""
-        letters, other = [], []
+        self.words = PieceIds(self._word_ids)
+
+    def _word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new words, one after the other, and how many each has."""
+        # Letters and the marks after them are separate tokens, so a word is
+        # encoded without its last marks, which many words share.
+        parts = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word
+                         else (word, b""))
+        ids = self._part_ids({part for pair in parts for part in pair})
+        found = [ids[stem] + ids[marks] for stem, marks in parts]
+        return (np.frombuffer(b"".join(found), "<u4"),
+                np.fromiter(map(len, found), np.int64, len(found)) // 4)
+
+    def _part_ids(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Packed ids by word.  Words of letters only are encoded 500 at a time, as
+        one text; the marks at the ends of words tell them apart."""
+        letters, other, out = [], [], {}
         for word in words:
             text = word.decode()
             (letters if text.isalpha() else other).append(text)
@@ -107,10 +116,11 @@ class WordEncoder:
                 continue
             raw, start = found.tobytes(), 0
             for word, end in zip(group, (4 * ends).tolist()):
-                self.recent[word.encode()] = raw[start:end]
+                out[word.encode()] = raw[start:end]
                 start = end
         for word, found in zip(other, self._encoded(other)):
-            self.recent[word.encode()] = found.tobytes()
+            out[word.encode()] = found.tobytes()
+        return out
 
     def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), 5_000):
@@ -121,26 +131,8 @@ class WordEncoder:
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Packed 32-bit ids of each text, ``end_id`` last."""
         end = pack_ids("<I", end_id)
-        words = [(text or "").encode().lower().split() for text in texts]
-        if len(self.recent) >= REMEMBERED:
-            self.earlier, self.recent = self.recent, {}
-        recent, earlier, new = self.recent, self.earlier, []
-        for word in set().union(*words).difference(recent):
-            if word in earlier:
-                recent[word] = earlier[word]
-            else:
-                new.append(word)
-        # Letters and the marks after them are separate tokens, so a word is
-        # looked up without its last marks first.
-        parts = []
-        for word in new:
-            stem = word.rstrip(MARKS)
-            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word
-                         else (word, b""))
-        self._learn({part for pair in parts for part in pair}.difference(recent))
-        for word, (stem, marks) in zip(new, parts):
-            recent[word] = recent[stem] + recent[marks]
-        return [b"".join(map(recent.__getitem__, ws)) + end for ws in words]
+        words = ((text or "").encode().lower().split() for text in texts)
+        return [ids + end for ids in split_ids(*self.words.of(words))]
 
 
 @lru_cache(maxsize=2)
