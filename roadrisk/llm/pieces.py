@@ -14,11 +14,11 @@ from itertools import islice
 import numpy as np
 
 # Pieces and ids that a worker remembers between batches.
-PIECES = 600_000
-IDS = 6_000_000
+PIECES = 400_000
+IDS = 4_000_000
 
 # Characters of text that are encoded at once; a longer text is taken alone.
-CHUNK = 6_000_000
+CHUNK = 3_000_000
 
 
 class _Numbers(dict):

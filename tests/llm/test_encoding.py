@@ -14,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roadrisk.llm import bpe, packed
+from roadrisk.llm import bpe, packed, pieces
 from roadrisk.llm.jobs import tokenizer_file
+from roadrisk.llm.pieces import PieceIds
 from roadrisk.session import run_dir
 
 # Made up for the test: odd texts, one with the string of a special token.
@@ -91,3 +92,33 @@ def test_one_document_by_offset(spark):
     doc_ids, sizes, ids = packed.read_block(data, int(index[0][0]))
     assert len(ids) == sum(sizes) and doc_ids == sorted(doc_ids)
     assert os.path.basename(content.path).startswith("part-")
+
+
+@settings(deadline=None, max_examples=100)
+@given(texts=st.lists(st.text("ab '\n1é日ABs.", max_size=30), max_size=8), long=st.integers(0, 400))
+def test_pre_tokens_of_a_batch_merge_together(texts, long, ranks_path, reference):
+    """New pre-tokens, short and long, give the same ids as each alone."""
+    codec = bpe.load_codec(ranks_path)
+    codec.pieces = PieceIds(codec.merge_all)
+    texts = [*texts, "ab" * long, "", "a" * long]
+    for _ in range(2):  # the second time all are remembered
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode_all(texts)]
+        assert got == [reference.encode_ordinary(text) for text in texts]
+
+
+def test_pieces_are_forgotten_and_found_again(monkeypatch):
+    monkeypatch.setattr(pieces, "PIECES", 2)
+    calls = []
+
+    def lengths(new):
+        calls.append(new)
+        return np.array([len(p) for p in new for _ in p], np.uint32), np.array([len(p) for p in new])
+
+    ids = PieceIds(lengths)
+    for texts, asked in [([["a", "bb", "a"], []], ["a", "bb"]), ([["ccc", "bb"]], ["ccc"]),
+                         ([["bb"]], ["bb"])]:
+        flat, sizes = ids.of(texts)
+        assert flat.tolist() == [len(p) for t in texts for p in t for _ in p]
+        assert sizes.tolist() == [sum(map(len, t)) for t in texts] and calls[-1] == asked
+    assert ids.of([])[1].tolist() == []
+    assert [len(c) for c in pieces.chunks(["aa", None, "b", "cc"], 3)] == [3, 1]
