@@ -27,13 +27,17 @@ SEVERITY_VIEW = "street_severity"
 SEVERITY_SOURCE_CONF = "roadrisk.street_severity.source"
 
 
+def casualties_on_streets(reports: DataFrame, drivers: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Each of ``reports`` with a street and its people by injury state."""
+    located = reports.where(F.col("street").isNotNull()).select("accident_id", "parish", "street")
+    return with_casualties(located, drivers, passengers).select(
+        "accident_id", "parish", "street", *COUNT_COLUMNS, "casualties")
+
+
 def accident_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each national record with a street and its people by injury state."""
-    reports = read_table(spark, data_dir, "accident_reports").where(F.col("street").isNotNull())
-    out = with_casualties(reports.select("accident_id", "parish", "street"),
-                          read_table(spark, data_dir, "accident_drivers"),
-                          read_table(spark, data_dir, "accident_passengers"))
-    return out.select("accident_id", "parish", "street", *COUNT_COLUMNS, "casualties")
+    return casualties_on_streets(*[read_table(spark, data_dir, t) for t in (
+        "accident_reports", "accident_drivers", "accident_passengers")])
 
 
 def severity_index(fatal, serious, slight, weights=SEVERITY_WEIGHTS):
@@ -44,7 +48,13 @@ def severity_index(fatal, serious, slight, weights=SEVERITY_WEIGHTS):
 
 def street_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualties per parish and raw street with the two severity indexes (lazy plan)."""
-    per_accident = accident_casualties(spark, data_dir)
+    return severity_by_street(*[read_table(spark, data_dir, t) for t in (
+        "accident_reports", "accident_drivers", "accident_passengers")])
+
+
+def severity_by_street(reports: DataFrame, drivers: DataFrame, passengers: DataFrame) -> DataFrame:
+    """``street_severity`` of the given tables."""
+    per_accident = casualties_on_streets(reports, drivers, passengers)
     s = per_accident.groupBy(*STREET_KEYS).agg(
         F.sum("driver_unhurt").alias("unhurt"),
         F.sum(F.col("driver_slight") + F.col("passenger_slight")).alias("slight"),
