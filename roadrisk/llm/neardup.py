@@ -16,9 +16,12 @@ that lie exactly at a threshold of 85 percent, the sketch loses about 2 in
 Documents with equal shingle sets form one class from the start.  Inside a key,
 every class is first compared with one hub only, the class whose chunks are the
 most common; in a group of near copies that is the text they were made from.
-What the hubs join needs no more comparing.  Then all classes that meet under a
-key but are still in different components are compared with each other, so the
-hubs cost no link between components.
+What the hubs join needs no more comparing.  Classes that meet under a key but
+are still in different components are compared with each other if the key has at
+most ``FEW`` classes.  Under a larger key, such as that of a large group of near
+copies of which many lie just below the threshold, pairs are found by how they
+differ from the hub (see ``differences``), so the hubs cost no link between
+components and the work does not grow with the square of the group.
 """
 
 from __future__ import annotations
@@ -49,6 +52,9 @@ PLANES = 4
 # How many standard errors below the threshold the sketch's estimate may lie.
 SLACK = 3.5
 
+# Classes under a key that are all compared with each other.
+FEW = 16
+
 # Words whose hashes a worker remembers.
 REMEMBERED = 500_000
 
@@ -202,6 +208,105 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each of ``pairs(class, hub)``: whether the two are ``linked``, in how
+    many shingles they are ``apart``, the first of these shingles (``differ``)
+    and how many of those are ``probes``.
+
+    Let A and B be linked to each other.  If no shingle sets both apart from the
+    hub, each is at least as close to the hub as to the other, so the hub links
+    them already.  Otherwise they share such a shingle.  The threshold bounds how
+    many each has alone, so in any fixed order of the shingles the first shared
+    one comes early: among the ``probes`` of the one that is less apart from the
+    hub, and in ``differ`` of the other.  Shingles that the hub lacks come first,
+    as few other texts have them."""
+    both = (pairs.join(sets.select("class", F.col("shingles").alias("own")), "class")
+            .join(sets.select(F.col("class").alias("hub"), F.col("shingles").alias("hubs")), "hub")
+            .select("class", "hub", F.size("own").alias("n"), F.size("hubs").alias("n_hub"),
+                    F.array_except("own", "hubs").alias("added"),
+                    F.array_except("hubs", "own").alias("gone")))
+    n, added = F.col("n").cast("long"), F.size("added").cast("long")
+    apart = added + F.size("gone")
+    # Linked sets differ in at most this many shingles.
+    most = F.floor((100 - percent) * n / percent)
+    linked = 100 * apart <= (100 - percent) * (F.col("n_hub") + added)
+    # What the less distant one has alone; if it is linked to the hub, the other is not.
+    alone = F.when(linked, F.least(F.floor(most / 2), F.floor(
+        (100 * apart + (100 - percent) * added) / 200))).otherwise(F.floor(most / 2))
+    return both.select(
+        "class", "hub", linked.alias("linked"), apart.alias("apart"), (alone + 1).alias("probes"),
+        F.slice(F.concat("added", "gone"), F.lit(1), (most + 1).cast("int")).alias("differ"))
+
+
+def nearest_hubs(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of a class and, of the hubs that it meets in
+    ``shared(class, hub)``, the one it meets most often, if their sketches allow
+    a link."""
+    best = (shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("class").agg(F.max(F.struct("n", "hub")).alias("best"))
+            .select(F.col("class").alias("a"), F.col("best.hub").alias("b")))
+    return possible(best, classes, percent)
+
+
+def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sketches allow a link, checkpointed."""
+    sketches = classes.select("class", "bins")
+    return (pairs.join(sketches.toDF("a", "bins_a"), "a").join(sketches.toDF("b", "bins_b"), "b")
+            .where(may_reach("bins_a", "bins_b", percent)).select("a", "b").checkpoint())
+
+
+def pairs_of_few(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes that meet in ``placed(key, slot, class, component)`` but
+    are in different components, each under the first key that they share."""
+    placed = stage_table(placed.sparkSession, placed.select("key", "slot", "class", "component").join(
+        classes.select("class", "sig", "bins"), "class"), "open-keys")
+    left = placed.select("key", *[F.col(c).alias(f"{c}_a")
+                                  for c in ("class", "sig", "bins", "component")])
+    return (left.join(placed, (left["key"] == placed["key"])
+                      & (F.col("component_a") < F.col("component"))
+                      & may_reach("bins_a", "bins", percent)
+                      & (first_shared_slot("sig_a", "sig") == F.col("slot")))
+            .select(F.col("class_a").alias("a"), F.col("class").alias("b")).checkpoint())
+
+
+def links_of_many(placed: DataFrame, classes: DataFrame, links: DataFrame, sets: DataFrame,
+                  percent: int) -> DataFrame:
+    """Links that join the components of all linked classes that meet under a key
+    of ``placed(class, hub)``, given the ``links`` found before and the shingle
+    ``sets`` of these classes."""
+    spark = placed.sparkSession
+    apart = stage_table(spark, differences(
+        placed.where(F.col("class") != F.col("hub")).select("class", "hub").distinct(),
+        sets, percent), "hub-differences")
+    links = links.unionByName(apart.where("linked").select(
+        F.col("class").alias("src"), F.col("hub").alias("dst")))
+    # Only classes that are not linked to the hub can add links.
+    keys = apart.select("class", "apart", "linked", "probes", "hub", F.posexplode("differ").alias(
+        "at", "shingle")).select(F.xxhash64("hub", "shingle").alias("key"), "class", "apart",
+                                 "linked", (F.col("at") < F.col("probes")).alias("probe"))
+    met = (keys.groupBy("key").agg(
+        F.min(F.struct("apart", "class")).alias("hub"), F.min("class").alias("first"),
+        F.max("class").alias("last"), F.max("probe").alias("probe"), F.min("linked").alias("linked"))
+        .where((F.col("first") != F.col("last")) & F.col("probe") & ~F.col("linked")))
+    keys = stage_table(spark, keys.drop("linked").join(
+        met.select("key", F.col("hub.class").alias("hub")), "key"), "difference-keys")
+
+    # As with the signatures, compare with one hub first, then what is still apart.
+    links = links.unionByName(confirmed(
+        nearest_hubs(keys, classes, percent), sets, percent)).checkpoint()
+    groups = connected_components(keys.select(F.col("class").alias("id")).distinct(), links).select(
+        F.col("id").alias("class"), "component")
+    right = keys.drop("hub").join(groups, "class").checkpoint()
+    left = right.where("probe").select("key", *[F.col(c).alias(f"{c}_a")
+                                                for c in ("class", "apart", "component")])
+    pairs = (left.join(right, "key")
+             .where((F.col("component_a") != F.col("component"))
+                    & (F.struct("apart_a", "class_a") < F.struct("apart", "class")))
+             .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct())
+    return links.unionByName(confirmed(possible(pairs, classes, percent), sets, percent))
+
+
 def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``class`` (equal for equal
@@ -227,42 +332,33 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
         F.max("class").alias("last")).where(F.col("first") != F.col("last"))
     shared = stage_table(spark, keyed.select("key", "slot", "class").join(
         met.select("key", F.col("hub.class").alias("hub")), "key"), "shared-keys")
-    meeting = shared.select("class").distinct()
-    sketches = classes.select("class", "bins")
+    meeting = shared.select(F.col("class").alias("id")).distinct()
 
-    # Of the hubs that a class meets, the one that it shares the most keys with.
-    stars = (shared.where(F.col("class") != F.col("hub")).groupBy("class", "hub")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("class").agg(F.max(F.struct("n", "hub")).alias("best"))
-             .select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
-             .join(sketches.toDF("a", "bins_a"), "a").join(sketches.toDF("b", "bins_b"), "b")
-             .where(may_reach("bins_a", "bins_b", percent)).select("a", "b").checkpoint())
+    def full_sets(needed: DataFrame) -> DataFrame:
+        """The shingle sets of the classes ``needed``."""
+        return stage_table(spark, _sets(docs, signed, needed.distinct(), key, text, width),
+                           "shingle-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that their full shingle sets confirm."""
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        sets = stage_table(spark, _sets(docs, signed, needed, key, text, width), "shingle-sets")
-        return confirmed(pairs, sets, percent)
-    links = linked(stars).checkpoint()
-    groups = connected_components(meeting.withColumnRenamed("class", "id"), links).select(
+        return confirmed(pairs, full_sets(
+            pairs.select(F.explode(F.array("a", "b")).alias("class"))), percent)
+    links = linked(nearest_hubs(shared, classes, percent)).checkpoint()
+    groups = connected_components(meeting, links).select(
         F.col("id").alias("class"), "component").checkpoint()
 
-    # Classes that meet under a key in different components: compare them all,
-    # each pair under the first key that they share.
-    placed = shared.select("key", "slot", "class").join(groups, "class")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
-        "high")).where(F.col("low") != F.col("high")).select("key")
-    placed = stage_table(spark, placed.join(mixed, "key").join(
-        classes.select("class", "sig", "bins"), "class"), "open-keys")
-    left = placed.select("key", *[F.col(c).alias(f"{c}_a")
-                                  for c in ("class", "sig", "bins", "component")])
-    pairs = (left.join(placed, (left["key"] == placed["key"])
-                       & (F.col("component_a") < F.col("component"))
-                       & may_reach("bins_a", "bins", percent)
-                       & (first_shared_slot("sig_a", "sig") == F.col("slot")))
-             .select(F.col("class_a").alias("a"), F.col("class").alias("b")).checkpoint())
-    links = links.unionByName(linked(pairs)).checkpoint()
-    groups = connected_components(meeting.withColumnRenamed("class", "id"), links)
+    # Classes that meet under a key in different components.
+    placed = shared.join(groups, "class")
+    mixed = placed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where(F.col("low") != F.col("high")).select("key", "n")
+    placed = stage_table(spark, placed.join(mixed, "key"), "mixed-keys")
+    few, many = placed.where(F.col("n") <= FEW), placed.where(F.col("n") > FEW)
+    links = links.unionByName(linked(pairs_of_few(few, classes, percent))).checkpoint()
+    if not many.isEmpty():
+        links = links_of_many(many, classes, links, full_sets(many.select("class")),
+                              percent).checkpoint()
+    groups = connected_components(meeting, links)
 
     named = (classes.select("class", "id")
              .join(groups.withColumnRenamed("id", "class"), "class", "left")

@@ -51,6 +51,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(shingles(t, 3)) for t in texts]
 
 
+@pytest.mark.parametrize("few", [0, neardup.FEW])
+def test_large_group_around_the_threshold_equals_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(neardup, "FEW", few)
+    rng = random.Random(8)
+
+    def changed(words, n):
+        """``words`` with ``n`` of them replaced or left out."""
+        copy = list(words)
+        for at in rng.sample(range(len(words)), n):
+            copy[at] = rng.choice(["", f"new{rng.randrange(60)}", f"new{rng.random()}"])
+        return " ".join(copy).split()
+    base = rng.choices(WORDS, k=200)
+    copies = [base] + [changed(base, rng.randrange(4, 10)) for _ in range(400)]
+    # Copies of copies: linked to each other, most of them not to the first text.
+    copies += [changed(copies[rng.randrange(1, 12)], rng.randrange(1, 6)) for _ in range(150)]
+    rng.shuffle(copies)
+    texts = [" ".join(words) for words in copies]
+    got = {r.doc_id: r.component_id
+           for r in neardup.near_duplicates(table(spark, texts), 3, 85).collect()}
+    expected = components(texts, 3, 85)
+    assert len(set(expected)) > 50
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_sketch_keeps_an_unlucky_pair_at_the_threshold(spark):
     # 8,500 of 10,000 shingles shared, but more bins differ than in 99.8 percent of such pairs.
     hashes = np.random.default_rng(1325).integers(0, 2**63, 10_000, dtype=np.uint64)
