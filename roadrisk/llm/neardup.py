@@ -52,6 +52,9 @@ PLANES = 4
 # How many standard errors below the threshold the sketch's estimate may lie.
 SLACK = 3.5
 
+# Bins whose parities bound the difference of two shingle sets.
+PARITIES = 512
+
 # Classes under a key that are all compared with each other.
 FEW = 16
 
@@ -111,6 +114,14 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(planes, axis=1).view(np.uint64).ravel()
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` bins whether it holds an odd number of shingles, 64
+    bins to an integer.  Each shingle that only one of two sets has changes one
+    bin, so the sets differ in at least as many shingles as bins."""
+    odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def shingle_signatures(text: Column, width: int) -> Column:
     """Struct column: ``n_shingles``, ``class`` (a 128-bit hash of the shingle
     set, NULL when it is empty), ``sig`` (the signature) and ``bins`` (the second
@@ -136,16 +147,18 @@ def shingle_signatures(text: Column, width: int) -> Column:
 
 
 def shingle_hashes(text: Column, width: int) -> Column:
-    """Struct column with the full set: ``class`` as above and ``shingles``."""
-    @F.arrow_udf("class binary, shingles array<long>")
+    """Struct column with the full set: ``class`` as above, ``shingles`` and their
+    ``parities``."""
+    @F.arrow_udf("class binary, shingles array<long>, parities array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: dict[bytes, int] = {}
         for batch in batches:
             sets = [shingle_set(text.as_py(), width, seen) for text in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array([class_of(s) for s in sets], pa.binary()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["class", "shingles"])
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([parities(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["class", "shingles", "parities"])
             if len(seen) > REMEMBERED:
                 seen.clear()
     # Otherwise filters on the class would run this for all texts, before joins.
@@ -283,7 +296,7 @@ def links_of_many(placed: DataFrame, classes: DataFrame, links: DataFrame, sets:
         F.col("class").alias("src"), F.col("hub").alias("dst")))
     # Only classes that are not linked to the hub can add links.
     keys = apart.select("class", "apart", "linked", "probes", "hub", F.posexplode("differ").alias(
-        "at", "shingle")).select(F.xxhash64("hub", "shingle").alias("key"), "class", "apart",
+        "at", "shingle")).select(F.xxhash64("hub", "shingle").alias("key"), "class", "apart", "at",
                                  "linked", (F.col("at") < F.col("probes")).alias("probe"))
     met = (keys.groupBy("key").agg(
         F.min(F.struct("apart", "class")).alias("hub"), F.min("class").alias("first"),
@@ -297,12 +310,22 @@ def links_of_many(placed: DataFrame, classes: DataFrame, links: DataFrame, sets:
         nearest_hubs(keys, classes, percent), sets, percent)).checkpoint()
     groups = connected_components(keys.select(F.col("class").alias("id")).distinct(), links).select(
         F.col("id").alias("class"), "component")
-    right = keys.drop("hub").join(groups, "class").checkpoint()
-    left = right.where("probe").select("key", *[F.col(c).alias(f"{c}_a")
-                                                for c in ("class", "apart", "component")])
+    right = keys.drop("hub").join(groups, "class").join(
+        sets.select("class", F.size("shingles").cast("long").alias("n"), "parities"),
+        "class").checkpoint()
+    left = right.where("probe").select("key", *[F.col(c).alias(f"{c}_a") for c in (
+        "class", "apart", "at", "component", "n", "parities")])
+    # The least number of shingles in which two sets differ: by their parities, and
+    # if this shingle is the first that they share, as all before it are not shared.
+    least = F.greatest(
+        reduce(Column.__add__, [F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities")[i]))
+                                for i in range(PARITIES // 64)]).cast("long"),
+        F.col("apart") - F.col("apart_a") + 2 * F.col("at_a"),
+        F.col("apart_a") - F.col("apart") + 2 * F.col("at"))
     pairs = (left.join(right, "key")
              .where((F.col("component_a") != F.col("component"))
-                    & (F.struct("apart_a", "class_a") < F.struct("apart", "class")))
+                    & (F.struct("apart_a", "class_a") < F.struct("apart", "class"))
+                    & ((100 + percent) * least <= (100 - percent) * (F.col("n_a") + F.col("n"))))
              .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct())
     return links.unionByName(confirmed(possible(pairs, classes, percent), sets, percent))
 
