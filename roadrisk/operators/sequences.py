@@ -96,13 +96,14 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
               chunk_by: str | None = None,
               rows_per_chunk: int = ROWS_PER_CHUNK,
               broadcast_limit: int = BROADCAST_LIMIT,
-              known_rows: int | None = None) -> DataFrame:
+              known_rows: int | None = None, large_values: bool = False) -> DataFrame:
     """Add ``<prefix><value>`` columns holding the values of the previous
     (``direction=-1``) or next (``direction=+1``) row of the same key in
     ``order``; NULL where there is none.  Also adds ``<prefix>exists``.
 
     ``chunk_by`` (default: the first ``order`` column) must be numeric and
-    must not decrease along ``order``.
+    must not decrease along ``order``.  With ``large_values`` (whole texts, say)
+    the rows at chunk borders are never broadcast for their small number alone.
     """
     if direction not in (-1, 1):
         raise ValueError("direction is -1 (previous row) or +1 (next row)")
@@ -122,7 +123,7 @@ def neighbour(df: DataFrame, key: str, order: Sequence[str], values: Sequence[st
             .agg(edge(packed, F.struct(*order)).alias("_end")))
     carry = ends.select(key, "chunk", shift("_end", 1).over(
         Window.partitionBy(key).orderBy("chunk")).alias("_carry"))
-    out = _carry_join(x, carry, key, small).withColumn(
+    out = _carry_join(x, carry, key, small and not large_values).withColumn(
         "_nb", F.coalesce(F.col("_nb"), F.col("_carry")))
     cols = [F.col(c) for c in df.columns]
     cols += [F.col("_nb")[v].alias(prefix + v) for v in values]
