@@ -1,14 +1,17 @@
 """Removal of passages of several lines that repeat across or within documents.
 
-A rolling hash over two lines gives every pair of neighbouring lines a value
-that depends on nothing else, so each pair of a shared passage is found wherever
-the passage stands in a document.  A pair that is found anywhere else counts as
-repeated except for its first occurrence (smallest document id, then position),
-after its text has been compared with that occurrence byte by byte.  Repeated
-pairs that overlap form a run, and runs of some length are removed.
-
-Pairs travel as hashes and positions.  Texts move only for the first
-occurrences and their comparison with the documents that repeat them.
+Texts are cut into content-defined chunks: a rolling hash over the hashes of two
+neighbouring lines decides where a chunk ends, so an inserted line moves the
+borders next to it only, and a long shared passage consists of the same chunks
+wherever it stands.  A chunk of several lines that is found anywhere else counts
+as repeated except for its first occurrence (smallest document id, then
+position).  What the chunks leave, such as the ends of a passage or one of two
+lines, is found by its pairs of neighbouring lines in the same way.
+
+All repeats are compared with their first occurrence byte by byte.  Those that
+touch form a run, and runs of some length are removed.  Chunks and pairs travel
+as hashes and positions; texts move only for the first occurrences and their
+comparison with the documents that repeat them.
 """
 
 from __future__ import annotations
@@ -22,21 +25,42 @@ from .words import let
 # Shorter runs, such as two one-word lines, repeat by chance and stay.
 LEAST_CHARS = 100
 
+# One in this many line borders ends a chunk.
+BORDER = 8
+
+# Hashes with more rows are joined by broadcast, so that no task gets all rows of
+# one.  There are at most (all rows / COMMON) of them.
+COMMON = 100_000
+
 
 def _passage(lines: Column, first: Column, last: Column) -> Column:
     return F.array_join(F.slice(lines, first + F.lit(1), last - first + F.lit(1)), "\n")
 
 
-def _pair(lines: Column, first: Column) -> Column:
-    return _passage(lines, first, first + F.lit(1))
+def _hash(line_hashes: Column, first: Column, last: Column) -> Column:
+    return F.xxhash64(F.slice(line_hashes, first + F.lit(1), last - first + F.lit(1)))
+
+
+def _line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
 
 
-def line_pairs(lines: Column) -> Column:
-    """All pairs of neighbouring lines, as structs ``first`` (the number of the
-    first line, from 0) and ``hash``."""
-    return F.when(F.size(lines) > 1, F.transform(
-        F.sequence(F.lit(0), F.size(lines) - 2), lambda first: F.struct(
-            first.alias("first"), F.xxhash64(_pair(lines, first)).alias("hash"))))
+def line_chunks(lines: Column) -> Column:
+    """The chunks of a text, as structs ``first`` and ``last`` (line numbers, from
+    0), ``hash``, and ``pairs``: the hash of each of its lines with the next."""
+    def cut(pairs: Column, hashes: Column) -> Column:
+        last = F.size(hashes) - F.lit(1)
+        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
+            F.pmod(F.get(pairs, i), F.lit(BORDER)) == 0))
+        return let(ends, lambda ends: F.zip_with(
+            F.concat(F.array(F.lit(0)), F.transform(ends, lambda end: end + F.lit(1))), ends,
+            lambda first, end: F.struct(
+                first.alias("first"), end.alias("last"), _hash(hashes, first, end).alias("hash"),
+                F.slice(pairs, first + F.lit(1), end - first + F.lit(1)).alias("pairs"))))
+    return let(_line_hashes(lines), lambda hashes: F.when(F.size(hashes) > 1, let(
+        F.transform(F.sequence(F.lit(0), F.size(hashes) - F.lit(2)),
+                    lambda i: _hash(hashes, i, i + F.lit(1))),
+        lambda pairs: F.filter(cut(pairs, hashes), lambda c: c["last"].isNotNull()))))
 
 
 def runs(firsts: Column) -> Column:
@@ -48,8 +72,53 @@ def runs(firsts: Column) -> Column:
         begin.alias("first"), (end + F.lit(1)).alias("last")))
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.col(text), "\n")
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
+def with_repeats(found: DataFrame, name: str) -> DataFrame:
+    """``found(key, first, last, hash, ...)``, a stored table, with ``origin``: the
+    ``key`` and ``first`` of the first occurrence of the hash, or NULL for that
+    occurrence itself and for hashes without another."""
+    place = F.struct("key", "first")
+    repeated = stage_table(found.sparkSession, found.where(F.col("last") > F.col("first"))
+                           .groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other"),
+                                                F.count(F.lit(1)).alias("n"))
+                           .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))
+                                  | (F.col("origin.first") != F.col("other.first")))
+                           .select(F.col("hash").alias("known"), "origin", "n"), name)
+    common = repeated.where(F.col("n") > COMMON).select(
+        F.col("known").alias("common"), F.col("origin").alias("common_origin"))
+    rare = repeated.where(F.col("n") <= COMMON).select("known", "origin")
+    # Rows that have their origin already are spread over all tasks.
+    asked = F.when(F.col("common").isNull(), F.col("hash")).otherwise(F.xxhash64("key", "first"))
+    both = (found.join(F.broadcast(common), F.col("hash") == F.col("common"), "left")
+            .join(rare, asked == F.col("known"), "left")
+            .withColumn("origin", F.coalesce("common_origin", "origin")))
+    # Where one line stands many times in a row, repeats overlap their first occurrence.
+    apart = (~F.col("key").eqNullSafe(F.col("origin.key"))
+             | (F.col("first") > F.col("origin.first") + 1))
+    return both.select(*found.columns, F.when(
+        apart & (F.col("last") > F.col("first")), F.col("origin")).alias("origin"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The places ``key``, ``first``, ``last`` of all repeats in ``docs(key, text)``,
+    with their ``hash`` and ``origin``: repeated chunks, and repeated pairs of lines
+    that lie in no repeated chunk."""
+    spark, columns = docs.sparkSession, ["key", "first", "last", "hash", "origin"]
+    chunks = stage_table(spark, docs.select("key", let(_lines(F.col("text")), line_chunks).alias("c"))
+                         .select("key", F.inline("c")), "line-chunks")
+    chunks = stage_table(spark, with_repeats(chunks, "repeated-chunks"), "marked-chunks")
+    # A repeated chunk's own pairs are repeated as well; its last pair reaches beyond it.
+    pairs = (chunks.select("key", "first", "last", "origin", F.posexplode("pairs").alias("at", "hash"))
+             .where(F.col("origin").isNull() | (F.col("first") + F.col("at") == F.col("last")))
+             .select("key", (F.col("first") + F.col("at")).alias("first"), "hash")
+             .withColumn("last", F.col("first") + 1))
+    pairs = with_repeats(stage_table(spark, pairs, "line-pairs"), "repeated-pairs")
+    return stage_table(spark, chunks.select(*columns).unionByName(pairs.select(*columns))
+                       .where(F.col("origin").isNotNull())
+                       .dropDuplicates(["key", "first", "last", "hash"]), "line-cuts")
 
 
 def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -60,35 +129,29 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     Every document stays, if only with the lines that it alone has, or none.
     NULL texts stay NULL.  Rows with the same key count as one document: what
-    they share at the same lines stays.  Documents without a key come first."""
-    spark = docs.sparkSession
-    found = stage_table(spark, docs.select(F.col(key).alias("key"), let(
-        _lines(text), line_pairs).alias("pairs")).select("key", F.inline("pairs")), "line-pairs")
-    place = F.struct("key", "first")
-    repeated = (found.groupBy("hash").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-                .where(~F.col("origin.key").eqNullSafe(F.col("other.key"))
-                       | (F.col("origin.first") != F.col("other.first"))).drop("other"))
-    # Where one line stands many times in a row, pairs overlap their first occurrence.
-    cut = stage_table(spark, found.join(repeated, "hash")
-                      .where(~F.col("key").eqNullSafe(F.col("origin.key"))
-                             | (F.col("first") > F.col("origin.first") + 1))
-                      .dropDuplicates(["key", "first", "hash"]), "line-cuts")
+    they share at the same lines stays.  Documents without a key come first.
+    Other columns, whatever their names, stay as they are."""
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    cut = repeated_passages(texts)
 
     # The text of each first occurrence, from the documents that hold them.
-    texts = docs.select(F.col(key).alias("own"), F.col(text).alias("held"))
-    asked = (cut.select("hash", "origin.*").distinct().groupBy(F.col("key").alias("origin_key"))
-             .agg(F.collect_list(F.struct("hash", "first")).alias("asked")))
-    origins = (texts.join(asked, F.col("own").eqNullSafe(F.col("origin_key")))
-               .select(let(_lines("held"), lambda ls: F.transform("asked", lambda c: F.struct(
-                   c["hash"].alias("hash"), _pair(ls, c["first"]).alias("passage"))))
+    asked = (cut.select("hash", "origin.*", (F.col("last") - F.col("first")).alias("more")).distinct()
+             .groupBy(F.col("key").alias("origin_key"))
+             .agg(F.collect_list(F.struct("hash", "first", "more")).alias("asked")))
+    origins = (texts.join(asked, F.col("key").eqNullSafe(F.col("origin_key")))
+               .select(let(_lines(F.col("text")), lambda ls: F.transform("asked", lambda c: F.struct(
+                   c["hash"].alias("hash"),
+                   _passage(ls, c["first"], c["first"] + c["more"]).alias("passage"))))
                    .alias("p")).select(F.inline("p"))
-               .where(F.xxhash64("passage") == F.col("hash")).dropDuplicates(["hash"]))
+               .where(F.xxhash64(_line_hashes(_lines(F.col("passage")))) == F.col("hash"))
+               .dropDuplicates(["hash"]))
     cuts = (cut.join(origins, "hash").groupBy(F.col("key").alias("cut_key"))
-            .agg(F.collect_list(F.struct("first", "passage")).alias("cuts")))
+            .agg(F.collect_list(F.struct("first", "last", "passage")).alias("cuts")))
 
     def kept(ls: Column) -> Column:
-        same = F.filter("cuts", lambda c: _pair(ls, c["first"]) == c["passage"])
-        firsts = F.array_sort(F.array_distinct(F.transform(same, lambda c: c["first"])))
+        same = F.filter("cuts", lambda c: _passage(ls, c["first"], c["last"]) == c["passage"])
+        firsts = F.array_sort(F.array_distinct(F.flatten(F.transform(
+            same, lambda c: F.sequence(c["first"], c["last"] - F.lit(1))))))
         long = F.filter(let(firsts, runs), lambda r: F.char_length(
             _passage(ls, r["first"], r["last"])) >= least_chars)
         gone = F.flatten(F.transform(long, lambda r: F.sequence(r["first"], r["last"])))
@@ -96,11 +159,13 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
             F.array_join(F.transform(rest, lambda i: ls[i]), "\n").alias("text"),
             (F.size(ls) - F.size(rest)).alias("removed")))
 
-    marked = docs.join(cuts, F.col(key).eqNullSafe(F.col("cut_key")), "left").withColumn(
-        "cuts", F.when(F.col("cuts").isNotNull() & F.col(text).isNotNull(),
-                       let(_lines(text), kept)))
-    out = [F.coalesce("cuts.text", text).alias(text) if c == text else F.col(c)
-           for c in docs.columns]
+    # The rows travel as one column, so that their names can't clash.
+    own = F.col("doc")[text]
+    marked = docs.select(F.struct(*docs.columns).alias("doc")).join(
+        cuts, F.col("doc")[key].eqNullSafe(F.col("cut_key")), "left").select("doc", F.when(
+            F.col("cuts").isNotNull() & own.isNotNull(), let(_lines(own), kept)).alias("rest"))
+    out = [F.coalesce("rest.text", own).alias(c) if c == text else F.col("doc")[c].alias(c)
+           for c in docs.columns if c != removed]
     if removed:
-        out.append(F.coalesce("cuts.removed", F.lit(0)).alias(removed))
+        out.append(F.coalesce("rest.removed", F.lit(0)).alias(removed))
     return marked.select(*out)
