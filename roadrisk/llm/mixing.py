@@ -139,10 +139,13 @@ def mix_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix has them: a document taken twice appears twice."""
+    """``docs`` as the mix has them: a document taken twice appears twice.
+    Other columns, whatever their names, stay as they are."""
     sizes = stage_table(docs.sparkSession, sized(docs.select("doc_id", "source", "text"))
                         .drop("text", "source"), "document-sizes")
-    mixed = with_copies(sized(docs), mixing_plan(sizes))
+    # The rows travel as one column, so that their names can't clash.
+    packed = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("doc"))
+    mixed = with_copies(sized(packed).drop("source", "text"), mixing_plan(sizes))
     return (mixed.where(F.col("copies") > 0)
             .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+            .select("doc.*"))
