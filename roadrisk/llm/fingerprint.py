@@ -120,7 +120,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(0).alias("all"),
                        F.negative(F.col("doc_id").cast("long")).alias("place"))
     first = rows.groupBy("all").agg(F.min_by("text", F.struct("place", "text")).alias("first"))
-    follow = neighbour(rows, "all", ["place", "text"], ["text"], +1, rows_per_chunk=ROWS_PER_CHUNK)
+    follow = neighbour(rows, "all", ["place", "text"], ["text"], +1, rows_per_chunk=ROWS_PER_CHUNK,
+                       large_values=True)
     return follow.join(F.broadcast(first), "all").select(
         "doc_id", "text", F.coalesce("next_text", "first").alias("next_text"))
 
