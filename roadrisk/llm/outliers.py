@@ -10,8 +10,12 @@ from its group's centre exceeds ``CUTOFF``.
 
 The estimate starts from each group's medians and quartile ranges and repeats
 concentration steps: order the group by distance, re-estimate from the nearer
-half.  Every step is two aggregations over all documents' statistics; only
-tables with one row per group reach a Python worker or a broadcast.
+half.  Each group's sums are joined by those of ``PRIOR`` average documents of its
+language, and a language's by as many of the whole corpus, so a group of a few
+documents is judged mostly by its language and a large one by itself.
+
+Every step is two aggregations over all documents' statistics; only tables with
+one row per group reach a Python worker or a broadcast.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.staging import stage_table
@@ -43,8 +47,13 @@ DAMPING = 25.0
 # all agree (no symbols at all, say) does not reject the first mild exception.
 FLOOR = (0.12, 0.30, 0.12, 0.08)
 
-# Groups with fewer documents are pooled: first by language, then all together.
-MIN_GROUP = 50
+# Average documents of the language that count towards each group's estimate.
+PRIOR = 200.0
+
+# Tables of at most this many groups are broadcast (250 bytes each).  Larger ones are
+# repeated ``SALTS`` times, so that a group's documents spread over as many tasks.
+BROADCAST_GROUPS = 100_000
+SALTS = 64
 
 CONCENTRATION_STEPS = 6
 
@@ -124,18 +133,33 @@ def consistency(share: float, dims: int) -> float:
     return share / below(low, dims + 2)
 
 
-def _pooled(stats: DataFrame) -> DataFrame:
-    """Add ``grp``: language and source, or the pool of groups too small."""
-    own = F.to_json(F.array("lang", "source"))
-    language = F.to_json(F.array("lang"))
-    sizes = stats.groupBy(own.alias("own"), language.alias("language")).agg(
-        F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("n") < MIN_GROUP)
-    pools = small.groupBy("language").agg(F.sum("n").alias("pool"))
-    renamed = small.join(pools, "language").select("own", F.when(
-        F.col("pool") < MIN_GROUP, F.lit("all")).otherwise(F.col("language")).alias("to"))
-    return (stats.withColumn("own", own).join(renamed, "own", "left")
-            .withColumn("grp", F.coalesce("to", "own")).drop("own", "to"))
+def with_group(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
+    """``rows`` joined to the one row of ``groups`` with their ``grp``, without
+    gathering a group in one task; ``few`` says whether ``groups`` can be broadcast."""
+    if few:
+        return rows.join(F.broadcast(groups), "grp")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salt = F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int")
+    return rows.withColumn("salt", salt).join(
+        groups.withColumn("salt", salts), ["grp", "salt"]).drop("salt")
+
+
+def shrunk(moments: DataFrame, sums: list[str]) -> DataFrame:
+    """``grp`` and ``m``, its ``sums`` (the first is the count) with those of
+    ``PRIOR`` average documents of its ``language``."""
+    def towards(own: list[Column], others: list[Column]) -> list[Column]:
+        return [a + F.lit(PRIOR) * b / others[0] for a, b in zip(own, others)]
+    # A group of a few documents may be all junk, so it hardly counts for its language.
+    size = F.col(sums[0])
+    weight = size / (size + F.lit(PRIOR))
+    languages = moments.groupBy("language").agg(
+        F.sum(size).alias("n"), *[F.sum(F.col(s) * weight).alias(s) for s in sums])
+    own = [F.col("n") * F.col(s) / size for s in sums]
+    # One row per language, so the window over all of them stays small.
+    whole = [F.sum(s).over(Window.partitionBy()) for s in own]
+    languages = languages.select("language", F.array(*towards(own, whole)).alias("of_language"))
+    return moments.join(languages, "language").select("grp", F.array(*towards(
+        [F.col(s) for s in sums], [F.col("of_language")[i] for i in range(len(sums))])).alias("m"))
 
 
 def _distance(values: list[Column]) -> Column:
@@ -164,9 +188,10 @@ def _inverted(moments: DataFrame, dims: int, scale: float) -> DataFrame:
 
 
 def minimum_covariance(stats: DataFrame, values: list[str],
-                       steps: int = CONCENTRATION_STEPS) -> DataFrame:
+                       steps: int = CONCENTRATION_STEPS) -> tuple[DataFrame, bool]:
     """MCD centre and inverse covariance of the columns ``values`` for every
-    ``grp`` of ``stats``, a stored table."""
+    ``grp`` of ``stats(key, grp, language, ...)``, a stored table, and whether
+    the groups are few enough for a broadcast."""
     d, cols = len(values), [F.col(v) for v in values]
     quartiles = stats.groupBy("grp").agg(*[
         F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}")
@@ -177,17 +202,18 @@ def minimum_covariance(stats: DataFrame, values: list[str],
         "grp", F.array(*[F.col(f"q{i}")[1] for i in range(d)]).alias("centre"),
         F.array(*[F.lit(1.0) / spread[i] if i == j else F.lit(0.0)
                   for i in range(d) for j in range(d)]).alias("inverse")).checkpoint()
+    few = fit.count() <= BROADCAST_GROUPS
     scale = consistency(0.5, d)
     for _ in range(steps):
-        near = stats.join(fit, "grp").select("grp", *cols, _distance(cols).alias("distance"))
+        near = with_group(stats, fit, few).select("key", "grp", "language", *cols, _distance(cols).alias("distance"))
         half = near.groupBy("grp").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
-        nearer = near.join(half, "grp").where(F.col("distance") <= F.col("half"))
+        nearer = with_group(near, half, few).where(F.col("distance") <= F.col("half"))
         sums = [F.count(F.lit(1)).cast("double"), *[F.sum(c) for c in cols],
                 *[F.sum(a * b) for a in cols for b in cols]]
-        moments = nearer.groupBy("grp").agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)])
-        fit = _inverted(moments.select("grp", F.array(*[f"s{i}" for i in range(len(sums))])
-                                       .alias("m")), d, scale).checkpoint()
-    return fit
+        names = [f"s{i}" for i in range(len(sums))]
+        moments = nearer.groupBy("grp", "language").agg(*[s.alias(n) for s, n in zip(sums, names)])
+        fit = _inverted(shrunk(moments, names), d, scale).checkpoint()
+    return fit, few
 
 
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,11 +228,12 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     counted = docs.select(F.col(key).alias("key"), "lang", "source",
                           text_counts(F.col(text)).alias("c")).select("key", "lang", "source", "c.*")
     values = ["v0", "v1", "v2", "v3"]
-    stored = stage_table(spark, counted.withColumns(dict(zip(values, statistics()))), "text-counts")
-    stats = stage_table(spark, _pooled(stored).drop("lang", "source"), "text-statistics")
-    fit = minimum_covariance(stats, values)
+    stats = stage_table(spark, counted.withColumns(dict(zip(values, statistics()))).select(
+        "key", F.to_json(F.array("lang", "source")).alias("grp"),
+        F.to_json(F.array("lang")).alias("language"), *COUNTS, *values), "text-statistics")
+    fit, few = minimum_covariance(stats, values)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (stats.join(fit, "grp")
+    return (with_group(stats, fit, few)
             .withColumn("distance", _distance([F.col(v) for v in values]))
             .select(F.col("key").alias(key), *[c for c in COUNTS if c != "n_lines"],
                     failed.alias("base_failed"), "distance",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -127,6 +128,66 @@ def test_passages_repeated_in_one_document_go(spark):
     assert got[1].text == "\n".join(["over and over " * 5] * 2)
 
 
+def without_repeats(texts, least=lines.LEAST_CHARS):
+    """The texts without runs of line pairs that stood before, one pair at a time."""
+    first, out = {}, []
+    for d, text in enumerate(texts):
+        ls, gone, run = (text or "").split("\n"), set(), []
+        for i in range(len(ls)):
+            origin = first.setdefault(tuple(ls[i:i + 2]), (d, i)) if i + 1 < len(ls) else (d, i)
+            if origin[0] != d or i > origin[1] + 1:
+                run.append(i)
+            elif run:
+                if len("\n".join(ls[run[0]:run[-1] + 2])) >= least:
+                    gone |= set(range(run[0], run[-1] + 2))
+                run = []
+        out.append(text and "\n".join(x for i, x in enumerate(ls) if i not in gone))
+    return out
+
+
+def test_repeated_passages_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(12)
+    passages = [[f"{rng.choice(WORDS)} {rng.choice(WORDS)} passage {p}" for _ in range(rng.choice([2, 5, 40]))]
+                for p in range(12)]
+
+    def text():
+        parts = [rng.choice(passages) if rng.random() < 0.5 else [f"own {rng.random()}"] for _ in range(9)]
+        ls = sum((part[rng.choice([0, 0, 1]):] for part in parts), [])
+        return "\n".join(x for x in ls if rng.random() < 0.97)
+    texts = [text() for _ in range(60)] + [None, "", "\n\n\n", "a\n" * 90]
+    for common in (lines.COMMON, 3):  # the second joins most repeats by broadcast
+        monkeypatch.setattr(lines, "COMMON", common)
+        got = {r.doc_id: r.text for r in lines.without_repeated_chunks(table(spark, texts)).collect()}
+        assert [got[i] for i in range(len(texts))] == without_repeats(texts)
+
+
+def test_chunks_resist_shifts(spark):
+    passage = [f"line {i} of a long passage" for i in range(200)]
+    df = spark.createDataFrame([("\n".join(passage),), ("\n".join(["new start"] + passage),)], "t string")
+    a, b = [[c["hash"] for c in r[0]] for r in df.select(lines.line_chunks(F.split("t", "\n"))).collect()]
+    assert len(a) > 10 and a[1:] == b[-len(a) + 1:]
+
+
+def test_columns_with_clashing_names_stay(spark):
+    passage = "\n".join(" ".join(WORDS[20 * i:20 * i + 20]) for i in range(6))
+    names = ["cuts", "target", "p", "copies", "key", "hash", "doc", "expected", "cut_key", "_size",
+             "origin", "rank", "grp", "distance", "component_id", "class", "text_2"]
+    docs = table(spark, [f"{passage}\nown text {i} {WORDS[i]}" for i in range(4)]).select(
+        "*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for kept in (lines.without_repeated_chunks(docs, removed=None), mixing.mix_documents(docs),
+                 neardup.distinct_documents(docs), outliers.accepted_documents(docs)):
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
+def test_empty_tables(spark):
+    none = table(spark, ["x"]).limit(0)
+    for result in (lines.without_repeated_chunks(none), mixing.mix_documents(none), mixing.mix_sizes(none),
+                   outliers.judge_documents(none), fingerprint.fingerprint_edits(none)):
+        assert result.count() == 0
+
+
 def test_fingerprints_add_up(spark):
     df = spark.createDataFrame([("a b.\nc d.\ne", "e\na b.\nc d.", "a b.", "c d.\ne", None)],
                                "x string, y string, part string, rest string, none string")
@@ -145,6 +206,10 @@ def test_edited_documents(spark):
     got = {r.doc_id: r for r in fingerprint.fingerprint_edits(table(spark, texts)).collect()}
     assert len(got) == len(texts) and got[30].n_chars == 0
     assert all(0.2 < got[i].near_edited < 0.8 and got[i].near_next < 0.35 for i in range(1, 30))
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[i - 1] or ""
+        edited = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
+        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
 def test_likeness_of_long_documents(spark):
@@ -194,6 +259,20 @@ def test_outliers(spark):
     assert outliers.accepted_documents(table(spark, texts)).count() == 150
 
 
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_small_groups_lean_on_their_language(spark, monkeypatch, few_groups):
+    if not few_groups:  # join by repeated group rows instead of a broadcast
+        monkeypatch.setattr(outliers, "BROADCAST_GROUPS", 0)
+    rng = random.Random(17)
+    texts = [" ".join(rng.choices(WORDS, k=60)) for _ in range(130)]
+    sources = ["large"] * 100 + [f"small {i % 10}" for i in range(30)]
+    # Junk made up for the test, alone in its source.
+    texts.append(" ".join(w + "###" for w in rng.choices(WORDS, k=60)))
+    got = {r.doc_id: r.kept for r in outliers.judge_documents(
+        table(spark, texts, sources=sources + ["alone"])).collect()}
+    assert all(got[i] for i in range(130)) and not got[130]
+
+
 @pytest.mark.parametrize("text", ["a b c d e f", "a b c d e a b c d e", "a a a a a a", "a b c d",
                                   "x a b c d e y a b c d e z"])
 def test_repeated_words(text):
