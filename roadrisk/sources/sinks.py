@@ -120,12 +120,15 @@ def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
-                 before: int | None = None, only: int | None = None) -> DataFrame:
+                 before: int | None = None, only: int | None = None, since: int = 0) -> DataFrame:
     """What ``write_batch_once`` committed in the folders ``batch_id=<n>`` under
     ``path``, each batch once (no rows when nothing is there yet); optionally just
-    the batches ``before`` an id, or ``only`` one."""
-    folders = [f for f in committed_attempts(spark, f"{path}/batch_id={'*' if only is None else only}")
-               if before is None or int(f.rsplit("batch_id=", 1)[1].split("/")[0]) < before]
+    the batches ``since`` an id and ``before`` another, or ``only`` one."""
+    folders = []
+    for folder in committed_attempts(spark, f"{path}/batch_id={'*' if only is None else only}"):
+        batch_id = int(folder.rsplit("batch_id=", 1)[1].split("/")[0])
+        if since <= batch_id and (before is None or batch_id < before):
+            folders.append(folder)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(folders)

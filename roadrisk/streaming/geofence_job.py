@@ -1,19 +1,25 @@
 """The streaming geofence job.
 
 records (topic or file stream) -> decode and validate -> grid cell -> broadcast
-join with the static zone table -> one shuffle by sensor -> per-sensor state
-step (``applyInPandasWithState``) -> sinks.
-
-Two streaming queries share the source definition:
-
-* ``geofence``: valid pings through the state step; its ``foreachBatch`` stores
-  each micro-batch's pings and fans its events out to the stored event table,
-  the event topic (Kafka when options are given, else a folder of JSON lines)
-  and a console printout.  Every write goes to a folder named by the batch id
-  and is skipped when that folder already holds a committed copy, so a batch
-  replayed after a failure adds nothing.
-* ``quarantine``: invalid records with their partition, offset and reason, to
-  a Parquet file sink (exactly-once through its own checkpoint).
+join with the static zone table -> each ping gets the zone of its sensor's ping
+before it -> sinks.
+
+Each micro-batch stores its pings and its invalid records and fans its events out
+to the stored event table, the event topic (Kafka when options are given, else a
+folder of JSON lines) and a console printout.  Every write goes to a folder named
+by the batch id and is skipped when that folder already holds a committed copy, so
+a batch replayed after a failure adds nothing.
+
+A sensor's ping before it can be in an earlier micro-batch.  There are two ways to
+know it:
+
+* By default Spark's state store keeps the newest pings of every sensor
+  (``applyInPandasWithState``), which suits small batches that follow each other
+  quickly.  Invalid records and record counts then have queries of their own.
+* With ``kept_pings=0`` the checkpoint folder holds a table of every sensor's newest
+  ping (``sensors``), and a batch's pings are ordered in windows that a busy
+  sensor's pings are split over.  This suits large batches, such as a backlog: no
+  task grows with one sensor, and records are decoded once.
 
 A record can arrive after newer ones of its sensor, which changes events that
 are already out.  The batch that brings it then writes corrections: a record
@@ -29,24 +35,27 @@ restarts where it left off without losing or repeating events.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.geo import grid_cell
+from ..operators.sequences import neighbour
 from ..operators.transitions import with_previous_zone
 from ..plans.geofence import window_start
-from ..plans.staging import stage_table
+from ..plans.staging import stage_table, stage_table_counted
 from ..session import ship_package
 from ..sources.pings import decode_pings
-from ..sources.sinks import (TOPIC_SCHEMA, event_line, path_exists, read_batches, topic_record,
-                             write_batch_once)
+from ..sources.sinks import (TOPIC_SCHEMA, committed_attempts, event_line, path_exists, read_batches,
+                             topic_record, write_batch_once)
+from ..sources.tables import spread
 from ..sources.zones import BROADCAST_ZONE_ROWS, zone_keys
 from .alerts import RefreshedTable, write_alerts
-from .dashboards import OFFSET_KEYS, offset_bitmap, offset_bucket
 from .state import KEPT_PINGS, PLACED_SCHEMA, STATE_SCHEMA, geofence_step
 
 log = logging.getLogger(__name__)
@@ -56,8 +65,14 @@ PING_SCHEMA = "sensor_id string, seq bigint, part int, event_us bigint, zone str
 EVENT_KEY = ("sensor_id", "seq", "part", "ordinal")
 EVENT_SCHEMA = ("sensor_id string, seq bigint, part int, ordinal int, event_ts timestamp, "
                 "type string, zone_id string, revision bigint, cancelled boolean")
-TRAFFIC_SCHEMA = ("window_start timestamp, topic_partition int, bucket bigint, n bigint, "
-                  "offsets binary")
+TRAFFIC_SCHEMA = "window_start timestamp, n bigint"
+QUARANTINE_SCHEMA = ("topic_partition int, log_offset bigint, created_ts timestamp, record_key string, "
+                     "payload string, reason string")
+# A sensor's newest ping so far, and its first offset in the batch (null: no ping in it).
+SENSOR_SCHEMA = "sensor_id string, first_seq bigint, newest struct<seq: bigint, part: int, event_us: bigint, zone: string>"
+
+# Every so many micro-batches the table of newest pings lists all sensors, else those of the batch.
+BATCHES_PER_SENSOR_LIST = 20
 
 # Pieces of one sensor's pings in a micro-batch, at most, for numbering revisions.
 PIECES = 1 << 20
@@ -117,15 +132,17 @@ class GeofenceStream:
             q.stop()
 
 
-def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
-               on_invalid: str = "quarantine") -> DataFrame:
-    """Valid pings of a record stream with their zone (stream-static join).
+def small_zone_keys(zones: DataFrame, by: str = "cell") -> DataFrame:
+    """The zone table with the zone id that events report, marked for broadcast when it is small."""
+    keyed = zone_keys(zones, by).cache()
+    return F.broadcast(keyed) if keyed.count() <= BROADCAST_ZONE_ROWS else keyed
+
+
+def tag_records(records: DataFrame, keyed: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
+    """Decoded records with the ``zone`` of their cell (from ``small_zone_keys``).
 
     ``on_invalid='fail'`` stops the job at the first record that is not a
     valid ping; ``'quarantine'`` leaves such records to the quarantine sink."""
-    keyed = zone_keys(zones, by).cache()
-    if keyed.count() <= BROADCAST_ZONE_ROWS:
-        keyed = F.broadcast(keyed)
     decoded = decode_pings(records)
     if on_invalid == "fail":
         decoded = decoded.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
@@ -135,12 +152,16 @@ def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
                                    F.col("reason")))))
     elif on_invalid != "quarantine":
         raise ValueError("on_invalid is 'quarantine' or 'fail'")
-    valid = (decoded.where(F.col("valid"))
-             .select("sensor_id", F.col("log_offset").alias("seq"),
-                     F.col("topic_partition").alias("part"),
-                     F.unix_micros("created_ts").alias("event_us"),
-                     grid_cell(F.col("latitude"), F.col("longitude")).alias("cell")))
-    return valid.join(keyed, "cell", "left").select("sensor_id", "seq", "part", "event_us", "zone")
+    cell = F.when(F.col("valid"), grid_cell(F.col("latitude"), F.col("longitude")))
+    return decoded.withColumn("cell", cell).join(keyed, "cell", "left")
+
+
+def tag_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
+               on_invalid: str = "quarantine") -> DataFrame:
+    """Valid pings of a record stream with their zone (stream-static join)."""
+    return (tag_records(records, small_zone_keys(zones, by), on_invalid).where(F.col("valid"))
+            .select("sensor_id", F.col("log_offset").alias("seq"), F.col("topic_partition").alias("part"),
+                    F.unix_micros("created_ts").alias("event_us"), "zone"))
 
 
 def sensor_pings_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
@@ -153,24 +174,21 @@ def sensor_pings_stream(records: DataFrame, zones: DataFrame, by: str = "cell",
                                     GroupStateTimeout.NoTimeout))
 
 
-def _print_lines(rows) -> None:
+def _print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Console sink: each task prints its own events, so no batch is gathered
     # in one place just to be printed.
-    for row in rows:
-        print(row["line"], flush=True)
+    for batch in batches:
+        if batch.num_rows:
+            print("\n".join(batch.column(0).to_pylist()), flush=True)
+        yield batch.slice(0, 0)
 
 
 def _traffic_batch(out: GeofenceStream, width_seconds: int):
-    """Per micro-batch of records: how many there are per window, and the
-    offsets of the valid ones, so that copies in other batches count once."""
+    """Per micro-batch of records: how many there are per window."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_pings(batch)
-        valid = F.when(F.col("valid"), F.col("log_offset"))
         write_batch_once(
-            decoded.groupBy(window_start(F.col("created_ts"), width_seconds).alias("window_start"),
-                            "topic_partition", offset_bucket())
-            .agg(F.count(F.lit(1)).alias("n"), offset_bitmap(valid)),
-            f"{out.traffic_path}/batch_id={batch_id}")
+            batch.groupBy(window_start(F.col("created_ts"), width_seconds).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n")), f"{out.traffic_path}/batch_id={batch_id}")
     return sink
 
 
@@ -213,7 +231,7 @@ def _placed_by_history(spark: SparkSession, out: GeofenceStream, placed: DataFra
         return placed
     old = F.broadcast(old) if n <= BROADCAST_SENSORS else old
     columns = ["sensor_id", "seq", "part", "event_us", "zone"]
-    stored = read_batches(spark, out.pings_path, PING_SCHEMA, before=batch_id)
+    stored = read_pings(spark, out, before=batch_id)
     both = (stored.withColumn("known", F.lit(True))
             .unionByName(placed.where(~F.col("known")).select(*columns, F.lit(False).alias("known")))
             .join(old, "sensor_id", "left_semi").groupBy("sensor_id", "seq", "part")
@@ -228,41 +246,125 @@ def _placed_by_history(spark: SparkSession, out: GeofenceStream, placed: DataFra
     return placed.join(old, "sensor_id", "left_anti").unionByName(anew)
 
 
-def _sink_batch(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
-                console_rows: int | None, clock: str, hotspots: RefreshedTable | None):
+def _store_records(out: GeofenceStream, records: DataFrame, keyed: DataFrame, on_invalid: str,
+                   width_seconds: int, batch_id: int) -> DataFrame:
+    """Decode a micro-batch once; store its pings, invalid records and counts; return the pings."""
+    spark, part = records.sparkSession, f"batch_id={batch_id}"
+    bad = ~F.col("valid")
+    write_batch_once(tag_records(spread(records), keyed, on_invalid).select(
+        "sensor_id", F.col("log_offset").alias("seq"), F.col("topic_partition").alias("part"),
+        F.unix_micros("created_ts").alias("event_us"), "zone", "reason",
+        *[F.when(bad, F.col(c)).alias(c) for c in ("record_key", "payload")]), f"{out.pings_path}/{part}")
+    stored = read_batches(spark, out.pings_path, f"{PING_SCHEMA}, reason string, record_key string, "
+                          "payload string", only=batch_id)
+    stored = stored.withColumn("created_ts", F.timestamp_micros("event_us"))
+    _traffic_batch(out, width_seconds)(stored, batch_id)
+    write_batch_once(stored.where(F.col("reason").isNotNull()).select(
+        F.col("part").alias("topic_partition"), F.col("seq").alias("log_offset"), "created_ts",
+        "record_key", "payload", "reason"), f"{out.quarantine_path}/{part}")
+    return read_pings(spark, out, only=batch_id)
+
+
+def read_pings(spark: SparkSession, out: GeofenceStream, **batches: int) -> DataFrame:
+    """The valid pings stored by some ``batches`` (see ``read_batches``); copies may be among them."""
+    return (read_batches(spark, out.pings_path, f"{PING_SCHEMA}, reason string", **batches)
+            .where(F.col("reason").isNull()).drop("reason"))
+
+
+def _place_in_windows(out: GeofenceStream, pings: DataFrame, sensors_path: str,
+                      batch_id: int) -> DataFrame:
+    """The pings of a stored micro-batch, and those known before that they follow or
+    come late for, with the zones before them then and now (``event_changes``)."""
+    spark = pings.sparkSession
+    newest = F.struct("seq", "part", "event_us", "zone")
+    seen = pings.groupBy("sensor_id").agg(F.min("seq").alias("first_seq"), F.max(newest).alias("newest"))
+    if not batch_id:
+        write_batch_once(seen, f"{sensors_path}/batch_id=0")
+        return with_previous_zone(pings).where(~F.col("is_copy")).withColumns(
+            {"known": F.lit(False), "old_prev_zone": F.lit(None).cast("string"), "piece": F.lit(0)})
+
+    listed = (batch_id - 1) // BATCHES_PER_SENSOR_LIST * BATCHES_PER_SENSOR_LIST
+    before = (read_batches(spark, sensors_path, SENSOR_SCHEMA, since=listed, before=batch_id)
+              .groupBy("sensor_id").agg(F.max("newest").alias("newest")))
+    if batch_id % BATCHES_PER_SENSOR_LIST == 0:
+        seen = (seen.unionByName(before.withColumn("first_seq", F.lit(None).cast("long")))
+                .groupBy("sensor_id").agg(F.min("first_seq").alias("first_seq"), F.max("newest").alias("newest")))
+    write_batch_once(seen, f"{sensors_path}/batch_id={batch_id}")
+    touched = (read_batches(spark, sensors_path, SENSOR_SCHEMA, only=batch_id)
+               .where(F.col("first_seq").isNotNull()).select("sensor_id", "first_seq"))
+    before = stage_table(spark, before.join(touched, "sensor_id").withColumn(
+        "late", F.col("first_seq") <= F.col("newest.seq")), "sensors-before")
+
+    # A sensor whose pings all follow its newest one needs just that; others all their pings.
+    late = before.where("late").select("sensor_id")
+    n_late = late.count()
+    known = before.where("not late").select("sensor_id", "newest.*")
+    if n_late:
+        late = F.broadcast(late) if n_late <= BROADCAST_SENSORS else late
+        known = known.unionByName(read_pings(spark, out, before=batch_id).join(late, "sensor_id", "left_semi"))
+    both, rows = stage_table_counted(
+        spark, known.withColumn("known", F.lit(True)).unionByName(pings.withColumn("known", F.lit(False)))
+        .withColumn("fresh", (~F.col("known")).cast("int")), "sensor-pings")
+    # Of the copies of a ping the known one comes first and stands for all.
+    placed = neighbour(both, "sensor_id", ["seq", "part", "fresh"], ["seq", "part", "zone"],
+                       known_rows=rows, matching="known")
+    is_copy = (F.col("prev_seq") == F.col("seq")) & (F.col("prev_part") == F.col("part"))
+    return (placed.where(~F.coalesce(is_copy, F.lit(False)))
+            .withColumns({"old_prev_zone": F.col("prev_matching.zone"), "piece": F.lit(0)}))
+
+
+def _event_sinks(out: GeofenceStream, topic_options: dict | None, key_by_sensor: bool,
+                 console_rows: int | None, clock: str, hotspots: RefreshedTable | None):
+    """Writes the event changes of one micro-batch to every sink."""
+    def write(changes: DataFrame, batch_id: int) -> None:
+        spark, part = changes.sparkSession, f"batch_id={batch_id}"
+        if clock == "processing":
+            changes = changes.withColumn("event_ts", F.current_timestamp())
+        write_batch_once(changes, f"{out.events_path}/{part}")
+        # The sinks below show what is stored, also when a batch is replayed.
+        changes = read_batches(spark, out.events_path, EVENT_SCHEMA, only=batch_id)
+        record = changes.select(
+            (F.col("sensor_id") if key_by_sensor else F.lit(None).cast("string")).alias("key"),
+            topic_record().alias("value"))
+        if topic_options:
+            record.write.format("kafka").options(**topic_options).save()
+        else:
+            write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
+        if hotspots:
+            write_alerts(changes, hotspots.current(), f"{out.alerts_path}/{part}")
+        if console_rows != 0:
+            lines = changes.select(F.concat(
+                F.when(F.col("cancelled"), "cancelled ").otherwise(""), event_line()).alias("line"))
+            if console_rows is not None:
+                lines = lines.limit(console_rows)
+            lines.mapInArrow(_print_lines, "line string").write.format("noop").mode("overwrite").save()
+    return write
+
+
+def _sink_placed(out: GeofenceStream, write_events):
+    """The sink of pings that the state step placed."""
     def sink(placed: DataFrame, batch_id: int) -> None:
-        spark = placed.sparkSession
         placed.persist()
         try:
-            part = f"batch_id={batch_id}"
             write_batch_once(placed.where(~F.col("known")).select(
-                "sensor_id", "seq", "part", "event_us", "zone"), f"{out.pings_path}/{part}")
-            changes = event_changes(_placed_by_history(spark, out, placed, batch_id), batch_id)
-            if clock == "processing":
-                changes = changes.withColumn("event_ts", F.current_timestamp())
-            write_batch_once(changes, f"{out.events_path}/{part}")
-            # The sinks below show what is stored, also when a batch is replayed.
-            changes = read_batches(spark, out.events_path, EVENT_SCHEMA, only=batch_id)
-            record = changes.select(
-                (F.col("sensor_id") if key_by_sensor else F.lit(None).cast("string")).alias("key"),
-                topic_record().alias("value"))
-            if topic_options:
-                record.write.format("kafka").options(**topic_options).save()
-            else:
-                write_batch_once(record.select("value"), f"{out.topic_path}/{part}", "text")
-            if hotspots:
-                write_alerts(changes, hotspots.current(), f"{out.alerts_path}/{part}")
-            if console_rows != 0:
-                lines = changes.select(F.concat(
-                    F.when(F.col("cancelled"), "cancelled ").otherwise(""), event_line()).alias("line"))
-                if console_rows is not None:
-                    lines = lines.limit(console_rows)
-                lines.foreachPartition(_print_lines)
+                "sensor_id", "seq", "part", "event_us", "zone"), f"{out.pings_path}/batch_id={batch_id}")
+            write_events(event_changes(_placed_by_history(placed.sparkSession, out, placed, batch_id),
+                                       batch_id), batch_id)
         finally:
             placed.unpersist()
     return sink
 
 
+def _sink_records(out: GeofenceStream, keyed: DataFrame, on_invalid: str, width_seconds: int,
+                  sensors_path: str, write_events):
+    """The sink of undecoded records, whose pings are placed in windows."""
+    def sink(records: DataFrame, batch_id: int) -> None:
+        pings = _store_records(out, records, keyed, on_invalid, width_seconds, batch_id)
+        write_events(event_changes(_place_in_windows(out, pings, sensors_path, batch_id), batch_id),
+                     batch_id)
+    return sink
+
+
 def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
                           checkpoint_dir: str, trigger: dict | None = None,
                           by: str = "cell", topic_options: dict | None = None,
@@ -284,7 +386,9 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     with the time its micro-batch is written.  ``on_invalid`` is
     ``'quarantine'`` (set invalid records aside) or ``'fail'``.  ``kept_pings``
     is how many pings of each sensor the state holds for placing late ones; later
-    ones cost a read of the stored pings of their sensors.  With ``hotspots`` (harm
+    ones cost a read of the stored pings of their sensors.  0 places the pings of
+    large batches in windows instead (see the top of this module); a checkpoint folder
+    belongs to one of the two ways.  With ``hotspots`` (harm
     per cluster) and ``by='cluster'``, every zone entry also gives an alert.
     """
     if clock not in ("ping", "processing"):
@@ -295,14 +399,21 @@ def start_geofence_stream(records: DataFrame, zones: DataFrame, out_dir: str,
     # Records read per micro-batch, reported in the query progress
     # (``lastProgress['observedMetrics']``) like the source counter of a dashboard.
     records = records.observe(f"{query_name}_records", F.count(F.lit(1)).alias("pings_read"))
-    pings = sensor_pings_stream(records, zones, by, on_invalid, kept_pings)
-    q = (pings.writeStream.queryName(query_name)
+    write_events = _event_sinks(handle, topic_options, key_by_sensor, console_rows, clock, hotspots)
+    if kept_pings:
+        source = sensor_pings_stream(records, zones, by, on_invalid, kept_pings)
+        sink = _sink_placed(handle, write_events)
+    else:
+        source = records
+        sink = _sink_records(handle, small_zone_keys(zones, by), on_invalid, traffic_width_seconds,
+                             f"{checkpoint_dir}/{query_name}_sensors", write_events)
+    q = (source.writeStream.queryName(query_name)
          .option("checkpointLocation", f"{checkpoint_dir}/{query_name}")
-         .foreachBatch(_sink_batch(handle, topic_options, key_by_sensor, console_rows, clock,
-                                   hotspots))
-         .trigger(**trigger).start())
+         .foreachBatch(sink).trigger(**trigger).start())
     handle.queries.append(q)
-    tq = (records.writeStream.queryName(f"{query_name}_traffic")
+    if not kept_pings:
+        return handle
+    tq = (records.select("created_ts").writeStream.queryName(f"{query_name}_traffic")
           .option("checkpointLocation", f"{checkpoint_dir}/{query_name}_traffic")
           .foreachBatch(_traffic_batch(handle, traffic_width_seconds))
           .trigger(**trigger).start())
@@ -352,26 +463,29 @@ def read_traffic_rates(spark: SparkSession, handle: GeofenceStream,
                        width_seconds: int = 60) -> DataFrame:
     """Records per second at the source (copies included), the geofence step and
     the sink, per window (every record counts, however late it arrived)."""
-    merged = (read_batches(spark, handle.traffic_path, TRAFFIC_SCHEMA)
-              .groupBy("window_start", *OFFSET_KEYS)
-              .agg(F.sum("n").alias("source"),
-                   F.bitmap_count(F.bitmap_or_agg("offsets")).alias("geofence"))
-              .groupBy("window_start").agg(F.sum("source").alias("source"),
-                                           F.sum("geofence").alias("geofence"))
-              .unpivot("window_start", ["source", "geofence"], "stage", "n"))
+    def per_window(ts: Column) -> Column:
+        return window_start(ts, width_seconds).alias("window_start")
+
+    source = (read_batches(spark, handle.traffic_path, TRAFFIC_SCHEMA)
+              .groupBy(per_window(F.col("window_start"))).agg(F.sum("n").alias("n"))
+              .withColumn("stage", F.lit("source")))
+    placed = (read_pings(spark, handle).select("part", "seq", "event_us").distinct()
+              .groupBy(per_window(F.timestamp_micros("event_us"))).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("stage", F.lit("geofence")))
     sunk = (read_events(spark, handle)
-            .groupBy(window_start(F.col("event_ts"), width_seconds).alias("window_start"))
+            .groupBy(per_window(F.col("event_ts")))
             .agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("sink")))
-    return (merged.where(F.col("n") > 0).unionByName(sunk)
+    return (source.unionByName(placed).unionByName(sunk)
             .select("stage", "window_start", "n",
                     (F.col("n") / F.lit(float(width_seconds))).alias("per_second")))
 
 
 def read_quarantine(spark: SparkSession, handle: GeofenceStream) -> DataFrame:
     """The quarantined records, each record once."""
-    schema = ("topic_partition int, log_offset bigint, created_ts timestamp, record_key string, "
-              "payload string, reason string")
-    if not path_exists(spark, handle.quarantine_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(handle.quarantine_path).dropDuplicates(
-        ["topic_partition", "log_offset"])
+    if committed_attempts(spark, f"{handle.quarantine_path}/batch_id=*"):
+        records = read_batches(spark, handle.quarantine_path, QUARANTINE_SCHEMA)
+    elif path_exists(spark, handle.quarantine_path):
+        records = spark.read.schema(QUARANTINE_SCHEMA).parquet(handle.quarantine_path)
+    else:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return records.dropDuplicates(["topic_partition", "log_offset"])

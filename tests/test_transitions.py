@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -135,3 +136,14 @@ def test_chunked_audit_and_visits_match_sql(spark, odd):
     assert_same_rows(g.ping_intake_audit(spark, odd, rows_per_chunk=40), con.sql(q.PING_INTAKE_AUDIT_SQL))
     assert_same_rows(g.zone_visits(spark, odd, rows_per_chunk=40), con.sql(q.ZONE_VISITS_SQL))
     assert_same_rows(g.geofence_events(spark, odd, rows_per_chunk=40), con.sql(q.GEOFENCE_EVENTS_SQL))
+
+
+@pytest.mark.parametrize("rows_per_chunk", [3, 1_000])
+def test_nearest_matching_row_before(spark, rows_per_chunk):
+    rows = [("a", i, i % 7 in (0, 3)) for i in range(40)] + [("b", 1, False), ("b", 2, True)]
+    df = spark.createDataFrame(rows, "k string, n int, m boolean")
+    got = neighbour(df, "k", ["n"], ["n"], rows_per_chunk=rows_per_chunk, matching="m").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        before = [n for k, n, m in rows if k == r.k and n < r.n and m]
+        assert (r.prev_matching and r.prev_matching.n) == (max(before) if before else None)
