@@ -18,7 +18,6 @@ from ..streaming.alerts import RefreshedTable, read_alerts
 from ..streaming.dashboards import read_active_sensors, start_active_sensors_stream
 from ..streaming.geofence_job import (read_events, read_hourly_entries,
                                       start_geofence_stream)
-from ..streaming.state import KEPT_PINGS
 from .hotspots import cluster_harm
 
 # Bounds a micro-batch over a table of many files.
@@ -26,7 +25,7 @@ FILES_PER_BATCH = 1_000
 
 
 def run_geofence_stream(spark: SparkSession, data_dir: str, console_rows: int | None = None,
-                        kept_pings: int = KEPT_PINGS, by: str = "cell",
+                        kept_pings: int = 0, by: str = "cell",
                         hotspots: RefreshedTable | None = None):
     """Stream the folder's ping table through the geofence job until drained; return its handle."""
     work = run_dir(spark, "geofence-stream")
