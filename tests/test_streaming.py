@@ -23,8 +23,9 @@ from roadrisk.plans import streams
 from roadrisk.sources.pings import RECORD_SCHEMA
 from roadrisk.sources.tables import read_stream_folder, read_table, read_table_stream
 from roadrisk.sources.zones import zone_table
-from roadrisk.streaming import state
+from roadrisk.streaming import geofence_job, state
 from roadrisk.streaming.alerts import RefreshedTable, read_alerts
+from roadrisk.streaming.dashboards import read_active_sensors, start_active_sensors_stream
 from roadrisk.streaming.geofence_job import (read_events, read_hourly_entries, read_quarantine,
                                              read_topic_folder, read_traffic_rates, replay_topic,
                                              start_geofence_stream)
@@ -236,6 +237,47 @@ def test_any_order_of_files_gives_the_batch_result(spark, files, monkeypatch):
     assert_same_rows(per_minute, con.sql(q.ACTIVE_SENSORS_PER_MINUTE_EXACT_SQL))
 
 
+@pytest.mark.parametrize("files", [
+    [range(20, 40), range(0, 20)],
+    [range(i, 40, 4) for i in range(4)],
+    [range(0, 30), range(10, 40), range(0, 45)],
+], ids=["newer-first", "interleaved", "repeated"])
+def test_stored_jobs_place_pings_in_windows(spark, files, monkeypatch):
+    """No task takes all pings of a sensor, in whatever batches they come."""
+    def grouped_by_sensor(*args):
+        raise AssertionError("all pings of a sensor meet in one group")
+
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(geofence_job, "geofence_step", grouped_by_sensor)
+    monkeypatch.setattr(geofence_job, "BATCHES_PER_SENSOR_LIST", 2)
+    data_dir = _folder_table(files)
+    expected = sorted(spark_rows(g.geofence_events(spark, data_dir)))
+    handle = streams.run_geofence_stream(spark, data_dir, console_rows=2)
+    assert sorted(spark_rows(read_events(spark, handle))) == expected
+    assert sorted(spark_rows(replay_topic(read_topic_folder(spark, handle)))) == expected
+    con = duck(data_dir, {"sensor_pings": "sensor_pings.parquet/*.parquet"})
+    assert_same_rows(read_hourly_entries(spark, handle), con.sql(q.ZONE_HOURLY_ENTRIES_SQL))
+    assert_same_rows(read_traffic_rates(spark, handle), con.sql(q.TRAFFIC_RATES_SQL))
+
+
+def test_invalid_records_are_set_aside_in_the_same_pass(spark, odd):
+    handle = streams.run_geofence_stream(spark, odd, console_rows=0)
+    con = duck(odd)
+    assert len(handle.queries) == 1
+    assert_same_rows(read_quarantine(spark, handle).drop("reason"), con.sql(q.PING_QUARANTINE_KEYS_SQL))
+    assert_same_rows(read_events(spark, handle), con.sql(q.GEOFENCE_EVENTS_SQL))
+
+
+def test_dashboard_rows_stay_small_when_offsets_have_gaps(spark):
+    data_dir = _folder_table([range(0, 40_000_000, 100_000)])
+    work = tempfile.mkdtemp(prefix="stream-gaps-")
+    start_active_sensors_stream(read_table_stream(spark, data_dir, "sensor_pings", RECORD_SCHEMA),
+                                f"{work}/out", f"{work}/ckpt").awaitTermination()
+    written = spark.read.parquet(f"{work}/out")
+    assert written.select(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] < 300
+    assert read_active_sensors(spark, f"{work}/out").agg(F.sum("pings")).first()[0] == 400
+
+
 def test_alerts_follow_the_accident_table(spark):
     """Across a stop and restart each entry gives one alert, with the harm known then."""
     data_dir = _folder_table([range(0, 20)])
