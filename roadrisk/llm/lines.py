@@ -134,14 +134,22 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     cut = repeated_passages(texts)
 
+    # The rows travel as one column, so that their names can't clash.  Both joins below
+    # use all of it, so Spark sends the texts once and reads them twice.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+
+    def at_key(name: str) -> Column:
+        return F.col("doc")[key].eqNullSafe(F.col(name))
+
     # The text of each first occurrence, from the documents that hold them.
     asked = (cut.select("hash", "origin.*", (F.col("last") - F.col("first")).alias("more")).distinct()
              .groupBy(F.col("key").alias("origin_key"))
              .agg(F.collect_list(F.struct("hash", "first", "more")).alias("asked")))
-    origins = (texts.join(asked, F.col("key").eqNullSafe(F.col("origin_key")))
-               .select(let(_lines(F.col("text")), lambda ls: F.transform("asked", lambda c: F.struct(
-                   c["hash"].alias("hash"),
-                   _passage(ls, c["first"], c["first"] + c["more"]).alias("passage"))))
+    origins = (rows.join(asked, at_key("origin_key"))
+               .select(let(F.col("doc"), lambda doc: let(_lines(doc[text]), lambda ls: F.transform(
+                   "asked", lambda c: F.struct(
+                       c["hash"].alias("hash"),
+                       _passage(ls, c["first"], c["first"] + c["more"]).alias("passage")))))
                    .alias("p")).select(F.inline("p"))
                .where(F.xxhash64(_line_hashes(_lines(F.col("passage")))) == F.col("hash"))
                .dropDuplicates(["hash"]))
@@ -159,10 +167,8 @@ def without_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "t
             F.array_join(F.transform(rest, lambda i: ls[i]), "\n").alias("text"),
             (F.size(ls) - F.size(rest)).alias("removed")))
 
-    # The rows travel as one column, so that their names can't clash.
     own = F.col("doc")[text]
-    marked = docs.select(F.struct(*docs.columns).alias("doc")).join(
-        cuts, F.col("doc")[key].eqNullSafe(F.col("cut_key")), "left").select("doc", F.when(
+    marked = rows.join(cuts, at_key("cut_key"), "left").select("doc", F.when(
             F.col("cuts").isNotNull() & own.isNotNull(), let(_lines(own), kept)).alias("rest"))
     out = [F.coalesce("rest.text", own).alias(c) if c == text else F.col("doc")[c].alias(c)
            for c in docs.columns if c != removed]

@@ -161,6 +161,20 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == without_repeats(texts)
 
 
+def test_texts_are_sent_once(spark):
+    passage = "\n".join(" ".join(WORDS[20 * i:20 * i + 20]) for i in range(6))
+    docs = table(spark, [f"{passage}\nown text {i} {WORDS[i]}" for i in range(4)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kept in (lines.without_repeated_chunks(docs), lines.without_repeated_chunks(docs, removed=None),
+                     lines.without_repeated_chunks(docs.select("doc_id", "text"))):
+            assert sorted(r.text.count("\n") for r in kept.collect()) == [0, 0, 0, 6]
+            assert "ReusedExchange [doc" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_chunks_resist_shifts(spark):
     passage = [f"line {i} of a long passage" for i in range(200)]
     df = spark.createDataFrame([("\n".join(passage),), ("\n".join(["new start"] + passage),)], "t string")
