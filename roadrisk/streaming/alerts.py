@@ -62,9 +62,12 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts that stand, each once: ``sensor_id, seq, event_ts, cluster_id,
     accidents, severity``."""
     record = F.from_json("value", ALERT_SCHEMA).alias("r")
-    last = (read_batches(spark, path, "value string", "text").select(record)
-            .groupBy("r.sensorId", "r.partition", "r.offset").agg(F.max_by("r", "r.revision").alias("r")))
-    return last.where(~F.col("r.cancelled")).select(
-        F.col("r.sensorId").alias("sensor_id"), F.col("r.offset").alias("seq"),
-        F.timestamp_micros("r.micros").alias("event_ts"), F.col("r.clusterId").alias("cluster_id"),
-        "r.accidents", "r.severity")
+    # One number at a time, Spark groups by hash; for whole records it would sort them.
+    last = (read_batches(spark, path, "value string", "text").select(record).select("r.*")
+            .groupBy("sensorId", "partition", "offset").agg(*[
+                F.max_by(c, "revision").alias(c)
+                for c in ("micros", "clusterId", "accidents", "severity", "cancelled")]))
+    return last.where(~F.col("cancelled")).select(
+        F.col("sensorId").alias("sensor_id"), F.col("offset").alias("seq"),
+        F.timestamp_micros("micros").alias("event_ts"), F.col("clusterId").alias("cluster_id"),
+        "accidents", "severity")

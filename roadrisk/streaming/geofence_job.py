@@ -205,10 +205,12 @@ def event_changes(placed: DataFrame, batch_id: int) -> DataFrame:
         F.lit(i).alias("ordinal"), F.lit(name).alias("type"),
         F.coalesce(now[i], then[i]).alias("zone_id"), now[i].isNull().alias("cancelled"),
         now[i].eqNullSafe(then[i]).alias("same")) for i, name in enumerate(("LEFT", "ENTER"))])
-    return placed.select(
+    # Most pings change nothing and go before their events are put together.
+    changed = placed.where(~now[0].eqNullSafe(then[0]) | ~now[1].eqNullSafe(then[1]))
+    return changed.select(
         "sensor_id", "seq", "part", F.timestamp_micros("event_us").alias("event_ts"),
         (F.lit(batch_id * PIECES) + F.col("piece")).alias("revision"),
-        F.inline(F.filter(events, lambda e: ~e["same"]))).select(
+        F.inline(events)).where(~F.col("same")).select(
         *EVENT_KEY, "event_ts", "type", "zone_id", "revision", "cancelled")
 
 
@@ -271,13 +273,24 @@ def read_pings(spark: SparkSession, out: GeofenceStream, **batches: int) -> Data
             .where(F.col("reason").isNull()).drop("reason"))
 
 
+def _sensors_seen(pings: DataFrame) -> DataFrame:
+    """Every sensor in stored ``pings`` with its first offset and newest ping (``SENSOR_SCHEMA``)."""
+    # Offsets are grouped by hash; only the few pings at the last ones are compared whole.
+    offsets, n = stage_table_counted(pings.sparkSession, pings.groupBy("sensor_id").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")), "sensor-offsets")
+    offsets = offsets.withColumnRenamed("sensor_id", "seen_id")
+    last = pings.join(F.broadcast(offsets) if n <= BROADCAST_SENSORS else offsets,
+                      F.col("sensor_id").eqNullSafe(F.col("seen_id")) & F.col("seq").eqNullSafe(F.col("last_seq")))
+    return last.groupBy("sensor_id").agg(F.min("first_seq").alias("first_seq"), F.max(
+        F.struct("seq", "part", "event_us", "zone")).alias("newest"))
+
+
 def _place_in_windows(out: GeofenceStream, pings: DataFrame, sensors_path: str,
                       batch_id: int) -> DataFrame:
     """The pings of a stored micro-batch, and those known before that they follow or
     come late for, with the zones before them then and now (``event_changes``)."""
     spark = pings.sparkSession
-    newest = F.struct("seq", "part", "event_us", "zone")
-    seen = pings.groupBy("sensor_id").agg(F.min("seq").alias("first_seq"), F.max(newest).alias("newest"))
+    seen = _sensors_seen(pings)
     if not batch_id:
         write_batch_once(seen, f"{sensors_path}/batch_id=0")
         return with_previous_zone(pings).where(~F.col("is_copy")).withColumns(

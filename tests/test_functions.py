@@ -105,3 +105,15 @@ def test_ping_payload_shapes(spark):
                    ("", 40.1, -8.4, False), ("7", None, -8.4, False), ("7", 91.0, -8.4, False),
                    ("7", 0.0, 0.0, True), (None, None, None, False), (None, None, None, False),
                    (None, None, None, False), (None, None, None, False)]
+
+
+def test_plain_payloads_equal_their_general_form(spark):
+    from roadrisk.sources.pings import decode_pings
+    # Made-up payloads; a further field takes each of them out of the plain form.
+    places = [("1.5", "-2.25"), ("-0.0", "179.999999999999"), ("91.5", "2.5"), ("01.5", "2.5"), ("40.20", "-8.0")]
+    plain = [f'{{{s}"sensorId"{s}:{s}"{name}",{s}"latitude"{s}:{s}{lat},"longitude"{s}:{lon}{s}}}{s}'
+             for lat, lon in places for name in ("7", "a, :} b", "") for s in ("", " ", "\n\t ")]
+    general = [p.replace('"longitude"', '"x":1,"longitude"') for p in plain]
+    a, b = [[tuple(r)[1:] for r in decode_pings(spark.createDataFrame([(p,) for p in ps], "payload string")).collect()]
+            for ps in (plain, general)]
+    assert a == b and sum(r[-1] for r in a) == 18

@@ -354,3 +354,17 @@ def test_stream_job_runs_from_another_folder():
                           capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "events " in done.stdout and "events 0" not in done.stdout
+
+
+def test_alerts_are_grouped_without_sorting(spark, tmp_path):
+    from roadrisk.streaming.alerts import read_alerts
+    record = ('{{"sensorId":"7","timestamp":1,"clusterId":{},"accidents":2,"severity":3,"partition":0,'
+              '"offset":{},"micros":1000,"revision":{},"cancelled":{}}}')
+    lines = [record.format(4, 1, 0, "false"), record.format(5, 1, 1, "false"), record.format(5, 1, 1, "false"),
+             record.format(4, 2, 0, "false"), record.format(4, 2, 1, "true")]
+    (spark.createDataFrame([(x,) for x in lines], "value string")
+     .write.text(f"{tmp_path}/alerts/batch_id=0/attempt=a"))
+    alerts = read_alerts(spark, f"{tmp_path}/alerts")
+    assert [(r.sensor_id, r.seq, r.cluster_id, r.accidents, r.severity) for r in alerts.collect()] == [
+        ("7", 1, 5, 2, 3)]
+    assert "SortAggregate" not in alerts._jdf.queryExecution().executedPlan().toString()
