@@ -3,13 +3,13 @@
 A Python worker numbers the pieces it meets.  A text becomes an array of piece
 numbers, new pieces are encoded together at the end of a batch, and numpy puts
 the ids of all texts in place.  What is remembered has a fixed size; beyond it the
-worker starts afresh.
+worker keeps the pieces that it used most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 
@@ -35,13 +35,24 @@ class PieceIds:
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = _Numbers()
         self.flat = np.zeros(0, np.uint32)
         self.sizes = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Forget all but the pieces used most: a quarter of what may be remembered."""
+        order = np.argsort(-self.uses, kind="stable")[:PIECES // 4]
+        kept = np.sort(order[np.cumsum(self.sizes[order]) <= IDS // 4])
+        stays = np.zeros(len(self.sizes), bool)
+        stays[kept] = True
+        numbers = _Numbers()
+        for piece in compress(self.numbers, stays.tolist()):
+            numbers[piece] = len(numbers)
+        self.flat = self.flat[np.repeat(stays, self.sizes)]
+        self.numbers, self.sizes, self.uses = numbers, self.sizes[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def of(self, texts: Iterable[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of pieces, and how many each has."""
@@ -55,7 +66,9 @@ class PieceIds:
             self.flat = np.concatenate([self.flat, flat])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.starts = np.cumsum(self.sizes) - self.sizes
+            self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int64)])
         used = np.concatenate([np.zeros(0, np.int32), *rows])
+        self.uses += np.bincount(used, minlength=len(self.uses))
         counts = self.sizes[used]
         ends = np.cumsum(counts)
         at = np.repeat(self.starts[used] - ends + counts, counts)

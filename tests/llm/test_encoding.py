@@ -122,3 +122,18 @@ def test_pieces_are_forgotten_and_found_again(monkeypatch):
         assert sizes.tolist() == [sum(map(len, t)) for t in texts] and calls[-1] == asked
     assert ids.of([])[1].tolist() == []
     assert [len(c) for c in pieces.chunks(["aa", None, "b", "cc"], 3)] == [3, 1]
+
+
+def test_the_most_used_pieces_stay_known(monkeypatch):
+    monkeypatch.setattr(pieces, "PIECES", 8)
+    encoded = []
+
+    def lengths(found):
+        encoded.extend(found)
+        return np.array([len(p) for p in found], np.uint32), np.ones(len(found), np.int64)
+
+    ids = PieceIds(lengths)
+    for i in range(40):
+        flat, sizes = ids.of([["the"] * 3, [f"rare{i}" + "x" * i], [], ["the", "of"]])
+        assert flat.tolist() == [3, 3, 3, len(f"rare{i}") + i, 3, 2] and sizes.tolist() == [3, 1, 0, 2]
+    assert encoded.count("the") == encoded.count("of") == 1
