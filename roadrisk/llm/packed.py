@@ -21,6 +21,7 @@ file system Spark reaches.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,10 +34,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir, ship_package
-from .pieces import PieceIds, split_ids
+from .pieces import PieceIds, runs, split_ids
 
 BLOCK_IDS = 1 << 16
-MARKS = b".,!?;:#%&*$|"
+MARKS = ".,!?;:#%&*$|"
+
+# Letters before this one are letters in every version of Unicode.
+LATIN_END = "\u0250"
+
 HEADER = struct.Struct("<4sIII")
 FOOTER = struct.Struct("<II4s")
 
@@ -88,39 +93,39 @@ class WordEncoder:
         self.words = PieceIds(self._word_ids)
 
     def _word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of new words, one after the other, and how many each has."""
-        # Letters and the marks after them are separate tokens, so a word is
-        # encoded without its last marks, which many words share.
-        parts = []
-        for word in words:
-            stem = word.rstrip(MARKS)
-            parts.append((stem, word[len(stem):]) if stem[-1:].isalpha() and stem != word
-                         else (word, b""))
-        ids = self._part_ids({part for pair in parts for part in pair})
-        found = [ids[stem] + ids[marks] for stem, marks in parts]
-        return (np.frombuffer(b"".join(found), "<u4"),
-                np.fromiter(map(len, found), np.int64, len(found)) // 4)
-
-    def _part_ids(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Packed ids by word.  Words of letters only are encoded 500 at a time, as
-        one text; the marks at the ends of words tell them apart."""
-        letters, other, out = [], [], {}
-        for word in words:
-            text = word.decode()
-            (letters if text.isalpha() else other).append(text)
-        groups = [letters[at:at + 500] for at in range(0, len(letters), 500)]
-        for group, found in zip(groups, self._encoded([" ".join(g) for g in groups])):
+        """The ids of new words, one after the other, and how many each has.
+
+        Words of letters, with or without marks after them, are encoded 500 at a
+        time as one text.  Letters and marks are separate tokens, each of at least
+        one id that ends it, so if there are as many ends as tokens, the ends tell
+        the words apart.  Other words are encoded one by one."""
+        texts = b" ".join(words).decode().split(" ")
+        stems = [text.rstrip(MARKS) for text in texts]
+        tokens = 1 + np.fromiter(map(str.__ne__, stems, texts), np.int64, len(texts))
+        joined = np.fromiter((stem.isalpha() and (stem[-1] < LATIN_END or stem == text)
+                              for stem, text in zip(stems, texts)), bool, len(texts))
+        places = np.flatnonzero(joined)
+        groups = [places[at:at + 500] for at in range(0, len(places), 500)]
+        starts, sizes = np.zeros((2, len(texts)), np.int64)
+        flat, n = [], 0
+        for group, found in zip(groups, self._encoded(
+                [" ".join([texts[i] for i in group.tolist()]) for group in groups])):
             ends = np.flatnonzero(self.ends_word[found]) + 1
-            if len(ends) != len(group):
-                other += group
+            last = np.cumsum(tokens[group])
+            if len(ends) != last[-1]:
+                joined[group] = False
                 continue
-            raw, start = found.tobytes(), 0
-            for word, end in zip(group, (4 * ends).tolist()):
-                out[word.encode()] = raw[start:end]
-                start = end
-        for word, found in zip(other, self._encoded(other)):
-            out[word.encode()] = found.tobytes()
-        return out
+            ends = ends[last - 1]
+            sizes[group] = np.diff(ends, prepend=0)
+            starts[group] = n + ends - sizes[group]
+            flat.append(found)
+            n += len(found)
+        others = np.flatnonzero(~joined).tolist()
+        for i, found in zip(others, self._encoded([texts[i] for i in others])):
+            starts[i], sizes[i] = n, len(found)
+            flat.append(found)
+            n += len(found)
+        return runs(np.concatenate(flat), starts, sizes), sizes
 
     def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), 5_000):
@@ -138,6 +143,8 @@ class WordEncoder:
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> WordEncoder:
     """The word encoder of a tokenizer file, loaded once per Python worker."""
+    # Spark's tasks use all cores already; more threads only take turns.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
 
 

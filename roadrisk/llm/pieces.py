@@ -29,6 +29,13 @@ class _Numbers(dict):
         return number
 
 
+def runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and sizes, one after the other."""
+    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    at += np.arange(len(at))
+    return flat[at]
+
+
 class PieceIds:
     """Remembers the ids of pieces.  ``encode`` gives the ids of a list of
     pieces, one after the other, and how many each has."""
@@ -70,11 +77,8 @@ class PieceIds:
         used = np.concatenate([np.zeros(0, np.int32), *rows])
         self.uses += np.bincount(used, minlength=len(self.uses))
         counts = self.sizes[used]
-        ends = np.cumsum(counts)
-        at = np.repeat(self.starts[used] - ends + counts, counts)
-        at += np.arange(len(at))
-        borders = np.concatenate([[0], ends])[np.cumsum([0, *map(len, rows)])]
-        return self.flat[at], np.diff(borders)
+        borders = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, rows)])]
+        return runs(self.flat, self.starts[used], counts), np.diff(borders)
 
 
 def chunks(texts: Iterable[str | None], size: int = CHUNK) -> Iterator[list[str]]:

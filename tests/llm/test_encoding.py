@@ -137,3 +137,20 @@ def test_the_most_used_pieces_stay_known(monkeypatch):
         flat, sizes = ids.of([["the"] * 3, [f"rare{i}" + "x" * i], [], ["the", "of"]])
         assert flat.tolist() == [3, 3, 3, len(f"rare{i}") + i, 3, 2] and sizes.tolist() == [3, 1, 0, 2]
     assert encoded.count("the") == encoded.count("of") == 1
+
+
+def test_words_with_marks_are_encoded_together():
+    # Made up for the test: words of letters, most with marks after them.
+    path = tokenizer_file("word_bpe_49k.json")
+    letters = "aeiouäöüéñ"
+    words = [f"{a}k{b}r{c}{mark}" for a in letters for b in letters for c in letters
+             for mark in ("", ",", "?!")]
+    odd = ["b2b,", "漢字.", "\ua7cb.", "12:30", "...", "it's", "x-y;"]
+    encoder, asked = packed.WordEncoder(path), []
+    encode = encoder._encoded
+    encoder._encoded = lambda texts: asked.extend(texts) or encode(texts)
+    tokenizer = Tokenizer.from_file(path)
+    found = encoder.encode([" ".join(odd + words + odd)], 1)[0]
+    assert np.frombuffer(found, "<u4").tolist() == [
+        *tokenizer.encode(" ".join(odd + words + odd), add_special_tokens=False).ids, 1]
+    assert len(asked) <= len(words) // 500 + 1 + len(odd)
