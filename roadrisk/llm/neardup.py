@@ -263,24 +263,26 @@ def nearest_hubs(shared: DataFrame, classes: DataFrame, percent: int) -> DataFra
 
 
 def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose sketches allow a link, checkpointed."""
+    """Those of ``pairs(a, b)`` whose sketches allow a link, as a stored table."""
     sketches = classes.select("class", "bins")
-    return (pairs.join(sketches.toDF("a", "bins_a"), "a").join(sketches.toDF("b", "bins_b"), "b")
-            .where(may_reach("bins_a", "bins_b", percent)).select("a", "b").checkpoint())
+    return stage_table(pairs.sparkSession, (
+        pairs.join(sketches.toDF("a", "bins_a"), "a").join(sketches.toDF("b", "bins_b"), "b")
+        .where(may_reach("bins_a", "bins_b", percent)).select("a", "b")), "possible-pairs")
 
 
 def pairs_of_few(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All pairs of classes that meet in ``placed(key, slot, class, component)`` but
     are in different components, each under the first key that they share."""
-    placed = stage_table(placed.sparkSession, placed.select("key", "slot", "class", "component").join(
+    spark = placed.sparkSession
+    placed = stage_table(spark, placed.select("key", "slot", "class", "component").join(
         classes.select("class", "sig", "bins"), "class"), "open-keys")
     left = placed.select("key", *[F.col(c).alias(f"{c}_a")
                                   for c in ("class", "sig", "bins", "component")])
-    return (left.join(placed, (left["key"] == placed["key"])
-                      & (F.col("component_a") < F.col("component"))
-                      & may_reach("bins_a", "bins", percent)
-                      & (first_shared_slot("sig_a", "sig") == F.col("slot")))
-            .select(F.col("class_a").alias("a"), F.col("class").alias("b")).checkpoint())
+    return stage_table(spark, left.join(placed, (left["key"] == placed["key"])
+                                        & (F.col("component_a") < F.col("component"))
+                                        & may_reach("bins_a", "bins", percent)
+                                        & (first_shared_slot("sig_a", "sig") == F.col("slot")))
+                       .select(F.col("class_a").alias("a"), F.col("class").alias("b")), "open-pairs")
 
 
 def links_of_many(placed: DataFrame, classes: DataFrame, links: DataFrame, sets: DataFrame,
@@ -306,13 +308,13 @@ def links_of_many(placed: DataFrame, classes: DataFrame, links: DataFrame, sets:
         met.select("key", F.col("hub.class").alias("hub")), "key"), "difference-keys")
 
     # As with the signatures, compare with one hub first, then what is still apart.
-    links = links.unionByName(confirmed(
-        nearest_hubs(keys, classes, percent), sets, percent)).checkpoint()
+    links = links.unionByName(stage_table(spark, confirmed(
+        nearest_hubs(keys, classes, percent), sets, percent), "links"))
     groups = connected_components(keys.select(F.col("class").alias("id")).distinct(), links).select(
         F.col("id").alias("class"), "component")
-    right = keys.drop("hub").join(groups, "class").join(
+    right = stage_table(spark, keys.drop("hub").join(groups, "class").join(
         sets.select("class", F.size("shingles").cast("long").alias("n"), "parities"),
-        "class").checkpoint()
+        "class"), "open-differences")
     left = right.where("probe").select("key", *[F.col(c).alias(f"{c}_a") for c in (
         "class", "apart", "at", "component", "n", "parities")])
     # The least number of shingles in which two sets differ: by their parities, and
@@ -366,26 +368,25 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: st
         """The pairs that their full shingle sets confirm."""
         return confirmed(pairs, full_sets(
             pairs.select(F.explode(F.array("a", "b")).alias("class"))), percent)
-    links = linked(nearest_hubs(shared, classes, percent)).checkpoint()
-    groups = connected_components(meeting, links).select(
-        F.col("id").alias("class"), "component").checkpoint()
+    links = stage_table(spark, linked(nearest_hubs(shared, classes, percent)), "links")
+    groups = connected_components(meeting, links).select(F.col("id").alias("class"), "component")
 
     # Classes that meet under a key in different components.
-    placed = shared.join(groups, "class")
+    placed = stage_table(spark, shared.join(groups, "class"), "placed-keys")
     mixed = placed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
         F.max("component").alias("high")).where(F.col("low") != F.col("high")).select("key", "n")
     placed = stage_table(spark, placed.join(mixed, "key"), "mixed-keys")
     few, many = placed.where(F.col("n") <= FEW), placed.where(F.col("n") > FEW)
-    links = links.unionByName(linked(pairs_of_few(few, classes, percent))).checkpoint()
+    links = links.unionByName(stage_table(
+        spark, linked(pairs_of_few(few, classes, percent)), "links"))
     if not many.isEmpty():
-        links = links_of_many(many, classes, links, full_sets(many.select("class")),
-                              percent).checkpoint()
+        links = links_of_many(many, classes, links, full_sets(many.select("class")), percent)
     groups = connected_components(meeting, links)
 
-    named = (classes.select("class", "id")
-             .join(groups.withColumnRenamed("id", "class"), "class", "left")
-             .withColumn("component", F.coalesce("component", "class")).checkpoint())
+    named = stage_table(spark, classes.select("class", "id")
+                        .join(groups.withColumnRenamed("id", "class"), "class", "left")
+                        .withColumn("component", F.coalesce("component", "class")), "named-classes")
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(least, "component").select("class", "component_id")
     return signed.join(named, "class", "left").select(

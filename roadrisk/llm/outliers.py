@@ -198,10 +198,11 @@ def minimum_covariance(stats: DataFrame, values: list[str],
         for i, v in enumerate(values)])
     spread = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / F.lit(1.349), 2)
               + F.lit(FLOOR[i] ** 2) for i in range(d)]
-    fit = quartiles.select(
+    spark = stats.sparkSession
+    fit = stage_table(spark, quartiles.select(
         "grp", F.array(*[F.col(f"q{i}")[1] for i in range(d)]).alias("centre"),
         F.array(*[F.lit(1.0) / spread[i] if i == j else F.lit(0.0)
-                  for i in range(d) for j in range(d)]).alias("inverse")).checkpoint()
+                  for i in range(d) for j in range(d)]).alias("inverse")), "group-shapes")
     few = fit.count() <= BROADCAST_GROUPS
     scale = consistency(0.5, d)
     for _ in range(steps):
@@ -212,7 +213,7 @@ def minimum_covariance(stats: DataFrame, values: list[str],
                 *[F.sum(a * b) for a in cols for b in cols]]
         names = [f"s{i}" for i in range(len(sums))]
         moments = nearer.groupBy("grp", "language").agg(*[s.alias(n) for s, n in zip(sums, names)])
-        fit = _inverted(shrunk(moments, names), d, scale).checkpoint()
+        fit = stage_table(spark, _inverted(shrunk(moments, names), d, scale), "group-shapes")
     return fit, few
 
 

@@ -111,3 +111,24 @@ def test_zone_reports(spark, request, folder):
     con = duck(data_dir)
     assert_same_rows(h.accidents_in_zones(spark, data_dir), con.sql(q.ACCIDENTS_IN_ZONES_SQL))
     assert_same_rows(h.zone_risk_profile(spark, data_dir), con.sql(q.ZONE_RISK_PROFILE_SQL))
+
+
+def test_connected_components_of_few_links_run_few_tasks(spark):
+    edges = spark.createDataFrame([(i, i // 10) for i in range(300)], "src long, dst long")
+    context, partitions = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    coalesced = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    context.setJobGroup("few-links", "connected components")
+    try:
+        found = connected_components(spark.range(0, 300), edges).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    assert {r.component for r in found} == {0}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few-links")
+              for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert 0 < tasks < 1000
